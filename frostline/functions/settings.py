@@ -125,3 +125,35 @@ select c.customer_id,
   coalesce(try_cast(json_extract_string(p.l, '$.slackEnabled') as boolean), true) as slack_enabled
 from customers c left join parsed p on c.customer_id = p.customer_id
 """
+
+
+# Reference SQL (DuckDB): effective settings per stored settings row.
+RESOLVED_SETTINGS_SQL = """
+resolved_settings as (
+  select customer_id,
+    coalesce(try_cast(json_extract_string(r, '$.CRITICAL') as double), 0.80) as critical,
+    coalesce(try_cast(json_extract_string(r, '$.HIGH') as double), 0.60) as high,
+    coalesce(try_cast(json_extract_string(r, '$.MEDIUM') as double), 0.35) as medium,
+    coalesce(try_cast(json_extract_string(a, '$.humidityWarning') as double), 85) as humidity_warning,
+    coalesce(try_cast(json_extract_string(a, '$.humidityCritical') as double), 90) as humidity_critical,
+    coalesce(try_cast(json_extract_string(a, '$.gasCriticalMultiplier') as double), 1.5) as gas_critical_multiplier,
+    coalesce(try_cast(json_extract_string(a, '$.temperatureRateDelta') as double), 2) as temperature_rate_delta,
+    coalesce(try_cast(json_extract_string(a, '$.temperatureCriticalDelta') as double), 4) as temperature_critical_delta,
+    coalesce(try_cast(json_extract_string(l, '$.cooldownMinutes') as double), 30) as cooldown_minutes,
+    coalesce(try_cast(json_extract_string(l, '$.logisticsHoursLeftTrigger') as double), 12) as logistics_hours_left_trigger,
+    coalesce(try_cast(json_extract_string(l, '$.emailEnabled') as boolean), true) as email_enabled,
+    coalesce(try_cast(json_extract_string(l, '$.slackEnabled') as boolean), true) as slack_enabled
+  from (select customer_id,
+      case when ltrim(risk_thresholds) like '{%' then risk_thresholds::json end as r,
+      case when ltrim(anomaly_config) like '{%' then anomaly_config::json end as a,
+      case when ltrim(alert_config) like '{%' then alert_config::json end as l
+    from customer_settings)
+)
+"""
+
+
+def settings_join_sql(alias: str, field: str) -> str:
+    """``coalesce(<alias>.<field>, default)`` for reference SQL joined to resolved_settings."""
+    _, _, default, dtype = SETTING_FIELDS[field]
+    literal = ("true" if default else "false") if dtype == "boolean" else repr(float(default))
+    return f"coalesce({alias}.{field}, {literal})"

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from frostline.operators import features
+from frostline.operators import anomalies, features
 from frostline.sources.tables import read_table
 
 
@@ -42,3 +42,58 @@ def training_matrix(spark: SparkSession, tables: str) -> DataFrame:
 def with_product_limits(spark: SparkSession, tables: str) -> DataFrame:
     """Each reading's product limits."""
     return features.with_product_limits(read_table(spark, tables, "sensor_readings"))
+
+
+def _readings_and_settings(spark, tables):
+    return (read_table(spark, tables, "sensor_readings"),
+            read_table(spark, tables, "customer_settings"))
+
+
+def temperature_anomalies(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings above their product's safe temperature."""
+    return anomalies.temperature_anomalies(*_readings_and_settings(spark, tables))
+
+
+def humidity_anomalies(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings at or above the tenant's humidity warning level."""
+    return anomalies.humidity_anomalies(*_readings_and_settings(spark, tables))
+
+
+def gas_anomalies(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings at or above a gas limit."""
+    return anomalies.gas_anomalies(*_readings_and_settings(spark, tables))
+
+
+def shock_anomalies(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings with a mechanical shock of at least 2.5 g."""
+    return anomalies.shock_anomalies(read_table(spark, tables, "sensor_readings"))
+
+
+def light_anomalies(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings with light exposure of at least 200 lux."""
+    return anomalies.light_anomalies(read_table(spark, tables, "sensor_readings"))
+
+
+def statistical_anomalies(spark: SparkSession, tables: str) -> DataFrame:
+    """Sensor values far from the shipment's trailing 24-hour baseline."""
+    return anomalies.statistical_anomalies(read_table(spark, tables, "sensor_readings"))
+
+
+def rate_anomalies(spark: SparkSession, tables: str) -> DataFrame:
+    """Temperature rises faster than the tenant's rate limit."""
+    return anomalies.rate_anomalies(*_readings_and_settings(spark, tables))
+
+
+def detect_anomalies(spark: SparkSession, tables: str) -> DataFrame:
+    """All anomaly rules over every reading, as anomaly events."""
+    return anomalies.detect_anomalies(*_readings_and_settings(spark, tables))
+
+
+def rank_anomalies(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored events detected together, by severity, one per sensor and rule type."""
+    return anomalies.rank_anomalies(read_table(spark, tables, "anomaly_events"))
+
+
+def temperature_snapshot(spark: SparkSession, tables: str) -> DataFrame:
+    """Each reading's last-hour mean and maximum and last-day variance of temperature."""
+    return anomalies.temperature_snapshot(read_table(spark, tables, "sensor_readings"))
