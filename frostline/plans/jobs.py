@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from frostline.operators import anomalies, features
+from frostline.functions import settings
+from frostline.operators import anomalies, features, predictions, reports
 from frostline.sources.tables import read_table
 
 
@@ -97,3 +98,105 @@ def rank_anomalies(spark: SparkSession, tables: str) -> DataFrame:
 def temperature_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     """Each reading's last-hour mean and maximum and last-day variance of temperature."""
     return anomalies.temperature_snapshot(read_table(spark, tables, "sensor_readings"))
+
+
+def _labels_predictions(spark, tables):
+    return (read_table(spark, tables, "spoilage_labels"),
+            read_table(spark, tables, "spoilage_predictions"))
+
+
+def latest_predictions(spark: SparkSession, tables: str) -> DataFrame:
+    """Each shipment's newest prediction."""
+    return predictions.latest_predictions(read_table(spark, tables, "spoilage_predictions"))
+
+
+def batch_risk_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Every labelled shipment with its latest prediction and alert state."""
+    return predictions.batch_risk_summary(*_labels_predictions(spark, tables))
+
+
+def prediction_truth(spark: SparkSession, tables: str) -> DataFrame:
+    """Latest prediction against the inspected outcome for each label."""
+    return predictions.prediction_truth(*_labels_predictions(spark, tables))
+
+
+def classify_risk(spark: SparkSession, tables: str) -> DataFrame:
+    """Fixed and tenant risk bands and confidence for every prediction."""
+    return predictions.classify_risk(read_table(spark, tables, "spoilage_predictions"),
+                                     read_table(spark, tables, "customer_settings"))
+
+
+def route_risk_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Risk per tenant and route with coordinates for the route map."""
+    return predictions.route_risk_summary(*_labels_predictions(spark, tables),
+                                          read_table(spark, tables, "route_locations"))
+
+
+def model_performance_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Prediction quality per tenant and product."""
+    return predictions.model_performance_summary(*_labels_predictions(spark, tables))
+
+
+def model_performance_overview(spark: SparkSession, tables: str) -> DataFrame:
+    """One line of prediction quality per customer."""
+    return predictions.model_performance_overview(read_table(spark, tables, "customers"),
+                                                  *_labels_predictions(spark, tables))
+
+
+def effective_settings(spark: SparkSession, tables: str) -> DataFrame:
+    """Each customer's effective risk, anomaly and alert settings."""
+    return settings.effective_settings(read_table(spark, tables, "customers"),
+                                       read_table(spark, tables, "customer_settings"))
+
+
+def report_input(spark: SparkSession, tables: str, as_of=reports.DEFAULT_AS_OF) -> DataFrame:
+    """The week's shipments with their latest risk figures."""
+    return reports.report_input(*_labels_predictions(spark, tables), as_of)
+
+
+def group_metrics(spark: SparkSession, tables: str, as_of=reports.DEFAULT_AS_OF) -> DataFrame:
+    """The week's tenants ranked by spoilage with the shared report measures."""
+    return reports.group_metrics(report_input(spark, tables, as_of), ("customer_id",))
+
+
+def _report(name):
+    def job(spark: SparkSession, tables: str, as_of=reports.DEFAULT_AS_OF) -> DataFrame:
+        return reports.report_rows(report_input(spark, tables, as_of), name)
+    return job
+
+
+def route_report(spark: SparkSession, tables: str, as_of=reports.DEFAULT_AS_OF) -> DataFrame:
+    """Weekly route report: top 20 origin-destination routes by spoilage rate."""
+    return _report("route")(spark, tables, as_of)
+
+
+def carrier_report(spark: SparkSession, tables: str, as_of=reports.DEFAULT_AS_OF) -> DataFrame:
+    """Weekly carrier report with the carrier score."""
+    return _report("carrier")(spark, tables, as_of)
+
+
+def packaging_report(spark: SparkSession, tables: str, as_of=reports.DEFAULT_AS_OF) -> DataFrame:
+    """Weekly packaging report."""
+    return _report("packaging")(spark, tables, as_of)
+
+
+def seasonal_report(spark: SparkSession, tables: str, as_of=reports.DEFAULT_AS_OF) -> DataFrame:
+    """Weekly report per month and weekday of packing."""
+    return _report("seasonal")(spark, tables, as_of)
+
+
+def vendor_report(spark: SparkSession, tables: str, as_of=reports.DEFAULT_AS_OF) -> DataFrame:
+    """Weekly supplier report with the vendor score."""
+    return _report("vendor")(spark, tables, as_of)
+
+
+def report_headlines(spark: SparkSession, tables: str, as_of=reports.DEFAULT_AS_OF) -> DataFrame:
+    """The worst group of each weekly report."""
+    week = report_input(spark, tables, as_of)
+    return reports.report_headlines(week)
+
+
+def weekly_report_rows(spark: SparkSession, tables: str, as_of=reports.DEFAULT_AS_OF) -> DataFrame:
+    """The five weekly report rows (not stored)."""
+    week = report_input(spark, tables, as_of)
+    return reports.weekly_reports(week, as_of)

@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("sensor_readings", "telemetry_payloads", "spoilage_labels", "spoilage_predictions",
@@ -34,7 +35,9 @@ def _norm(v):
         if v is pd.NaT:
             return None
         return v.tz_localize(None) if v.tzinfo else v
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+    if isinstance(v, np.generic):
+        return _norm(v.item())
+    if isinstance(v, np.ndarray):
         return [_norm(x) for x in v.tolist()]
     if isinstance(v, (list, tuple)):
         return [_norm(x) for x in v]
@@ -46,7 +49,7 @@ def _rows(pdf: pd.DataFrame, cols):
     for rec in pdf[list(cols)].itertuples(index=False, name=None):
         row = []
         for v in rec:
-            if v is pd.NaT:
+            if v is pd.NaT or v is pd.NA:
                 v = None
             elif isinstance(v, float) and math.isnan(v):
                 v = None
