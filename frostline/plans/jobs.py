@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from frostline.functions import settings
-from frostline.operators import anomalies, features, predictions, reports
+from frostline.operators import anomalies, features, feeds, predictions, reports
 from frostline.sources.tables import read_table
 
 
@@ -200,3 +200,100 @@ def weekly_report_rows(spark: SparkSession, tables: str, as_of=reports.DEFAULT_A
     """The five weekly report rows (not stored)."""
     week = report_input(spark, tables, as_of)
     return reports.weekly_reports(week, as_of)
+
+
+def risk_queue(spark: SparkSession, tables: str, cap: int = 50) -> DataFrame:
+    """Each tenant's riskiest scored shipments."""
+    return feeds.risk_queue(*_labels_predictions(spark, tables), cap)
+
+
+def anomaly_feed(spark: SparkSession, tables: str, cap: int = 50) -> DataFrame:
+    """Each tenant's newest anomaly events."""
+    return feeds.anomaly_feed(read_table(spark, tables, "anomaly_events"), cap)
+
+
+def telemetry_feed(spark: SparkSession, tables: str, cap: int = 50) -> DataFrame:
+    """Each tenant's newest sensor readings."""
+    return feeds.telemetry_feed(read_table(spark, tables, "sensor_readings"), cap)
+
+
+def performance_ranking(spark: SparkSession, tables: str, cap: int = 50) -> DataFrame:
+    """Each tenant's products by evaluated shipments."""
+    return feeds.performance_ranking(*_labels_predictions(spark, tables), cap)
+
+
+def sensor_history(spark: SparkSession, tables: str, cap: int = 120) -> DataFrame:
+    """Each shipment's last readings, oldest first."""
+    return feeds.sensor_history(read_table(spark, tables, "sensor_readings"), cap)
+
+
+def prediction_history(spark: SparkSession, tables: str, cap: int = 120) -> DataFrame:
+    """Each shipment's first predictions in time order."""
+    return feeds.prediction_history(read_table(spark, tables, "spoilage_predictions"), cap)
+
+
+def batch_anomalies(spark: SparkSession, tables: str, cap: int = 50) -> DataFrame:
+    """Each shipment's newest anomaly events."""
+    return feeds.batch_anomalies(read_table(spark, tables, "anomaly_events"), cap)
+
+
+def batch_alert_log(spark: SparkSession, tables: str, cap: int = 50) -> DataFrame:
+    """Each shipment's newest alert delivery attempts."""
+    return feeds.batch_alert_log(read_table(spark, tables, "alert_dispatch_log"), cap)
+
+
+def recent_alerts(spark: SparkSession, tables: str, cap: int = 20) -> DataFrame:
+    """Each tenant's newest alert delivery attempts."""
+    return feeds.recent_alerts(read_table(spark, tables, "alert_dispatch_log"), cap)
+
+
+def recent_outcomes(spark: SparkSession, tables: str, cap: int = 50) -> DataFrame:
+    """Each tenant's most recently scored shipments, predicted against actual."""
+    return feeds.recent_outcomes(*_labels_predictions(spark, tables), cap)
+
+
+def route_overview(spark: SparkSession, tables: str, cap: int = 50) -> DataFrame:
+    """Each tenant's riskiest routes."""
+    return feeds.route_overview(*_labels_predictions(spark, tables), cap)
+
+
+def route_nodes(spark: SparkSession, tables: str, cap: int = 50) -> DataFrame:
+    """Location nodes of each tenant's mapped routes."""
+    return feeds.route_nodes(*_labels_predictions(spark, tables),
+                             read_table(spark, tables, "route_locations"), cap)
+
+
+def training_run_history(spark: SparkSession, tables: str, cap: int = 20) -> DataFrame:
+    """Each tenant's newest training runs, its own plus global ones."""
+    return feeds.training_run_history(read_table(spark, tables, "customers"),
+                                      read_table(spark, tables, "training_runs"), cap)
+
+
+def tenant_kpis(spark: SparkSession, tables: str, cap: int = 50) -> DataFrame:
+    """Headline numbers per tenant."""
+    return feeds.tenant_kpis(*_labels_predictions(spark, tables),
+                             read_table(spark, tables, "anomaly_events"), cap)
+
+
+def attention_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """Up to six items per tenant needing attention."""
+    return feeds.attention_feed(*_labels_predictions(spark, tables),
+                                read_table(spark, tables, "anomaly_events"))
+
+
+def search_feeds(spark: SparkSession, tables: str, level: str = "ALL", text: str = " frost ") -> DataFrame:
+    """The risk feed filtered by level and text."""
+    return feeds.search_feeds(*_labels_predictions(spark, tables), level, text)
+
+
+def feed_digests(spark: SparkSession, tables: str, cap: int = 50) -> DataFrame:
+    """A one-sentence digest per tenant and feed."""
+    return feeds.feed_digests(read_table(spark, tables, "customers"), *_labels_predictions(spark, tables),
+                              read_table(spark, tables, "anomaly_events"),
+                              read_table(spark, tables, "sensor_readings"), cap)
+
+
+def trend_series(spark: SparkSession, tables: str) -> DataFrame:
+    """Chart points of each shipment's recent readings and early predictions."""
+    return feeds.trend_series(read_table(spark, tables, "sensor_readings"),
+                              read_table(spark, tables, "spoilage_predictions"))
