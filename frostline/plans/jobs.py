@@ -8,9 +8,10 @@ Jobs that change stored state write through ``frostline.plans.store``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from frostline.functions import settings
-from frostline.operators import anomalies, features, feeds, predictions, reports
+from frostline.operators import alerts, anomalies, features, feeds, predictions, reports
 from frostline.sources.tables import read_table
 
 
@@ -297,3 +298,54 @@ def trend_series(spark: SparkSession, tables: str) -> DataFrame:
     """Chart points of each shipment's recent readings and early predictions."""
     return feeds.trend_series(read_table(spark, tables, "sensor_readings"),
                               read_table(spark, tables, "spoilage_predictions"))
+
+
+def route_alert_tasks(spark: SparkSession, tables: str) -> DataFrame:
+    """The alert tasks each prediction raises."""
+    return alerts.route_alert_tasks(read_table(spark, tables, "spoilage_predictions"),
+                                    read_table(spark, tables, "customer_settings"))
+
+
+def delivery_outcomes(spark: SparkSession, tables: str) -> DataFrame:
+    """Each logged prediction's delivery summary."""
+    return alerts.delivery_outcomes(read_table(spark, tables, "alert_dispatch_log"))
+
+
+def alert_activity_overview(spark: SparkSession, tables: str, as_of=alerts.DEFAULT_AS_OF) -> DataFrame:
+    """Each tenant's alert attempts over the last seven days."""
+    return alerts.alert_activity_overview(read_table(spark, tables, "customers"),
+                                          read_table(spark, tables, "alert_dispatch_log"), as_of)
+
+
+def alert_channel_breakdown(spark: SparkSession, tables: str, as_of=alerts.DEFAULT_AS_OF) -> DataFrame:
+    """Last week's attempts per tenant and channel."""
+    return alerts.alert_channel_breakdown(read_table(spark, tables, "alert_dispatch_log"), as_of)
+
+
+def _alert_contexts(spark: SparkSession, tables: str) -> DataFrame:
+    predictions = read_table(spark, tables, "spoilage_predictions")
+    settings_df = read_table(spark, tables, "customer_settings")
+    readings = read_table(spark, tables, "sensor_readings")
+    candidates = alerts.alert_candidates(predictions, settings_df)
+    # Detection needs each reading's shipment history, so it runs over all readings
+    # and the result is narrowed to the alerting readings afterwards.
+    events = anomalies.detect_anomalies(readings, settings_df).join(
+        candidates.select(F.col("prediction_id").alias("reading_id")), "reading_id", "left_semi")
+    return alerts.alert_context(candidates, events)
+
+
+def alert_context(spark: SparkSession, tables: str) -> DataFrame:
+    """The nested alert record of every alerting prediction, also as JSON."""
+    ctx = _alert_contexts(spark, tables)
+    return ctx.withColumn("context_json", F.to_json("context", {"ignoreNullFields": "false"}))
+
+
+def alert_text(spark: SparkSession, tables: str) -> DataFrame:
+    """The short text of every alert."""
+    return alerts.alert_text(_alert_contexts(spark, tables)).select(
+        "prediction_id", "customer_id", "batch_id", "alert_text")
+
+
+def alert_messages(spark: SparkSession, tables: str) -> DataFrame:
+    """Email subject and body and chat message of every alert."""
+    return alerts.alert_messages(alerts.alert_text(_alert_contexts(spark, tables)))
