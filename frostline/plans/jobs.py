@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions import settings
 from frostline.operators import alerts, anomalies, features, feeds, predictions, reports
+from frostline.sources import telemetry
 from frostline.sources.tables import read_table
 
 
@@ -349,3 +350,56 @@ def alert_text(spark: SparkSession, tables: str) -> DataFrame:
 def alert_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Email subject and body and chat message of every alert."""
     return alerts.alert_messages(alerts.alert_text(_alert_contexts(spark, tables)))
+
+
+def normalize_readings(spark: SparkSession, tables: str) -> DataFrame:
+    """The normalized reading fields of every accepted telemetry message."""
+    return telemetry.normalize_readings(read_table(spark, tables, "telemetry_payloads"))
+
+
+def rejected_readings(spark: SparkSession, tables: str) -> DataFrame:
+    """Telemetry messages that cannot become readings, with the first failing reason."""
+    return telemetry.rejected_readings(read_table(spark, tables, "telemetry_payloads"))
+
+
+def ingest_outcomes(spark: SparkSession, tables: str) -> DataFrame:
+    """Accepted or rejected, once per distinct telemetry message."""
+    return telemetry.ingest_outcomes(read_table(spark, tables, "telemetry_payloads"))
+
+
+def batch_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every reading of the shipments with a critical anomaly, in time order."""
+    from pyspark.sql import Window
+    keys = (read_table(spark, tables, "anomaly_events").filter(F.col("severity") == "CRITICAL")
+            .select("customer_id", "batch_id").distinct())
+    readings = read_table(spark, tables, "sensor_readings").join(keys, ["customer_id", "batch_id"], "left_semi")
+    w = Window.partitionBy("customer_id", "batch_id").orderBy("reading_at", "reading_id")
+    return readings.withColumn("seq", F.row_number().over(w)).select(
+        "reading_id", "batch_id", "customer_id", "device_id", "product_type", "reading_at", "temperature",
+        "humidity", "ethylene", "co2", "nh3", "voc", "shock_g", "light_lux", "ingested_at", "seq")
+
+
+BATCH_HISTORY_SQL = """
+with k as (select distinct customer_id, batch_id from anomaly_events where severity = 'CRITICAL')
+select r.*, (row_number() over (partition by r.customer_id, r.batch_id order by reading_at, reading_id))::int as seq
+from sensor_readings r semi join k on r.customer_id = k.customer_id and r.batch_id = k.batch_id
+"""
+
+
+def ingest_telemetry(spark: SparkSession, tables: str) -> DataFrame:
+    """Ingest the raw telemetry table as a stream into a fresh run folder and return the outcomes.
+
+    Accepted messages land in the run's readings table and rejected ones in its
+    quarantine table; the result is one row per distinct message read back from
+    what was written.
+    """
+    from frostline.plans.store import Warehouse
+    from frostline.sources.tables import table_path
+    from frostline.streaming.ingest import ingested_outcomes, start_ingest
+
+    run = Warehouse(spark).run_folder("telemetry_ingest")
+    name = table_path(tables, "telemetry_payloads").rsplit("/", 1)[1]
+    query = start_ingest(spark, tables, f"{run}/sensor_readings", f"{run}/quarantine", f"{run}/_checkpoint",
+                         file_glob=name)
+    query.awaitTermination()
+    return ingested_outcomes(spark, f"{run}/sensor_readings", f"{run}/quarantine")
