@@ -403,3 +403,22 @@ def ingest_telemetry(spark: SparkSession, tables: str) -> DataFrame:
                          file_glob=name)
     query.awaitTermination()
     return ingested_outcomes(spark, f"{run}/sensor_readings", f"{run}/quarantine")
+
+
+def tenant_views(spark: SparkSession, tables: str) -> DataFrame:
+    """Ad-hoc SQL over one tenant's scoped views (the first active tenant), capped at 50 rows."""
+    from frostline.plans.scoped import TenantScope
+
+    first = (read_table(spark, tables, "customers").filter(F.col("is_active") == 1)
+             .agg(F.min("customer_id").alias("c")).first())
+    scope = TenantScope(spark, tables, first.c)
+    scope.register()
+    return scope.sql("SELECT batch_id, product_type, origin, destination, spoilage_probability, risk_level "
+                     "FROM batch_risk_summary ORDER BY spoilage_probability DESC NULLS LAST, batch_id")
+
+
+def effective_access(spark: SparkSession, tables: str) -> DataFrame:
+    """Each user's visible active tenants and start tenant."""
+    from frostline.operators import tenants
+    return tenants.effective_access(read_table(spark, tables, "app_users"), read_table(spark, tables, "user_grants"),
+                                    read_table(spark, tables, "customers"))
