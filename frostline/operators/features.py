@@ -267,3 +267,54 @@ select reading_id, product_type,
     when 'bakery' then 4 end)::int as product_code
 from sensor_readings
 """
+
+
+def _running_sql() -> str:
+    flags = ",\n    ".join(
+        f"case when coalesce(temperature > {v[0]}, false) and coalesce(t1 > {v[0]}, false) and "
+        f"coalesce(t2 > {v[0]}, false) and not coalesce(t3 > {v[0]}, false) then 1 else 0 end as brk_{p}"
+        for p, v in PRODUCT_LIMITS.items())
+    sums = ",\n    ".join(f"sum(brk_{p}) over c as brks_{p}" for p in PRODUCT_LIMITS)
+    pick = " ".join(f"when '{p}' then brks_{p}" for p in PRODUCT_LIMITS)
+    return f"""
+with lagged as (
+  select *, lag(temperature, 1) over w as t1, lag(temperature, 2) over w as t2, lag(temperature, 3) over w as t3
+  from sensor_readings window w as (partition by customer_id, batch_id order by reading_at, reading_id)
+),
+flags as (select *, {flags} from lagged),
+run as (
+  select reading_id, customer_id, batch_id, product_type,
+    avg(temperature) over c as avg_temp, max(temperature) over c as max_temp, min(temperature) over c as min_temp,
+    stddev_pop(temperature) over c as std_temp, avg(humidity) over c as avg_humidity,
+    max(humidity) over c as max_humidity, avg(ethylene) over c as avg_ethylene, max(ethylene) over c as max_ethylene,
+    avg(co2) over c as avg_co2, max(co2) over c as max_co2, avg(nh3) over c as avg_nh3, max(nh3) over c as max_nh3,
+    avg(voc) over c as avg_voc, max(voc) over c as max_voc, count(*) over c as n,
+    min(reading_at) over c as first_at, max(reading_at) over c as last_at,
+    {sums}
+  from flags
+  window c as (partition by customer_id, batch_id order by reading_at, reading_id
+               rows between unbounded preceding and current row)
+),
+lim as (
+  select *, case product_type when 'dairy' then 4.0 when 'meat' then 2.0 when 'seafood' then 0.0
+      when 'produce' then 7.0 when 'bakery' then 21.0 end as safe,
+    greatest((epoch(last_at) - epoch(first_at)) / 3600.0, 1e-6) as obs
+  from run
+)
+select reading_id, customer_id, batch_id, avg_temp, max_temp, min_temp, std_temp, max_temp - min_temp as range_temp,
+  avg_humidity, max_humidity, avg_ethylene, max_ethylene, avg_co2, max_co2, avg_nh3, max_nh3, avg_voc, max_voc,
+  n::double as reading_count, obs as observation_hours,
+  (case product_type {pick} end)::double as cold_chain_break_count,
+  avg_temp - safe as temp_exceedance, avg_humidity * avg_temp as humidity_temp_interact,
+  coalesce(max_ethylene, 0) / 5 + coalesce(max_co2, 0) / 5000 + coalesce(max_nh3, 0) / 25
+    + coalesce(max_voc, 0) / 1000 as gas_severity_index,
+  n / obs as reading_density,
+  (case product_type when 'dairy' then 0 when 'meat' then 1 when 'seafood' then 2 when 'produce' then 3
+    when 'bakery' then 4 end)::double as product_code,
+  (case product_type when 'dairy' then 168 when 'meat' then 120 when 'seafood' then 72 when 'produce' then 240
+    when 'bakery' then 168 end)::double as expected_shelf_life_h
+from lim
+"""
+
+
+RUNNING_FEATURES_SQL = _running_sql()

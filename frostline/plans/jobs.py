@@ -422,3 +422,10 @@ def effective_access(spark: SparkSession, tables: str) -> DataFrame:
     from frostline.operators import tenants
     return tenants.effective_access(read_table(spark, tables, "app_users"), read_table(spark, tables, "user_grants"),
                                     read_table(spark, tables, "customers"))
+
+
+def reading_anomaly_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Each reading's anomaly and critical counts and its stored running break figure."""
+    from frostline.plans import modeling
+    return modeling.reading_anomaly_counts(read_table(spark, tables, "sensor_readings"),
+                                           read_table(spark, tables, "customer_settings"))
