@@ -429,3 +429,52 @@ def reading_anomaly_counts(spark: SparkSession, tables: str) -> DataFrame:
     from frostline.plans import modeling
     return modeling.reading_anomaly_counts(read_table(spark, tables, "sensor_readings"),
                                            read_table(spark, tables, "customer_settings"))
+
+
+def explain_batches(spark: SparkSession, tables: str) -> DataFrame:
+    """A rule-based risk explanation for every labelled shipment."""
+    from frostline.operators import explain
+    return explain.explain_batches(*_labels_predictions(spark, tables), read_table(spark, tables, "anomaly_events"),
+                                   read_table(spark, tables, "customer_settings")).select(
+        "batch_id", "customer_id", "risk_level", "action", "factor_count", "driver", "top_anomalies", "summary")
+
+
+def batch_detail(spark: SparkSession, tables: str) -> DataFrame:
+    """The nested drill-down record of every labelled shipment."""
+    from frostline.operators import explain
+    return explain.batch_detail(*_labels_predictions(spark, tables), read_table(spark, tables, "sensor_readings"),
+                                read_table(spark, tables, "anomaly_events"),
+                                read_table(spark, tables, "alert_dispatch_log"),
+                                read_table(spark, tables, "customer_settings"))
+
+
+EXPLAIN_BATCHES_SQL = """
+with latest as (
+  select * from (select *, row_number() over (partition by batch_id order by predicted_at desc, prediction_id desc) as rn
+  from spoilage_predictions) where rn = 1
+),
+trig as (
+  select customer_id, coalesce(try_cast(json_extract_string(case when ltrim(alert_config) like '{%' then alert_config end,
+    '$.logisticsHoursLeftTrigger') as double), 12) as trig from customer_settings
+),
+ev as (
+  select customer_id, batch_id, list(severity || ' ' || sensor_type || ' ' || anomaly_type order by rk) as top_anomalies
+  from (select *, row_number() over (partition by customer_id, batch_id order by detected_at desc, event_id desc) as rk
+        from anomaly_events) where rk <= 3 group by customer_id, batch_id
+),
+b as (
+  select l.batch_id, l.customer_id, coalesce(p.risk_level, 'LOW') as risk_level,
+    coalesce(p.estimated_hours_left, 0) as hours, coalesce(p.cold_chain_breaks, 0) as breaks,
+    coalesce(t.trig, 12) as trig, coalesce(e.top_anomalies, []) as top_anomalies
+  from spoilage_labels l left join latest p on l.batch_id = p.batch_id
+  left join trig t on l.customer_id = t.customer_id
+  left join ev e on l.customer_id = e.customer_id and l.batch_id = e.batch_id
+)
+select batch_id, customer_id, risk_level,
+  case when risk_level = 'CRITICAL' and hours < trig then 'escalate' when risk_level in ('HIGH', 'CRITICAL') then 'review'
+    when risk_level = 'MEDIUM' then 'monitor' else 'continue' end as action,
+  (2 + case when breaks > 0 then 1 else 0 end + case when len(top_anomalies) > 0 then 1 else 0 end)::int as factor_count,
+  case when len(top_anomalies) > 0 then 'anomalies' when breaks > 0 then 'breaks' else 'history' end as driver,
+  top_anomalies
+from b
+"""
