@@ -361,3 +361,9 @@ with a as (
 )
 select *, (row_number() over (partition by customer_id order by total_attempts desc, channel))::int as rank from a
 """
+
+
+def queued_cooldown(predictions: DataFrame, settings: DataFrame) -> DataFrame:
+    """Cooldown decisions when every pass restarts the clock (receipts not yet known)."""
+    candidates = alert_candidates(predictions, settings).withColumn("would_deliver", F.lit(True))
+    return apply_cooldown(candidates).select("prediction_id", "customer_id", "batch_id", "predicted_at", "decision")

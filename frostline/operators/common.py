@@ -41,13 +41,16 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Number all rows 1..n under a total ``order`` without a single-partition window.
 
-    The rows are range-partitioned and sorted; each row's position is its
-    partition's offset (a running sum over per-partition counts, one row per
-    partition, so a provably small broadcast) plus its index inside the
-    partition.  Both branches read the same sorted exchange, which Spark
-    computes once and reuses.
+    The rows are range-partitioned and sorted, tagged with their partition and
+    position inside it, and checkpointed (a reliable lineage cut), so the
+    tags are fixed.  Each row's rank is its partition's offset (a running sum
+    over per-partition counts: one row per partition, a provably small
+    broadcast) plus its position.
     """
-    sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    from frostline.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     indexed = (sorted_df
                .withColumn("_part", F.shiftright(F.col("_mid"), 33))
                .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))))

@@ -478,3 +478,44 @@ select batch_id, customer_id, risk_level,
   top_anomalies
 from b
 """
+
+
+def stream_batch_risk(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream the stored predictions into a live latest-per-shipment table and return that table."""
+    from frostline.plans.store import Warehouse
+    from frostline.streaming import risk
+
+    run = Warehouse.for_source(spark, tables).run_folder("live_risk")
+    query = risk.start_batch_risk(spark, tables, f"{run}/serving", f"{run}/_checkpoint",
+                                  file_glob="spoilage_predictions.parquet")
+    query.awaitTermination()
+    return risk.serving_table(spark, f"{run}/serving")
+
+
+def stream_alert_cooldown(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream the stored predictions through the stateful cooldown and return every decision."""
+    from frostline.plans.store import Warehouse
+    from frostline.streaming import cooldown
+
+    run = Warehouse.for_source(spark, tables).run_folder("live_cooldown")
+    query = cooldown.start_cooldown(spark, tables, read_table(spark, tables, "customer_settings"),
+                                    f"{run}/decisions", f"{run}/_checkpoint",
+                                    file_glob="spoilage_predictions.parquet")
+    query.awaitTermination()
+    return cooldown.decisions_table(spark, f"{run}/decisions")
+
+
+def monitor_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Run the continuous monitor over the raw telemetry and return the predictions it stored."""
+    from frostline.operators.models import bundle_scorer
+    from frostline.plans.modeling import ensure_models
+    from frostline.plans.store import Warehouse
+    from frostline.streaming.monitor import start_monitor
+
+    run = Warehouse.for_source(spark, tables).run_folder("monitor")
+    query = start_monitor(spark, tables, f"{run}/store", f"{run}/_checkpoint",
+                          settings=lambda: read_table(spark, tables, "customer_settings"),
+                          scorer=lambda: bundle_scorer(ensure_models(spark, tables)),
+                          file_glob="telemetry_payloads.parquet")
+    query.awaitTermination()
+    return spark.read.parquet(f"{run}/store/spoilage_predictions").drop("batch")

@@ -52,3 +52,17 @@ def warehouse_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get(WAREHOUSE_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
     return path.rstrip("/")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure reliable checkpoints have a shared folder and return it.
+
+    The cluster's ``spark.checkpoint.dir`` is used when set; only when it is
+    unset does the session get a folder inside the shared warehouse.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    path = spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse_dir(spark)}/_checkpoints"
+    spark.sparkContext.setCheckpointDir(path)
+    return path
