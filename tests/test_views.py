@@ -52,3 +52,19 @@ def test_empty_week_gives_five_empty_reports(spark, data_root):
     assert all(r.report_data == "[]" and r.group_count == 0 for r in rows)
     heads = jobs.report_headlines(spark, f"{data_root}/sf0.01", dt.datetime(1990, 1, 1)).collect()
     assert len(heads) == 5 and all(h.label is None and h.metric is None for h in heads)
+
+
+def test_weekly_reports_job_appends(spark, data_root):
+    from frostline.plans import alerting
+    from frostline.plans.store import Warehouse
+    root = f"{data_root}/sf0.01"
+    rows = alerting.weekly_reports(spark, root).collect()
+    assert len(rows) == 5
+    stored = spark.read.parquet(Warehouse.for_source(spark, root).path("analytics_reports"))
+    assert stored.count() >= 5 and "generated_at" in stored.columns
+
+
+def test_mark_alerts_sent_job(spark, data_root):
+    from frostline.plans import alerting
+    root = f"{data_root}/sf0.01"
+    compare(alerting.mark_alerts_sent(spark, root), alerting.MARK_ALERTS_SENT_SQL, root, key=["prediction_id"])
