@@ -25,11 +25,18 @@ def _as_flat_dir(tmp_path, parts):
     import glob
     import os
     import shutil
+    import time
     flat = tmp_path / "flat"
     flat.mkdir()
+    # The file source takes files in modification-time order, so the parts get
+    # strictly increasing times to arrive in event-time order.
+    base = time.time() - 1000
     for i in range(parts):
-        for f in sorted(glob.glob(str(tmp_path / "src" / f"part{i}" / "*.parquet"))):
-            shutil.copy(f, flat / f"{i:03d}-{os.path.basename(f)}")
+        for j, f in enumerate(sorted(glob.glob(str(tmp_path / "src" / f"part{i}" / "*.parquet")))):
+            target = flat / f"{i:03d}-{os.path.basename(f)}"
+            shutil.copy(f, target)
+            stamp = base + 10 * i + j
+            os.utime(target, (stamp, stamp))
     return str(flat)
 
 
