@@ -93,16 +93,79 @@ def with_time_key(readings: DataFrame) -> DataFrame:
     return readings.withColumn("_t", F.unix_micros("reading_at"))
 
 
-def with_statistical_baselines(readings: DataFrame) -> DataFrame:
-    """Count, mean and population deviation of each sensor over ``[t - 24 h, t)``."""
-    w = (Window.partitionBy(*SHIPMENT).orderBy("_t")
-         .rangeBetween(-STAT_WINDOW_SECONDS * MICROS, -1))
-    out = readings
+DAY = 86400 * MICROS
+
+
+def with_day_partitions(df: DataFrame) -> DataFrame:
+    """Each reading in its own day's partition, plus a look-back copy in the next day's.
+
+    Every trailing window used here looks back at most one day, so a reading's
+    window lies entirely in its own partition: its own day and the day before.
+    A shipment with a huge share of the readings is therefore spread over one
+    task per day instead of one task in all.  Only ``_home`` rows are results;
+    the copies only serve as history.
+    """
+    day = F.floor(F.col("_t") / F.lit(DAY)).cast("long")
+    home = df.withColumn("_bucket", day).withColumn("_home", F.lit(True))
+    copy = df.withColumn("_bucket", day + 1).withColumn("_home", F.lit(False))
+    return home.unionByName(copy)
+
+
+def _day_order() -> Window:
+    return Window.partitionBy(*SHIPMENT, "_bucket").orderBy("_t")
+
+
+def with_centers(df: DataFrame, sensors) -> DataFrame:
+    """Each partition's mean per sensor, used to center running sums for numerical stability."""
+    whole = Window.partitionBy(*SHIPMENT, "_bucket")
+    return df.select("*", *[F.coalesce(F.avg(s).over(whole), F.lit(0.0)).alias(f"_c_{s}") for s in sensors])
+
+
+def with_trailing_moments(df: DataFrame, sensors, lookback_us: int, inclusive: bool, tag: str) -> DataFrame:
+    """Add ``_n``/``_m``/``_v`` + tag + sensor: count, mean and population variance over the trailing window.
+
+    The window is ``[t - lookback, t)`` (or ``t]`` when inclusive).  Each is a
+    difference of two running sums over the day partition, which Spark keeps
+    incrementally, so a window costs O(1) per reading however many readings it
+    holds.  The running sums are materialized once (one window operator), then
+    combined.  Values are centered on the partition mean for numerical
+    stability, and a variance within rounding of zero is returned as exactly
+    zero, so an all-equal window has no spread.
+    """
+    w = _day_order()
+    upper = w.rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    before = w.rangeBetween(Window.unboundedPreceding, -lookback_us - 1)
+    sums = []
+    for x in sensors:
+        d = F.col(x) - F.col(f"_c_{x}")
+        for frame, side in ((upper, "u"), (before, "b")):
+            sums += [F.count(x).over(frame).alias(f"_k{side}_{tag}{x}"),
+                     F.sum(d).over(frame).alias(f"_a{side}_{tag}{x}"),
+                     F.sum(d * d).over(frame).alias(f"_q{side}_{tag}{x}")]
+    staged = df.select("*", *sums)
+    out = []
+    for x in sensors:
+        def diff(prefix):
+            return (F.coalesce(F.col(f"{prefix}u_{tag}{x}"), F.lit(0.0))
+                    - F.coalesce(F.col(f"{prefix}b_{tag}{x}"), F.lit(0.0)))
+        n = F.col(f"_ku_{tag}{x}") - F.col(f"_kb_{tag}{x}")
+        shift = diff("_a") / n
+        mean = F.when(n > 0, F.col(f"_c_{x}") + shift)
+        raw = diff("_q") / n - shift * shift
+        var = F.when(n > 0, F.when(raw <= F.lit(1e-12) * (mean * mean + F.lit(1.0)), F.lit(0.0)).otherwise(raw))
+        out += [n.alias(f"_n{tag}{x}"), mean.alias(f"_m{tag}{x}"), var.alias(f"_v{tag}{x}")]
+    drop = [f"{p}{side}_{tag}{x}" for x in sensors for p in ("_k", "_a", "_q") for side in ("u", "b")]
+    return staged.select("*", *out).drop(*drop)
+
+
+def with_statistical_baselines(df: DataFrame) -> DataFrame:
+    """Count, mean and population deviation of each sensor over ``[t - 24 h, t)`` (day partitions)."""
+    staged = with_trailing_moments(df, STAT_SENSORS, STAT_WINDOW_SECONDS * MICROS, inclusive=False, tag="st_")
+    cols = []
     for s in STAT_SENSORS:
-        out = (out.withColumn(f"_n_{s}", F.count(s).over(w))
-               .withColumn(f"_m_{s}", F.avg(s).over(w))
-               .withColumn(f"_s_{s}", F.stddev_pop(s).over(w)))
-    return out
+        cols += [F.col(f"_nst_{s}").alias(f"_n_{s}"), F.col(f"_mst_{s}").alias(f"_m_{s}"),
+                 F.sqrt(F.col(f"_vst_{s}")).alias(f"_s_{s}")]
+    return staged.select("*", *cols)
 
 
 def statistical_rules() -> list[Column]:
@@ -116,19 +179,37 @@ def statistical_rules() -> list[Column]:
     return out
 
 
-def with_rate_reference(readings: DataFrame) -> DataFrame:
-    """The reference temperature: earliest reading in ``[t - 30 min, t)``, else the latest before."""
+def with_rate_reference(df: DataFrame) -> DataFrame:
+    """The reference temperature: earliest reading in ``[t - 30 min, t)``, else the latest before t.
+
+    Inside a day partition the latest earlier reading is a growing-frame
+    ``max_by``; when the partition holds none, the latest reading of any
+    earlier day (two or more days back) comes from a small per-day table.
+    """
     order = F.struct("_t", "reading_id")
-    base = Window.partitionBy(*SHIPMENT).orderBy("_t")
-    recent = base.rangeBetween(-RATE_WINDOW_SECONDS * MICROS, -1)
-    before = base.rangeBetween(Window.unboundedPreceding, -1)
-    return (readings
-            .withColumn("_rate_recent_n", F.count(F.lit(1)).over(recent))
-            .withColumn("_rate_recent", F.min_by("temperature", order).over(recent))
-            .withColumn("_rate_before_n", F.count(F.lit(1)).over(before))
-            .withColumn("_rate_before", F.max_by("temperature", order).over(before))
-            .withColumn("_rate_ref", F.when(F.col("_rate_recent_n") > 0, F.col("_rate_recent"))
-                        .when(F.col("_rate_before_n") > 0, F.col("_rate_before"))))
+    w = _day_order()
+    recent = w.rangeBetween(-RATE_WINDOW_SECONDS * MICROS, -1)
+    before = w.rangeBetween(Window.unboundedPreceding, -1)
+    return df.select("*", F.count(F.lit(1)).over(recent).alias("_rate_recent_n"),
+                     F.min_by("temperature", order).over(recent).alias("_rate_recent"),
+                     F.count(F.lit(1)).over(before).alias("_rate_before_n"),
+                     F.max_by("temperature", order).over(before).alias("_rate_before"))
+
+
+def with_rate_carry(home: DataFrame, readings: DataFrame) -> DataFrame:
+    """Attach the latest reading from two or more days before each reading's day, then pick the reference."""
+    days = (readings.withColumn("_bucket", F.floor(F.col("_t") / F.lit(DAY)).cast("long"))
+            .groupBy(*SHIPMENT, "_bucket")
+            .agg(F.max_by("temperature", F.struct("_t", "reading_id")).alias("_last_temp"),
+                 F.max(F.struct("_t", "reading_id")).alias("_last_key")))
+    earlier = Window.partitionBy(*SHIPMENT).orderBy("_bucket").rangeBetween(Window.unboundedPreceding, -2)
+    carry = days.select(*SHIPMENT, "_bucket",
+                        F.max_by("_last_temp", "_last_key").over(earlier).alias("_rate_carry"),
+                        F.count(F.lit(1)).over(earlier).alias("_rate_carry_n"))
+    j = home.join(carry, [*SHIPMENT, "_bucket"], "left")
+    return j.withColumn("_rate_ref", F.when(F.col("_rate_recent_n") > 0, F.col("_rate_recent"))
+                        .when(F.col("_rate_before_n") > 0, F.col("_rate_before"))
+                        .when(F.coalesce(F.col("_rate_carry_n"), F.lit(0)) > 0, F.col("_rate_carry")))
 
 
 def rate_rule() -> Column:
@@ -171,13 +252,27 @@ def light_anomalies(readings: DataFrame) -> DataFrame:
     return _explode(readings, [light_rule()]).select(*EVENT_COLUMNS)
 
 
+def _lookback_frame(df: DataFrame, stats: bool, rate: bool) -> DataFrame:
+    """Readings with the trailing-window columns the statistical and rate rules need."""
+    timed = with_time_key(df)
+    parts = with_day_partitions(timed)
+    if stats:
+        parts = with_statistical_baselines(with_centers(parts, STAT_SENSORS))
+    if rate:
+        parts = with_rate_reference(parts)
+    home = parts.filter(F.col("_home"))
+    if rate:
+        home = with_rate_carry(home, timed)
+    return home
+
+
 def statistical_anomalies(readings: DataFrame) -> DataFrame:
-    df = with_statistical_baselines(with_time_key(readings))
+    df = _lookback_frame(readings, stats=True, rate=False)
     return _explode(df, statistical_rules()).select(*EVENT_COLUMNS)
 
 
 def rate_anomalies(readings: DataFrame, settings: DataFrame) -> DataFrame:
-    df = with_rate_reference(with_time_key(_prepare(readings, settings)))
+    df = _lookback_frame(_prepare(readings, settings), stats=False, rate=True)
     return _explode(df, [rate_rule()]).select(*EVENT_COLUMNS)
 
 
@@ -197,18 +292,21 @@ def detect_anomalies(readings: DataFrame, settings: DataFrame) -> DataFrame:
     position, so re-running the detector gives the same ids.  Detection time
     is the reading's event time, which makes a replay repeatable.
     """
-    df = _prepare(readings, settings)
-    df = with_rate_reference(with_statistical_baselines(with_time_key(df)))
+    df = _lookback_frame(_prepare(readings, settings), stats=True, rate=True)
     rules = ([temperature_rule(), humidity_rule()] + gas_rules() + statistical_rules()
              + [rate_rule(), shock_rule(), light_rule()])
-    events = _explode(df, rules)
-    w = Window.partitionBy("reading_id").orderBy(severity_rank(F.col("severity")), "rule_position")
-    return (events
-            .withColumn("event_id", F.col("reading_id") * F.lit(16) + F.col("rule_position"))
-            .withColumn("position", F.row_number().over(w))
-            .select("event_id", "reading_id", "batch_id", "customer_id", "device_id", *EVENT_FIELDS,
-                    F.col("reading_at").alias("detected_at"),
-                    F.lit(0).cast("int").alias("acknowledged"), "position"))
+    # Each event carries its severity rank and rule index, so sorting the array
+    # orders a reading's events without any shuffle.
+    keyed = [F.when(r.isNotNull(), F.struct(severity_rank(r["severity"]).alias("_sev"), F.lit(i).alias("_rule"),
+                                           r.alias("ev")))
+             for i, r in enumerate(rules)]
+    ordered = F.sort_array(F.array_compact(F.array(*keyed)))
+    events = df.select(*READING_COLS, "reading_at", F.posexplode(ordered).alias("_pos", "_e"))
+    return events.select(
+        (F.col("reading_id") * F.lit(16) + F.col("_e._rule")).alias("event_id"), "reading_id", "batch_id",
+        "customer_id", "device_id", *[F.col(f"_e.ev.{f}").alias(f) for f in EVENT_FIELDS],
+        F.col("reading_at").alias("detected_at"), F.lit(0).cast("int").alias("acknowledged"),
+        (F.col("_pos") + 1).cast("int").alias("position"))
 
 
 def rank_anomalies(events: DataFrame) -> DataFrame:
@@ -232,19 +330,26 @@ def rank_anomalies(events: DataFrame) -> DataFrame:
         "severity", "position")
 
 
-def temperature_snapshot(readings: DataFrame) -> DataFrame:
-    """Mean and maximum temperature over the last hour and variance over the last day.
+def with_temperature_snapshot(df: DataFrame) -> DataFrame:
+    """Add last-hour mean and maximum and last-day variance of temperature (``_t`` and day partitions).
 
     Both frames include their ends and every reading in the same second.
     """
-    base = Window.partitionBy(*SHIPMENT).orderBy("_t")
-    hour = base.rangeBetween(-3600 * MICROS, 0)
-    day = base.rangeBetween(-86400 * MICROS, 0)
-    return (with_time_key(readings)
-            .select("reading_id", *SHIPMENT,
-                    F.avg("temperature").over(hour).alias("avg_temp_last_1h"),
-                    F.max("temperature").over(hour).alias("max_temp_last_1h"),
-                    F.var_pop("temperature").over(day).alias("temp_variance_24h")))
+    hour = _day_order().rangeBetween(-3600 * MICROS, 0)
+    staged = with_trailing_moments(with_centers(df, ["temperature"]), ["temperature"], 86400 * MICROS,
+                                   inclusive=True, tag="sn_")
+    return staged.select(
+        "*", F.avg("temperature").over(hour).alias("avg_temp_last_1h"),
+        F.max("temperature").over(hour).alias("max_temp_last_1h"),
+        F.col("_vsn_temperature").alias("temp_variance_24h")).drop("_nsn_temperature", "_msn_temperature",
+                                                                  "_vsn_temperature")
+
+
+def temperature_snapshot(readings: DataFrame) -> DataFrame:
+    """Mean and maximum temperature over the last hour and variance over the last day."""
+    parts = with_temperature_snapshot(with_day_partitions(with_time_key(readings)))
+    return parts.filter(F.col("_home")).select("reading_id", *SHIPMENT, "avg_temp_last_1h", "max_temp_last_1h",
+                                               "temp_variance_24h")
 
 
 # Reference SQL (DuckDB) for the single-rule detectors.
