@@ -35,26 +35,80 @@ def reading_order(keys: Sequence[str]) -> Window:
     return Window.partitionBy(*keys).orderBy("reading_at", "reading_id")
 
 
+DAY_US = 86400 * 1_000_000
+
+
 def _hot(temp: Column, safe: float) -> Column:
     return F.coalesce(temp > F.lit(safe), F.lit(False))
 
 
+def _with_day(readings: DataFrame) -> DataFrame:
+    out = readings if "_t" in readings.columns else readings.withColumn("_t", F.unix_micros("reading_at"))
+    return out.withColumn("_day", F.floor(F.col("_t") / F.lit(DAY_US)).cast("long"))
+
+
+def _tail_carry(timed: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    """For each day with readings: the last ``k`` readings from two or more days earlier.
+
+    Each day keeps only its own last ``k`` readings (a group limit), those are
+    rolled over the last ``k`` days that have readings, and the carry for a day
+    is the rolled tail of the latest day at least two days back.  Every array
+    holds at most ``k`` entries.
+    """
+    from frostline.operators.common import top_k_per_group
+
+    tail = top_k_per_group(timed.select(*keys, "_day", "_t", "reading_id", "temperature"), [*keys, "_day"],
+                           [F.col("_t").desc(), F.col("reading_id").desc()], k, rank_col="_r")
+    days = tail.groupBy(*keys, "_day").agg(
+        F.sort_array(F.collect_list(F.struct("_t", "reading_id", "temperature"))).alias("_tail"))
+    recent = Window.partitionBy(*keys).orderBy("_day").rowsBetween(-(k - 1), 0)
+    rolled = days.select(*keys, "_day", F.flatten(F.collect_list("_tail").over(recent)).alias("_all"))
+    rolled = rolled.select(*keys, "_day", F.slice("_all", F.greatest(F.size("_all") - F.lit(k - 1), F.lit(1)),
+                                                  k).alias("_upto"))
+    earlier = Window.partitionBy(*keys).orderBy("_day").rangeBetween(Window.unboundedPreceding, -2)
+    return rolled.select(*keys, F.col("_day").alias("_bucket"),
+                         F.last("_upto", ignorenulls=True).over(earlier).alias("_carry"))
+
+
 def with_break_flags(readings: DataFrame, keys: Sequence[str] = SHIPMENT,
                      run_length: int = BREAK_RUN_LENGTH) -> DataFrame:
-    """Add ``_brk_<product>``: 1 where this reading completes a run for that product's limit."""
-    w = reading_order(keys)
-    lags = [F.col("temperature")] + [F.lag("temperature", k).over(w) for k in range(1, run_length + 1)]
-    out = readings
-    for k in range(1, run_length + 1):
-        out = out.withColumn(f"_t{k}", lags[k])
-    temps = [F.col("temperature")] + [F.col(f"_t{k}") for k in range(1, run_length + 1)]
+    """Add ``_brk_<product>``: 1 where this reading completes a run for that product's limit.
+
+    A flag needs the previous ``run_length`` readings.  Readings are grouped
+    by (shipment, day) together with a copy of the previous day's readings, so
+    a shipment with a huge share of the data spreads over one task per day;
+    when a day's partition starts without enough earlier rows, the missing
+    ones come from a small carried table of the latest readings of earlier
+    days.  Adds ``_t`` and ``_bucket`` (the reading's day).
+    """
+    timed = _with_day(readings)
+    carry = _tail_carry(timed, keys, run_length)
+    home = timed.withColumn("_bucket", F.col("_day")).withColumn("_home", F.lit(True))
+    copy = (timed.select(*keys, "_t", "reading_id", "temperature")
+            .withColumn("_bucket", F.floor(F.col("_t") / F.lit(DAY_US)).cast("long") + 1)
+            .withColumn("_home", F.lit(False)))
+    both = home.unionByName(copy, allowMissingColumns=True).join(carry, [*keys, "_bucket"], "left")
+    w = Window.partitionBy(*keys, "_bucket").orderBy("_t", "reading_id")
+    pos = F.row_number().over(w)
+    cols = [pos.alias("_p")] + [F.lag("temperature", j).over(w).alias(f"_l{j}") for j in range(1, run_length + 1)]
+    staged = both.select("*", *cols)
+    m = F.coalesce(F.size("_carry"), F.lit(0))
+
+    def previous(j: int) -> Column:
+        idx = m + F.col("_p") - F.lit(j)
+        from_carry = F.when(idx >= 1, F.get(F.col("_carry"), idx - 1)["temperature"])
+        return F.when(F.col("_p") > j, F.col(f"_l{j}")).otherwise(from_carry)
+
+    temps = [F.col("temperature")] + [previous(j) for j in range(1, run_length + 1)]
+    flags = []
     for product, (safe, _, _) in PRODUCT_LIMITS.items():
         flag = _hot(temps[0], safe)
         for k in range(1, run_length):
             flag = flag & _hot(temps[k], safe)
         flag = flag & ~_hot(temps[run_length], safe)
-        out = out.withColumn(f"_brk_{product}", flag.cast("long"))
-    return out.drop(*[f"_t{k}" for k in range(1, run_length + 1)])
+        flags.append(flag.cast("long").alias(f"_brk_{product}"))
+    out = staged.filter(F.col("_home")).select("*", *flags)
+    return out.drop("_p", "_carry", "_home", "_day", *[f"_l{j}" for j in range(1, run_length + 1)])
 
 
 def pick_breaks(product: Column, prefix: str = "_brks_") -> Column:
@@ -149,18 +203,74 @@ def breach_ranking(readings: DataFrame) -> DataFrame:
                          "temp_exceedance", "rank")
 
 
+SENSORS = ("temperature", "humidity", *GASES)
+
+
+def _partial_aggregates() -> list[tuple[str, Column, str]]:
+    """Mergeable running aggregates: (name, expression, how two parts combine)."""
+    parts: list[tuple[str, Column, str]] = []
+    for x in SENSORS:
+        parts += [(f"_cnt_{x}", F.count(x), "sum"), (f"_sum_{x}", F.sum(x), "sum"), (f"_max_{x}", F.max(x), "max")]
+    parts += [("_min_temperature", F.min("temperature"), "min"),
+              ("_sq_temperature", F.sum(F.col("temperature") * F.col("temperature")), "sum"),
+              ("_rows", F.count(F.lit(1)), "sum"), ("_first_at", F.min("reading_at"), "min"),
+              ("_last_at", F.max("reading_at"), "max")]
+    parts += [(f"_brks_{p}", F.sum(f"_brk_{p}"), "sum") for p in PRODUCT_LIMITS]
+    return parts
+
+
+def _merge(how: str, a: Column, b: Column) -> Column:
+    if how == "sum":
+        return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
+    if how == "max":
+        return F.greatest(a, b)
+    return F.least(a, b)
+
+
+def running_aggregates(flagged: DataFrame, keys: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Per reading, the aggregates of its shipment's history up to and including it.
+
+    ``flagged`` comes from ``with_break_flags`` (one row per reading, with its
+    day in ``_bucket``).  Each day's rows get a running aggregate within the
+    day, and the totals of all earlier days come from a per-day table rolled
+    forward with a growing window, so no task holds more than one day of a
+    shipment.  The mean and population deviation are formed from the merged
+    sums; a deviation within rounding of zero is exactly zero.
+    """
+    parts = _partial_aggregates()
+    days = flagged.groupBy(*keys, "_bucket").agg(*[e.alias(n) for n, e, _ in parts])
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rangeBetween(Window.unboundedPreceding, -1)
+    roll = {"sum": F.sum, "max": F.max, "min": F.min}
+    prior = days.select(*keys, "_bucket", *[roll[how](n).over(earlier).alias(f"_p{n}") for n, _, how in parts])
+    within = Window.partitionBy(*keys, "_bucket").orderBy("_t", "reading_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    joined = flagged.join(prior, [*keys, "_bucket"], "left")
+    current = joined.select(*keep, *[F.col(f"_p{n}") for n, _, _ in parts],
+                            *[e.over(within).alias(f"_c{n}") for n, e, _ in parts])
+    merged = current.select(*keep, *[_merge(how, F.col(f"_p{n}"), F.col(f"_c{n}")).alias(n) for n, _, how in parts])
+    cols = []
+    for x in SENSORS:
+        short = "temp" if x == "temperature" else x
+        cnt, total = F.col(f"_cnt_{x}"), F.col(f"_sum_{x}")
+        cols += [F.when(cnt > 0, total / cnt).alias(f"avg_{short}"), F.col(f"_max_{x}").alias(f"max_{short}")]
+    n = F.col("_cnt_temperature")
+    mean = F.col("_sum_temperature") / n
+    raw = F.col("_sq_temperature") / n - mean * mean
+    var = F.when(raw <= F.lit(1e-12) * (mean * mean + F.lit(1.0)), F.lit(0.0)).otherwise(raw)
+    cols += [F.col("_min_temperature").alias("min_temp"), F.when(n > 0, F.sqrt(var)).alias("std_temp"),
+             F.col("_rows").alias("reading_count"), "_first_at", "_last_at",
+             *[F.col(f"_brks_{p}") for p in PRODUCT_LIMITS]]
+    return merged.select(*keep, *cols)
+
+
 def running_features(readings: DataFrame) -> DataFrame:
     """The 24 features of each reading over its shipment's history so far.
 
     Product, safe temperature, code and shelf life come from the reading's own
-    product.  The frame grows from the first reading to the current one, which
-    Spark evaluates incrementally in one ordered pass per shipment.
+    product.  Work is split by (shipment, day); see ``running_aggregates``.
     """
     flagged = with_break_flags(readings, SHIPMENT)
-    frame = reading_order(SHIPMENT).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cols = [F.col(c) for c in ("reading_id", *SHIPMENT, "product_type")]
-    cols += [expr.over(frame).alias(name) for name, expr in _aggregates()]
-    running = flagged.select(*cols)
+    running = running_aggregates(flagged, SHIPMENT, ["reading_id", *SHIPMENT, "product_type"])
     return finish_features(running, F.col("product_type")).select(
         "reading_id", *SHIPMENT, *[F.col(c).cast("double").alias(c) for c in FEATURE_COLUMNS])
 

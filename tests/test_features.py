@@ -83,3 +83,30 @@ def test_last_running_row_equals_batch_features(spark, data_root):
                 assert x == pytest.approx(y, rel=1e-9, abs=1e-9)
             else:
                 assert x == y
+
+
+def _spaced(spark, temps_and_hours, product="dairy"):
+    start = dt.datetime(2026, 3, 2)
+    rows = [(i + 1, "B1", "C001", "D1", product, start + dt.timedelta(hours=h), None if t is None else float(t),
+             70.0, 1.0, 400.0, 0.1, 100.0, 0.0, 0.0, start) for i, (t, h) in enumerate(temps_and_hours)]
+    return spark.createDataFrame(rows, SCHEMAS["sensor_readings"])
+
+
+def test_break_run_spans_multi_day_gaps(spark):
+    # Two hot readings, a three-day silence, then hot again: one run of three, however far apart.
+    df = _spaced(spark, [(5, 0), (5, 1), (5, 80), (3, 81), (5, 130), (5, 200), (5, 300), (5, 301)])
+    assert features.cold_chain_breaks(df).collect()[0].breaks == 2
+
+
+def test_running_features_across_days_match_batch(spark):
+    temps = [(5, 0), (6, 2), (None, 30), (7, 55), (3, 56), (5, 120), (5, 121), (6, 122), (2, 200)]
+    df = _spaced(spark, temps)
+    run = {r.reading_id: r for r in features.running_features(df).collect()}
+    last = run[len(temps)]
+    batch = features.batch_features(df).collect()[0]
+    for c in batch.asDict():
+        if c in ("customer_id", "batch_id"):
+            continue
+        assert last[c] == pytest.approx(batch[c], rel=1e-9, abs=1e-12), c
+    assert run[4].reading_count == 4.0 and run[4].max_temp == 7.0 and run[4].avg_temp == pytest.approx(6.0)
+    assert run[8].cold_chain_break_count == 1.0
