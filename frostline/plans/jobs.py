@@ -368,15 +368,29 @@ def ingest_outcomes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def batch_history(spark: SparkSession, tables: str) -> DataFrame:
-    """Every reading of the shipments with a critical anomaly, in time order."""
+    """Every reading of the shipments with a critical anomaly, numbered in time order.
+
+    The position of a reading is the count of its shipment's readings on
+    earlier days (a small per-day table rolled forward) plus its row number
+    within its own day, so no task has to order a whole shipment.
+    """
     from pyspark.sql import Window
+    from frostline.operators.features import DAY_US
+
+    shipment = ["customer_id", "batch_id"]
     keys = (read_table(spark, tables, "anomaly_events").filter(F.col("severity") == "CRITICAL")
-            .select("customer_id", "batch_id").distinct())
-    readings = read_table(spark, tables, "sensor_readings").join(keys, ["customer_id", "batch_id"], "left_semi")
-    w = Window.partitionBy("customer_id", "batch_id").orderBy("reading_at", "reading_id")
-    return readings.withColumn("seq", F.row_number().over(w)).select(
-        "reading_id", "batch_id", "customer_id", "device_id", "product_type", "reading_at", "temperature",
-        "humidity", "ethylene", "co2", "nh3", "voc", "shock_g", "light_lux", "ingested_at", "seq")
+            .select(*shipment).distinct())
+    readings = (read_table(spark, tables, "sensor_readings").join(keys, shipment, "left_semi")
+                .withColumn("_day", F.floor(F.unix_micros("reading_at") / F.lit(DAY_US)).cast("long")))
+    days = readings.groupBy(*shipment, "_day").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*shipment).orderBy("_day").rangeBetween(Window.unboundedPreceding, -1)
+    offsets = days.select(*shipment, "_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(*shipment, "_day").orderBy("reading_at", "reading_id")
+    return (readings.join(offsets, [*shipment, "_day"])
+            .withColumn("seq", (F.col("_before") + F.row_number().over(within)).cast("int"))
+            .select("reading_id", "batch_id", "customer_id", "device_id", "product_type", "reading_at",
+                    "temperature", "humidity", "ethylene", "co2", "nh3", "voc", "shock_g", "light_lux",
+                    "ingested_at", "seq"))
 
 
 BATCH_HISTORY_SQL = """
