@@ -78,3 +78,17 @@ def test_reading_anomaly_counts(spark, data_root):
     from frostline.operators import anomalies
     total = anomalies.detect_anomalies(readings, settings).count()
     assert counts.agg(F.sum("anomaly_count")).first()[0] == total
+
+
+def test_score_and_store_writes_every_reading(spark, data_root):
+    from frostline.plans.store import Warehouse
+    root = f"{data_root}/sf0.001"
+    out = modeling.score_and_store(spark, root, scorer=models.rule_scorer())
+    readings = read_table(spark, root, "sensor_readings")
+    assert out.count() == readings.count()
+    runs = Warehouse.for_source(spark, root).path("scoring")
+    stored = spark.read.parquet(f"{runs}/*/spoilage_predictions")
+    counts = modeling.reading_anomaly_counts(readings, read_table(spark, root, "customer_settings"))
+    a = stored.select(F.col("prediction_id").alias("reading_id"), "cold_chain_breaks", "anomaly_count")
+    b = counts.select("reading_id", "cold_chain_breaks", "anomaly_count")
+    assert a.exceptAll(b).count() == 0
