@@ -6,7 +6,8 @@ recurrence per shipment: a candidate is suppressed while the shipment's last
 *delivered* passing alert is less than ``cooldownMinutes`` earlier.  Only
 delivered passes restart the clock, so each decision depends on the earlier
 ones and cannot be written as a fixed window; it runs as an ordered fold per
-shipment over a narrow projection (id, time, would-deliver flag, cooldown).
+shipment over a narrow projection (id, time, would-deliver flag, cooldown),
+streamed to the fold in batches in time order.
 Delivery receipts are an input table, because the log records what the
 channels reported.
 """
@@ -14,6 +15,7 @@ channels reported.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -91,30 +93,47 @@ def with_receipts(candidates: DataFrame, receipts: DataFrame) -> DataFrame:
             .drop(*[f"_r_{c}" for c in CHANNELS]))
 
 
-def _fold_cooldown(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["t", "prediction_id"], kind="mergesort")
+def _fold_cooldown(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fold one shipment's candidates, arriving in (time, id) order, batch by batch.
+
+    Only the last delivered pass is carried between batches, so memory stays at
+    one Arrow batch however many candidates the shipment has.
+    """
     last = None
-    decisions, delivered = [], []
-    for t, deliver, cooldown in zip(pdf["t"].to_numpy(), pdf["would_deliver"].to_numpy(),
-                                    pdf["cooldown_us"].to_numpy()):
-        if last is not None and t - last < cooldown:
-            decisions.append("suppress")
-            delivered.append(False)
-        else:
-            decisions.append("pass")
-            delivered.append(bool(deliver))
-            if deliver:
-                last = t
-    return pd.DataFrame({"prediction_id": pdf["prediction_id"].to_numpy(), "decision": decisions,
-                         "delivered": delivered})
+    previous = None
+    for pdf in batches:
+        times = pdf["t"].to_numpy()
+        ids = pdf["prediction_id"].to_numpy()
+        decisions, delivered = [], []
+        for t, pid, deliver, cooldown in zip(times, ids, pdf["would_deliver"].to_numpy(),
+                                             pdf["cooldown_us"].to_numpy()):
+            if previous is not None and (t, pid) < previous:
+                raise ValueError("cooldown candidates must arrive in time order")
+            previous = (t, pid)
+            if last is not None and t - last < cooldown:
+                decisions.append("suppress")
+                delivered.append(False)
+            else:
+                decisions.append("pass")
+                delivered.append(bool(deliver))
+                if deliver:
+                    last = t
+        yield pd.DataFrame({"prediction_id": ids, "decision": decisions, "delivered": delivered})
 
 
 def apply_cooldown(candidates: DataFrame) -> DataFrame:
-    """Decide pass or suppress for every candidate (needs ``would_deliver``)."""
-    narrow = candidates.select(
+    """Decide pass or suppress for every candidate (needs ``would_deliver``).
+
+    Candidates are hash-partitioned by shipment and sorted within partitions
+    by shipment, time and id; that ordering also satisfies the grouping, so
+    each shipment's rows reach the fold already in time order and are streamed
+    to it in batches.
+    """
+    narrow = (candidates.select(
         "prediction_id", *SHIPMENT, F.unix_micros("predicted_at").alias("t"),
         F.coalesce("would_deliver", F.lit(False)).alias("would_deliver"),
         (F.col("cooldown_minutes") * F.lit(60_000_000.0)).alias("cooldown_us"))
+        .repartition(*SHIPMENT).sortWithinPartitions(*SHIPMENT, "t", "prediction_id"))
     decided = narrow.groupBy(*SHIPMENT).applyInPandas(
         _fold_cooldown, "prediction_id long, decision string, delivered boolean")
     return candidates.join(decided, "prediction_id")
