@@ -92,3 +92,17 @@ def test_score_and_store_writes_every_reading(spark, data_root):
     a = stored.select(F.col("prediction_id").alias("reading_id"), "cold_chain_breaks", "anomaly_count")
     b = counts.select("reading_id", "cold_chain_breaks", "anomaly_count")
     assert a.exceptAll(b).count() == 0
+
+
+def test_model_jobs_share_the_saved_bundle(spark, data_root, tmp_path):
+    root = f"{data_root}/sf0.001"
+    probs = modeling.train_classifier(spark, root, SMALL).collect()
+    hours = modeling.train_regressor(spark, root, SMALL).collect()
+    labels_with_readings = jobs.training_matrix(spark, root).count()
+    assert len(probs) == len(hours) == labels_with_readings
+    assert all(0.0 <= r.probability <= 1.0 for r in probs) and all(r.predicted_hours >= 0 for r in hours)
+    bundle = modeling.ensure_models(spark, root, SMALL)
+    again = modeling.ensure_models(spark, root, SMALL)
+    assert bundle.version == again.version and bundle.settings["classifier_trees"] == 5
+    scored = modeling.predict_spoilage(spark, root, scorer=models.bundle_scorer(bundle)).collect()
+    assert scored and all(r.model_version == bundle.version for r in scored)
