@@ -71,8 +71,3 @@ def risk_rank(level: Column | str) -> Column:
 def confidence_score(p: Column | str) -> Column:
     c = F.col(p) if isinstance(p, str) else p
     return round_half_up(F.lit(2.0) * F.abs(c - F.lit(0.5)), 4)
-
-
-def epoch_seconds(ts: Column | str) -> Column:
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.unix_seconds(c)

@@ -9,7 +9,11 @@ it three long: that row and the two before it are hot and the row three back
 is not (or does not exist).  The product that sets the threshold can come from
 the shipment's first reading, the label, or the current reading, so the flag
 is computed once for every product's threshold (five columns) and the right
-one is picked afterwards; this keeps a single ordered pass per shipment.
+one is picked afterwards.
+
+Ordered work never needs a whole shipment in one task: flags and running
+values are computed per (shipment, day), with the previous day's readings as
+context and small per-day tables carrying what came before.
 """
 
 from __future__ import annotations
@@ -31,10 +35,6 @@ SHIPMENT = ("customer_id", "batch_id")
 GASES = tuple(GAS_LIMITS)
 
 
-def reading_order(keys: Sequence[str]) -> Window:
-    return Window.partitionBy(*keys).orderBy("reading_at", "reading_id")
-
-
 DAY_US = 86400 * 1_000_000
 
 
