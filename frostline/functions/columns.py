@@ -71,3 +71,12 @@ def risk_rank(level: Column | str) -> Column:
 def confidence_score(p: Column | str) -> Column:
     c = F.col(p) if isinstance(p, str) else p
     return round_half_up(F.lit(2.0) * F.abs(c - F.lit(0.5)), 4)
+
+
+def utc_ts(value) -> Column:
+    """A timestamp literal for a wall-clock time in UTC, whatever the local zone of this process."""
+    import datetime as dt
+
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return F.lit(value).cast("timestamp")

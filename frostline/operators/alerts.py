@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from frostline.functions.columns import banded_risk_level, risk_rank
+from frostline.functions.columns import banded_risk_level, risk_rank, utc_ts
 from frostline.functions.constants import (
     CHANNELS,
     DELIVERY_CHANNELS,
@@ -201,7 +201,7 @@ def mark_alerts_sent(predictions: DataFrame, log: DataFrame) -> DataFrame:
 
 def _window_rows(log: DataFrame, as_of: dt.datetime) -> DataFrame:
     start = as_of - dt.timedelta(days=7)
-    return log.filter(F.col("attempted_at") >= F.lit(start).cast("timestamp"))
+    return log.filter(F.col("attempted_at") >= utc_ts(start))
 
 
 def _activity_measures() -> list[Column]:

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from frostline.functions.columns import utc_ts
 from frostline.functions.constants import DEFAULT_RISK_THRESHOLDS
 from frostline.functions.settings import section_map
 
@@ -29,7 +30,7 @@ def sync_customers(labels: DataFrame, customers: DataFrame, run_time: dt.datetim
     """Customers after adding every labelled tenant they lack, named ``Customer <id>``."""
     new = unseen_tenants(labels, customers).select(
         "customer_id", F.concat(F.lit("Customer "), F.col("customer_id")).alias("customer_name"),
-        F.lit(1).cast("int").alias("is_active"), F.lit(run_time).cast("timestamp").alias("created_at"))
+        F.lit(1).cast("int").alias("is_active"), utc_ts(run_time).alias("created_at"))
     return customers.select("customer_id", "customer_name", "is_active", "created_at").unionByName(new)
 
 
@@ -37,7 +38,7 @@ def settings_for_new_customers(customers: DataFrame, settings: DataFrame, run_ti
     """Settings after giving every customer without a row one with four empty sections."""
     missing = customers.select("customer_id").join(settings.select("customer_id"), "customer_id", "left_anti")
     new = missing.select("customer_id", *[F.lit(EMPTY_SECTION).alias(s) for s in SECTIONS],
-                         F.lit(run_time).cast("timestamp").alias("updated_at"))
+                         utc_ts(run_time).alias("updated_at"))
     return settings.select("customer_id", *SECTIONS, "updated_at").unionByName(new)
 
 
@@ -71,7 +72,7 @@ def operator_users(customers: DataFrame, users: DataFrame, run_time: dt.datetime
         "user_id", F.concat(F.col("user_id"), F.lit("@operators.local")).alias("email"),
         F.concat(F.lit("Operator "), F.col("default_customer_id")).alias("display_name"),
         F.lit(0).cast("int").alias("is_admin"), "default_customer_id",
-        F.lit(run_time).cast("timestamp").alias("created_at"), F.lit(run_time).cast("timestamp").alias("updated_at"))
+        utc_ts(run_time).alias("created_at"), utc_ts(run_time).alias("updated_at"))
 
 
 def upsert_locations(locations: DataFrame, updates: DataFrame) -> DataFrame:
@@ -162,11 +163,11 @@ def upsert_settings(customers: DataFrame, settings: DataFrame, patches: DataFram
           for k in ("CRITICAL", "HIGH", "MEDIUM")])
     changed = evaluated.filter(accepted).select(
         "customer_id", *[F.col(f"_m_{s}").alias(s) for s in SECTIONS],
-        F.lit(run_time).cast("timestamp").alias("updated_at"))
+        utc_ts(run_time).alias("updated_at"))
     new_settings = cur.join(changed.select("customer_id"), "customer_id", "left_anti").unionByName(changed)
     rejected = evaluated.filter(F.col("_has_patch") & ~F.col("_valid")).select(
         "customer_id", F.lit("risk thresholds must be numbers with CRITICAL > HIGH > MEDIUM > 0").alias("reason"),
-        F.lit(run_time).cast("timestamp").alias("rejected_at"))
+        utc_ts(run_time).alias("rejected_at"))
     return outcomes, new_settings, rejected
 
 
@@ -186,7 +187,7 @@ def acknowledge_anomalies(events: DataFrame, requests: DataFrame, run_time: dt.d
                .otherwise(F.lit("acknowledged")))
     outcomes = j.select("event_id", "customer_id", outcome.alias("outcome"))
     acks = outcomes.filter(F.col("outcome") == "acknowledged").select(
-        "event_id", "customer_id", F.lit(run_time).cast("timestamp").alias("acknowledged_at"))
+        "event_id", "customer_id", utc_ts(run_time).alias("acknowledged_at"))
     return outcomes, acks
 
 

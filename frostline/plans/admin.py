@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostline.functions.columns import utc_ts
 from frostline.operators import tenants
 from frostline.plans.store import Warehouse
 from frostline.sources.tables import SCHEMAS, cast_to_schema, read_table
@@ -43,7 +44,7 @@ def provision_grants(spark: SparkSession, tables: str) -> DataFrame:
     grants = tenants.provision_grants(customers, users, read_table(spark, tables, "user_grants"))
     new_users = tenants.operator_users(customers, users, run_time)
     stored_grants = grants.select("user_id", "customer_id",
-                                  F.lit(run_time).cast("timestamp").alias("created_at"), "is_new")
+                                  utc_ts(run_time).alias("created_at"), "is_new")
     wh = Warehouse.for_source(spark, tables)
     version = wh.publish({"user_grants": stored_grants,
                           "app_users": cast_to_schema(users.unionByName(new_users), "app_users")})
@@ -105,7 +106,7 @@ def bulk_reload(spark: SparkSession, tables: str, export: str | None = None) ->
     seen = labels.select("customer_id").unionByName(readings.select("customer_id"))
     new = tenants.unseen_tenants(seen, customers).select(
         "customer_id", F.concat(F.lit("Customer "), F.col("customer_id")).alias("customer_name"),
-        F.lit(1).cast("int").alias("is_active"), F.lit(run_time).cast("timestamp").alias("created_at"))
+        F.lit(1).cast("int").alias("is_active"), utc_ts(run_time).alias("created_at"))
     all_customers = customers.unionByName(new)
     settings = tenants.settings_for_new_customers(all_customers, read_table(spark, tables, "customer_settings"),
                                                   run_time)

@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostline.functions.columns import utc_ts
 from frostline.operators import alerts, anomalies, reports
 from frostline.plans.store import Warehouse
 from frostline.sources.tables import cast_to_schema, read_table
@@ -115,7 +116,7 @@ def weekly_reports(spark: SparkSession, tables: str, as_of: dt.datetime = report
     stored = rows.select(
         (F.lit(stamp).cast("long") * F.lit(8) + F.expr("array_position(array('route','carrier','packaging','seasonal','vendor'),"
                                           " report_type)")).alias("report_id"),
-        "*", F.lit(generated).cast("timestamp").alias("generated_at"))
+        "*", utc_ts(generated).alias("generated_at"))
     wh = Warehouse.for_source(spark, tables)
     wh.append("analytics_reports", stored)
     week.unpersist()

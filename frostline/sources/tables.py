@@ -71,8 +71,20 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Run the session in UTC.
+
+    Stored times are UTC and several results depend on the session zone:
+    telemetry times without an offset, report weeks and weekdays, and chart
+    labels.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table with its declared schema."""
+    """Read one stored table with its declared schema (in a UTC session)."""
+    ensure_utc(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from frostline.sources.tables import SCHEMAS
+from frostline.sources.tables import SCHEMAS, ensure_utc
 
 SERVING_COLUMNS = ("batch_id", "prediction_id", "customer_id", "predicted_at", "spoilage_probability", "risk_level",
                    "estimated_hours_left")
@@ -23,6 +23,7 @@ SERVING_COLUMNS = ("batch_id", "prediction_id", "customer_id", "predicted_at", "
 
 def predictions_stream(spark: SparkSession, source: str, file_glob: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
+    ensure_utc(spark)
     reader = spark.readStream.schema(SCHEMAS["spoilage_predictions"])
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
