@@ -79,3 +79,19 @@ def test_detect_orders_by_severity(spark):
     got = A.detect_anomalies(df, _no_settings(spark)).orderBy("position").collect()
     assert [(r.sensor_type, r.severity) for r in got] == [("temperature", "CRITICAL"), ("humidity", "WARNING")]
     assert len({r.event_id for r in got}) == 2
+
+
+def test_rate_fallback_reaches_back_across_days(spark):
+    # The only earlier reading is three days back, outside the day partition and its look-back copy.
+    df = _rows(spark, [1.0, 5.0], [0, 3 * 24 * 60 + 5])
+    got = A.rate_anomalies(df, _no_settings(spark)).collect()
+    assert [(r.severity, r.baseline_mean) for r in got] == [("CRITICAL", 1.0)]
+
+
+def test_statistical_baseline_spans_midnight(spark):
+    # Twelve readings before midnight form the baseline of a reading just after it.
+    base = [1.0, 3.0] * 6
+    minutes = [23 * 60 + i for i in range(12)] + [24 * 60 + 30]
+    got = [r for r in A.statistical_anomalies(_rows(spark, base + [6.5], minutes)).collect()
+           if r.sensor_type == "temperature"]
+    assert [r.severity for r in got] == ["CRITICAL"] and got[0].baseline_mean == 2.0
