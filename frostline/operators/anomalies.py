@@ -196,12 +196,19 @@ def with_rate_reference(df: DataFrame) -> DataFrame:
                      F.max_by("temperature", order).over(before).alias("_rate_before"))
 
 
-def with_rate_carry(home: DataFrame, readings: DataFrame) -> DataFrame:
-    """Attach the latest reading from two or more days before each reading's day, then pick the reference."""
+def with_rate_carry(home: DataFrame, readings: DataFrame, earlier_last: DataFrame | None = None) -> DataFrame:
+    """Attach the latest reading from two or more days before each reading's day, then pick the reference.
+
+    ``earlier_last`` (shipment, ``_day``, ``_last_temp``, ``_last_key``) supplies
+    the last reading of days before those in ``readings``.
+    """
     days = (readings.withColumn("_bucket", F.floor(F.col("_t") / F.lit(DAY)).cast("long"))
             .groupBy(*SHIPMENT, "_bucket")
             .agg(F.max_by("temperature", F.struct("_t", "reading_id")).alias("_last_temp"),
                  F.max(F.struct("_t", "reading_id")).alias("_last_key")))
+    if earlier_last is not None:
+        days = days.unionByName(earlier_last.select(*SHIPMENT, F.col("_day").alias("_bucket"), "_last_temp",
+                                                    "_last_key"))
     earlier = Window.partitionBy(*SHIPMENT).orderBy("_bucket").rangeBetween(Window.unboundedPreceding, -2)
     carry = days.select(*SHIPMENT, "_bucket",
                         F.max_by("_last_temp", "_last_key").over(earlier).alias("_rate_carry"),
@@ -252,7 +259,7 @@ def light_anomalies(readings: DataFrame) -> DataFrame:
     return _explode(readings, [light_rule()]).select(*EVENT_COLUMNS)
 
 
-def _lookback_frame(df: DataFrame, stats: bool, rate: bool) -> DataFrame:
+def _lookback_frame(df: DataFrame, stats: bool, rate: bool, earlier_last: DataFrame | None = None) -> DataFrame:
     """Readings with the trailing-window columns the statistical and rate rules need."""
     timed = with_time_key(df)
     parts = with_day_partitions(timed)
@@ -262,7 +269,7 @@ def _lookback_frame(df: DataFrame, stats: bool, rate: bool) -> DataFrame:
         parts = with_rate_reference(parts)
     home = parts.filter(F.col("_home"))
     if rate:
-        home = with_rate_carry(home, timed)
+        home = with_rate_carry(home, timed, earlier_last)
     return home
 
 
@@ -282,7 +289,7 @@ def severity_rank(severity: Column) -> Column:
             .when(severity == "INFO", 2).otherwise(3))
 
 
-def detect_anomalies(readings: DataFrame, settings: DataFrame) -> DataFrame:
+def detect_anomalies(readings: DataFrame, settings: DataFrame, earlier_last: DataFrame | None = None) -> DataFrame:
     """All rules for every reading, as anomaly events.
 
     Rules run in a fixed order (temperature, humidity and gas thresholds,
@@ -292,7 +299,7 @@ def detect_anomalies(readings: DataFrame, settings: DataFrame) -> DataFrame:
     position, so re-running the detector gives the same ids.  Detection time
     is the reading's event time, which makes a replay repeatable.
     """
-    df = _lookback_frame(_prepare(readings, settings), stats=True, rate=True)
+    df = _lookback_frame(_prepare(readings, settings), stats=True, rate=True, earlier_last=earlier_last)
     rules = ([temperature_rule(), humidity_rule()] + gas_rules() + statistical_rules()
              + [rate_rule(), shock_rule(), light_rule()])
     # Each event carries its severity rank and rule index, so sorting the array

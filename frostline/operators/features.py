@@ -47,7 +47,7 @@ def _with_day(readings: DataFrame) -> DataFrame:
     return out.withColumn("_day", F.floor(F.col("_t") / F.lit(DAY_US)).cast("long"))
 
 
-def _tail_carry(timed: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+def _tail_carry(timed: DataFrame, keys: Sequence[str], k: int, earlier_tails: DataFrame | None = None) -> DataFrame:
     """For each day with readings: the last ``k`` readings from two or more days earlier.
 
     Each day keeps only its own last ``k`` readings (a group limit), those are
@@ -61,6 +61,8 @@ def _tail_carry(timed: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
                            [F.col("_t").desc(), F.col("reading_id").desc()], k, rank_col="_r")
     days = tail.groupBy(*keys, "_day").agg(
         F.sort_array(F.collect_list(F.struct("_t", "reading_id", "temperature"))).alias("_tail"))
+    if earlier_tails is not None:
+        days = days.unionByName(earlier_tails.select(*keys, "_day", "_tail"))
     recent = Window.partitionBy(*keys).orderBy("_day").rowsBetween(-(k - 1), 0)
     rolled = days.select(*keys, "_day", F.flatten(F.collect_list("_tail").over(recent)).alias("_all"))
     rolled = rolled.select(*keys, "_day", F.slice("_all", F.greatest(F.size("_all") - F.lit(k - 1), F.lit(1)),
@@ -71,7 +73,7 @@ def _tail_carry(timed: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
 
 
 def with_break_flags(readings: DataFrame, keys: Sequence[str] = SHIPMENT,
-                     run_length: int = BREAK_RUN_LENGTH) -> DataFrame:
+                     run_length: int = BREAK_RUN_LENGTH, earlier_tails: DataFrame | None = None) -> DataFrame:
     """Add ``_brk_<product>``: 1 where this reading completes a run for that product's limit.
 
     A flag needs the previous ``run_length`` readings.  Readings are grouped
@@ -79,10 +81,12 @@ def with_break_flags(readings: DataFrame, keys: Sequence[str] = SHIPMENT,
     a shipment with a huge share of the data spreads over one task per day;
     when a day's partition starts without enough earlier rows, the missing
     ones come from a small carried table of the latest readings of earlier
-    days.  Adds ``_t`` and ``_bucket`` (the reading's day).
+    days.  Adds ``_t`` and ``_bucket`` (the reading's day).  ``earlier_tails``
+    (keys, ``_day``, ``_tail``) supplies the last readings of days before
+    those in ``readings``, for callers that keep them instead of re-reading.
     """
     timed = _with_day(readings)
-    carry = _tail_carry(timed, keys, run_length)
+    carry = _tail_carry(timed, keys, run_length, earlier_tails)
     home = timed.withColumn("_bucket", F.col("_day")).withColumn("_home", F.lit(True))
     copy = (timed.select(*keys, "_t", "reading_id", "temperature")
             .withColumn("_bucket", F.floor(F.col("_t") / F.lit(DAY_US)).cast("long") + 1)
@@ -227,7 +231,26 @@ def _merge(how: str, a: Column, b: Column) -> Column:
     return F.least(a, b)
 
 
-def running_aggregates(flagged: DataFrame, keys: Sequence[str], keep: Sequence[str]) -> DataFrame:
+def day_totals(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Mergeable totals of each (shipment, day) of flagged readings."""
+    return flagged.groupBy(*keys, "_bucket").agg(*[e.alias(n) for n, e, _ in _partial_aggregates()])
+
+
+def day_tails(timed: DataFrame, keys: Sequence[str], k: int = BREAK_RUN_LENGTH) -> DataFrame:
+    """The last ``k`` readings (time, id, temperature) and the last reading of each (shipment, day)."""
+    from frostline.operators.common import top_k_per_group
+
+    timed = _with_day(timed)
+    tail = top_k_per_group(timed.select(*keys, "_day", "_t", "reading_id", "temperature"), [*keys, "_day"],
+                           [F.col("_t").desc(), F.col("reading_id").desc()], k, rank_col="_r")
+    return tail.groupBy(*keys, "_day").agg(
+        F.sort_array(F.collect_list(F.struct("_t", "reading_id", "temperature"))).alias("_tail"),
+        F.max_by("temperature", F.struct("_t", "reading_id")).alias("_last_temp"),
+        F.max(F.struct("_t", "reading_id")).alias("_last_key"))
+
+
+def running_aggregates(flagged: DataFrame, keys: Sequence[str], keep: Sequence[str],
+                       earlier_totals: DataFrame | None = None) -> DataFrame:
     """Per reading, the aggregates of its shipment's history up to and including it.
 
     ``flagged`` comes from ``with_break_flags`` (one row per reading, with its
@@ -235,10 +258,15 @@ def running_aggregates(flagged: DataFrame, keys: Sequence[str], keep: Sequence[s
     day, and the totals of all earlier days come from a per-day table rolled
     forward with a growing window, so no task holds more than one day of a
     shipment.  The mean and population deviation are formed from the merged
-    sums; a deviation within rounding of zero is exactly zero.
+    sums; a deviation within rounding of zero is exactly zero.  ``earlier_totals``
+    (keys, ``_bucket`` and the partial columns) supplies kept totals of whole
+    days; they replace any day computed from ``flagged``.
     """
     parts = _partial_aggregates()
-    days = flagged.groupBy(*keys, "_bucket").agg(*[e.alias(n) for n, e, _ in parts])
+    days = day_totals(flagged, keys)
+    if earlier_totals is not None:
+        kept = earlier_totals.select(*keys, "_bucket", *[n for n, _, _ in parts])
+        days = days.join(kept.select(*keys, "_bucket"), [*keys, "_bucket"], "left_anti").unionByName(kept)
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rangeBetween(Window.unboundedPreceding, -1)
     roll = {"sum": F.sum, "max": F.max, "min": F.min}
     prior = days.select(*keys, "_bucket", *[roll[how](n).over(earlier).alias(f"_p{n}") for n, _, how in parts])

@@ -99,3 +99,64 @@ def test_monitor_scores_every_accepted_reading(spark, data_root, tmp_path):
     want = score_readings(readings, settings, rule_scorer()).select("reading_id", "spoilage_probability")
     got = preds.select("reading_id", "spoilage_probability")
     assert got.exceptAll(want).count() == 0
+
+
+def test_monitor_with_kept_summary_equals_replay_per_micro_batch(spark, data_root, tmp_path):
+    """Across micro-batches the monitor reads only recent days and the kept summary; each
+    micro-batch must equal a batch replay over the readings stored so far."""
+    import os
+    import time as _time
+
+    from frostline.operators import anomalies
+    from frostline.operators.models import rule_scorer
+    from frostline.plans.modeling import score_readings
+    from frostline.streaming.monitor import start_monitor
+
+    root = f"{data_root}/sf0.01"
+    payloads = read_table(spark, root, "telemetry_payloads")
+    t = F.unix_seconds("enqueued_at")
+    bounds = payloads.select(t.alias("t")).approxQuantile("t", [0.25, 0.5, 0.75], 0)
+    edges = [None, *bounds, None]
+    src = tmp_path / "src"
+    base = _time.time() - 1000
+    for i in range(4):
+        part = payloads
+        if edges[i] is not None:
+            part = part.filter(t >= edges[i])
+        if edges[i + 1] is not None:
+            part = part.filter(t < edges[i + 1])
+        out = src / f"part{i}"
+        part.coalesce(1).write.parquet(str(out))
+        for f in os.listdir(out):
+            if f.endswith(".parquet"):
+                target = src / f"{i:03d}-{f}"
+                os.replace(out / f, target)
+                os.utime(target, (base + 10 * i, base + 10 * i))
+    settings = read_table(spark, root, "customer_settings")
+    store = str(tmp_path / "store")
+    q = start_monitor(spark, str(src), store, str(tmp_path / "ckpt"), settings=lambda: settings,
+                      scorer=lambda: rule_scorer(), file_glob="*.parquet", max_files_per_trigger=1)
+    q.awaitTermination()
+    stored = spark.read.parquet(f"{store}/sensor_readings").cache()
+    preds = spark.read.parquet(f"{store}/spoilage_predictions")
+    events = spark.read.parquet(f"{store}/anomaly_events")
+    batches = sorted(r.batch for r in stored.select("batch").distinct().collect())
+    assert len(batches) >= 3
+    cols = ["spoilage_probability", "estimated_hours_left", "avg_temp_last_1h", "max_temp_last_1h",
+            "temp_variance_24h"]
+    for n in batches:
+        upto = stored.filter(F.col("batch") <= n).drop("batch", "_day")
+        ids = stored.filter(F.col("batch") == n).select("reading_id")
+        want = score_readings(upto, settings, rule_scorer()).join(ids, "reading_id", "left_semi")
+        got = preds.filter(F.col("batch") == n).drop("batch")
+        joined = want.alias("w").join(got.alias("g"), "reading_id", "full_outer")
+        assert joined.count() == want.count() == got.count()
+        for c in cols:
+            diff = joined.filter(~(F.col(f"w.{c}").eqNullSafe(F.col(f"g.{c}"))
+                                   | (F.abs(F.col(f"w.{c}") - F.col(f"g.{c}")) <= 1e-9 * (F.abs(F.col(f"w.{c}")) + 1))))
+            assert diff.count() == 0, (n, c)
+        want_events = anomalies.detect_anomalies(upto, settings).join(ids, "reading_id", "left_semi")
+        got_events = events.filter(F.col("batch") == n).drop("batch")
+        key = ["event_id", "severity", "sensor_type", "anomaly_type"]
+        assert want_events.select(*key).exceptAll(got_events.select(*key)).count() == 0
+        assert got_events.select(*key).exceptAll(want_events.select(*key)).count() == 0
