@@ -101,12 +101,15 @@ def test_monitor_scores_every_accepted_reading(spark, data_root, tmp_path):
     assert got.exceptAll(want).count() == 0
 
 
-def test_monitor_with_kept_summary_equals_replay_per_micro_batch(spark, data_root, tmp_path):
-    """Across micro-batches the monitor reads only recent days and the kept summary; each
-    micro-batch must equal a batch replay over the readings stored so far."""
+def test_monitor_with_kept_summary_equals_replay_per_micro_batch(spark, data_root, tmp_path, monkeypatch):
+    """Across micro-batches the monitor reads only recent days and the kept summary (compacted
+    every two batches here); each micro-batch must equal a batch replay over the readings stored so far."""
     import os
     import time as _time
 
+    from frostline.streaming import monitor
+    monkeypatch.setattr(monitor, "COMPACT_EVERY", 2)
+
     from frostline.operators import anomalies
     from frostline.operators.models import rule_scorer
     from frostline.plans.modeling import score_readings
@@ -137,6 +140,7 @@ def test_monitor_with_kept_summary_equals_replay_per_micro_batch(spark, data_roo
     q = start_monitor(spark, str(src), store, str(tmp_path / "ckpt"), settings=lambda: settings,
                       scorer=lambda: rule_scorer(), file_glob="*.parquet", max_files_per_trigger=1)
     q.awaitTermination()
+    assert os.path.isdir(f"{store}/day_summary_base"), "the summary was never compacted"
     stored = spark.read.parquet(f"{store}/sensor_readings").cache()
     preds = spark.read.parquet(f"{store}/spoilage_predictions")
     events = spark.read.parquet(f"{store}/anomaly_events")
