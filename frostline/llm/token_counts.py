@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.llm.tables import read
-from frostline.llm.tokenizing import REMEMBERED, load_definition, load_tokenizer
+from frostline.llm.tokenizing import Remembered, load_definition, load_tokenizer
 
 #: How byte-level tokenizers with their standard split cut a text into pre-tokens.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -38,7 +38,7 @@ class TokenCounter:
         special = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len)
         self.special = regex.compile("|".join(map(regex.escape, reversed(special)))) if special else None
         self.whole = self.whole_tokens()
-        self.merged: dict[str, int] = {}
+        self.merged = Remembered(self._merge)
 
     def whole_tokens(self) -> frozenset[str]:
         """Vocabulary strings that the tokenizer encodes, alone, as exactly their own token."""
@@ -59,19 +59,12 @@ class TokenCounter:
         for part in parts:
             pieces = self.pre_tokens(part)
             rest = [piece for piece in pieces if piece not in self.whole]
-            total += len(pieces) - len(rest) + self.merge(rest)
+            total += len(pieces) - len(rest) + sum(self.merged.of(rest))
         return total
 
-    def merge(self, pieces: list[str]) -> int:
-        """Tokens of pre-tokens that are no single token, by running the merges on new ones."""
-        new = [piece for piece in set(pieces) if piece not in self.merged]
-        if new:
-            if len(self.merged) > REMEMBERED:
-                self.merged.clear()
-                new = list(set(pieces))
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.merged.update((piece, len(e)) for piece, e in zip(new, encoded, strict=True))
-        return sum(map(self.merged.__getitem__, pieces))
+    def _merge(self, pieces: list[str]) -> Iterator[int]:
+        """Tokens of pre-tokens that are no single token, by running the merges."""
+        return map(len, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False))
 
 
 @lru_cache(maxsize=2)

@@ -10,16 +10,19 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
+from typing import TypeVar
 
 from tokenizers import Tokenizer
 
+Value = TypeVar("Value")
+
 #: Characters with Unicode's White_Space property.
 SPACES = " \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
-#: Pieces that a worker remembers before it starts anew; bounds its memory to about 200 MB.
-REMEMBERED = 700_000
+#: Pieces in each of the two generations that a worker remembers; bounds its memory to about 200 MB.
+REMEMBERED = 500_000
 PROBE = "Two  words,\n\tthen \u2003\u3000 \xe9t\xe9's 42nd\r\n\r\n \xa0 end-- x\u2028y  "
 
 
@@ -38,30 +41,49 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+class Remembered(dict[str, Value]):
+    """Results by piece, computed on demand for many pieces at a time.
+
+    When full, all are set aside; those that are asked for again come back, and
+    the next time the rest is forgotten. So frequent pieces stay.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], Iterable[Value]]) -> None:
+        self.compute = compute
+        self.aside: dict[str, Value] = {}
+
+    def of(self, pieces: list[str]) -> Iterator[Value]:
+        """The results of all ``pieces``, in order."""
+        if len(self) > REMEMBERED:
+            self.aside = dict(self)
+            self.clear()
+        missing = [piece for piece in set(pieces) if piece not in self]
+        if missing:
+            self.update((piece, self.aside[piece]) for piece in missing if piece in self.aside)
+            new = [piece for piece in missing if piece not in self]
+            self.update(zip(new, self.compute(new), strict=True))
+        return map(self.__getitem__, pieces)
+
+
 class PieceEncoder:
     """Encode texts to packed little-endian ids of ``width`` bytes (2 or 4) each."""
 
     def __init__(self, definition: str, width: int) -> None:
         self.tokenizer = load_tokenizer(definition)
         self.code = {2: "H", 4: "I"}[width]
-        self.known: dict[str, bytes] = {}
+        self.known = Remembered(self._encode_pieces)
         if self.encode(PROBE) != self._pack(self.tokenizer.encode(PROBE, add_special_tokens=False).ids):
             raise ValueError("this tokenizer merges across white space, so texts can't be cut there")
 
     def _pack(self, ids: Sequence[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{self.code}", *ids)
 
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        return (self._pack(e.ids) for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False))
+
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; none for a null one."""
-        pieces = PIECE.findall(text or "")
-        new = [piece for piece in set(pieces) if piece not in self.known]
-        if new:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-                new = list(set(pieces))
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((piece, self._pack(e.ids)) for piece, e in zip(new, encoded, strict=True))
-        return b"".join(map(self.known.__getitem__, pieces))
+        return b"".join(self.known.of(PIECE.findall(text or "")))
 
 
 @lru_cache(maxsize=2)
