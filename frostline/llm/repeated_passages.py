@@ -111,7 +111,7 @@ def _marked(rows: np.ndarray, values: np.ndarray, marks: pa.Array) -> np.ndarray
 
 
 def _boundary_windows(window: int, id_at: int, text_at: int, blocks_at: int) -> Callable:
-    """Windows of the listed blocks of each document: anchor, window, doc_id."""
+    """Distinct windows of the listed blocks of each document: anchor, window, doc_id."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(batch.column(blocks_at).is_valid())
@@ -120,7 +120,9 @@ def _boundary_windows(window: int, id_at: int, text_at: int, blocks_at: int) ->
                 blocks = cut_blocks(hash_words(data, bounds), window)
                 listed = _marked(blocks.rows[blocks.first], blocks.contents,
                                  batch.column(blocks_at).slice(at, len(bounds) - 1))
-                taken = listed[blocks.block]
+                taken = np.flatnonzero(listed[blocks.block])
+                salted = blocks.windows[taken] ^ mix(blocks.rows[taken].astype(np.uint64))
+                taken = taken[np.unique(salted, return_index=True)[1]]
                 yield pa.RecordBatch.from_arrays(
                     [_signed(blocks.anchors[blocks.block[taken]]), _signed(blocks.windows[taken]),
                      pa.array(ids[at + blocks.rows[taken]])], ["anchor", "window", "doc_id"])

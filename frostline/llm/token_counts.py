@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import lru_cache
 
 import pyarrow as pa
@@ -59,12 +59,12 @@ class TokenCounter:
         for part in parts:
             pieces = self.pre_tokens(part)
             rest = [piece for piece in pieces if piece not in self.whole]
-            total += len(pieces) - len(rest) + sum(self.merged.of(rest))
+            total += len(pieces) - len(rest) + sum(map(self.merged.__getitem__, rest))
         return total
 
-    def _merge(self, pieces: list[str]) -> Iterator[int]:
-        """Tokens of pre-tokens that are no single token, by running the merges."""
-        return map(len, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False))
+    def _merge(self, piece: str) -> int:
+        """Tokens of a pre-token that is no single token, by running the merges."""
+        return len(self.tokenizer.encode(piece, add_special_tokens=False))
 
 
 @lru_cache(maxsize=2)

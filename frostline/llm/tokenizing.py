@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import lru_cache
+from itertools import product
 from typing import TypeVar
 
 from tokenizers import Tokenizer
@@ -25,6 +26,13 @@ PIECE = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 REMEMBERED = 500_000
 PROBE = "Two  words,\n\tthen \u2003\u3000 \xe9t\xe9's 42nd\r\n\r\n \xa0 end-- x\u2028y  "
 
+#: A plain word, with the space before it and a stop or comma after it.
+PLAIN = re.compile(r"( ?)([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f]+)([.,]?)")
+PLAIN_PROBES = (" \xc9t\xe9s,", "The", " rereading.", " Stra\xdfe", "Ko\u010di")
+#: Byte-level tokenizers write bytes that don't print as the characters from 256 on, in order.
+UNPRINTABLE = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+BYTE_SIGNS = {b: 256 + k for k, b in enumerate(UNPRINTABLE)}
+
 
 def load_definition(path: str) -> str:
     """Read a tokenizer file on the driver; tasks get its content, not its path."""
@@ -42,27 +50,25 @@ def load_tokenizer(definition: str) -> Tokenizer:
 
 
 class Remembered(dict[str, Value]):
-    """Results by piece, computed on demand for many pieces at a time.
+    """Results by piece, computed when first asked for.
 
     When full, all are set aside; those that are asked for again come back, and
     the next time the rest is forgotten. So frequent pieces stay.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[Value]]) -> None:
+    def __init__(self, compute: Callable[[str], Value]) -> None:
         self.compute = compute
         self.aside: dict[str, Value] = {}
 
-    def of(self, pieces: list[str]) -> Iterator[Value]:
-        """The results of all ``pieces``, in order."""
-        if len(self) > REMEMBERED:
+    def __missing__(self, piece: str) -> Value:
+        value = self.aside.get(piece)
+        if value is None:
+            value = self.compute(piece)
+        if len(self) >= REMEMBERED:
             self.aside = dict(self)
             self.clear()
-        missing = [piece for piece in set(pieces) if piece not in self]
-        if missing:
-            self.update((piece, self.aside[piece]) for piece in missing if piece in self.aside)
-            new = [piece for piece in missing if piece not in self]
-            self.update(zip(new, self.compute(new), strict=True))
-        return map(self.__getitem__, pieces)
+        self[piece] = value
+        return value
 
 
 class PieceEncoder:
@@ -70,20 +76,40 @@ class PieceEncoder:
 
     def __init__(self, definition: str, width: int) -> None:
         self.tokenizer = load_tokenizer(definition)
+        self.model = self.tokenizer.model
         self.code = {2: "H", 4: "I"}[width]
-        self.known = Remembered(self._encode_pieces)
-        if self.encode(PROBE) != self._pack(self.tokenizer.encode(PROBE, add_special_tokens=False).ids):
+        self.known = Remembered(self._encode_piece)
+        # How plain words reach the merges: with their space or not, in lower case or not.
+        self.style: tuple[bool, bool] | None = None
+        for style in product((True, False), repeat=2):
+            if all(self._merge(p, *style) == self._library(p) for p in PLAIN_PROBES):
+                self.style = style
+        if self.encode(PROBE) != self._pack(self._library(PROBE)):
             raise ValueError("this tokenizer merges across white space, so texts can't be cut there")
 
     def _pack(self, ids: Sequence[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{self.code}", *ids)
 
-    def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
-        return (self._pack(e.ids) for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False))
+    def _library(self, piece: str) -> list[int]:
+        return self.tokenizer.encode(piece, add_special_tokens=False).ids
+
+    def _merge(self, piece: str, spaced: bool, lower: bool) -> list[int] | None:
+        """Ids of a plain word by the merges alone, without the library's costly splitting."""
+        plain = PLAIN.fullmatch(piece)
+        if not plain:
+            return None
+        space, word, stop = plain.groups()
+        word = (space if spaced else "") + (word.lower() if lower else word)
+        signs = word.encode().decode("latin-1").translate(BYTE_SIGNS)
+        return [token.id for part in (signs, stop) if part for token in self.model.tokenize(part)]
+
+    def _encode_piece(self, piece: str) -> bytes:
+        ids = self._merge(piece, *self.style) if self.style else None
+        return self._pack(self._library(piece) if ids is None else ids)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; none for a null one."""
-        return b"".join(self.known.of(PIECE.findall(text or "")))
+        return b"".join(map(self.known.__getitem__, PIECE.findall(text or "")))
 
 
 @lru_cache(maxsize=2)
