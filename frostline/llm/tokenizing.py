@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import os
 import re
-import struct
+import sys
+from array import array
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 from itertools import product
@@ -22,8 +23,8 @@ Value = TypeVar("Value")
 #: Characters with Unicode's White_Space property.
 SPACES = " \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
-#: Pieces in each of the two generations that a worker remembers; bounds its memory to about 200 MB.
-REMEMBERED = 500_000
+#: Pieces in each of the two generations that a worker remembers; bounds its memory to about 300 MB.
+REMEMBERED = 800_000
 PROBE = "Two  words,\n\tthen \u2003\u3000 \xe9t\xe9's 42nd\r\n\r\n \xa0 end-- x\u2028y  "
 
 #: A plain word, with the space before it and a stop or comma after it.
@@ -88,7 +89,10 @@ class PieceEncoder:
             raise ValueError("this tokenizer merges across white space, so texts can't be cut there")
 
     def _pack(self, ids: Sequence[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}{self.code}", *ids)
+        packed = array(self.code, ids)
+        if sys.byteorder == "big":
+            packed.byteswap()
+        return packed.tobytes()
 
     def _library(self, piece: str) -> list[int]:
         return self.tokenizer.encode(piece, add_special_tokens=False).ids
@@ -100,8 +104,10 @@ class PieceEncoder:
             return None
         space, word, stop = plain.groups()
         word = (space if spaced else "") + (word.lower() if lower else word)
-        signs = word.encode().decode("latin-1").translate(BYTE_SIGNS)
-        return [token.id for part in (signs, stop) if part for token in self.model.tokenize(part)]
+        tokens = self.model.tokenize(word.encode().decode("latin-1").translate(BYTE_SIGNS))
+        if stop:
+            tokens += self.model.tokenize(stop)
+        return [token.id for token in tokens]
 
     def _encode_piece(self, piece: str) -> bytes:
         ids = self._merge(piece, *self.style) if self.style else None
