@@ -102,11 +102,14 @@ def _text_likelihoods(letters: np.ndarray) -> Callable:
     return likelihoods
 
 
-def _posterior(scores: Sequence[Column]) -> Column:
-    """Probabilities from log scores."""
-    most = F.greatest(*scores)
-    return F.transform(F.array(*[F.exp(s - most) for s in scores]),
-                       lambda x: x / sum(F.exp(s - most) for s in scores))
+def _with_posterior(df: DataFrame, scores: Column, name: str) -> DataFrame:
+    """Add an array of probabilities from an array of log scores, each of which is computed once."""
+    total = lambda x: F.aggregate(x, F.lit(0.0), lambda a, b: a + b)
+    return (df.withColumn("_scores", scores).withColumn("_most", F.array_max("_scores"))
+            .withColumn("_odds", F.transform("_scores", lambda s: F.exp(s - F.col("_most"))))
+            .withColumn("_total", total(F.col("_odds")))
+            .withColumn(name, F.transform("_odds", lambda x: x / F.col("_total")))
+            .drop("_scores", "_most", "_odds", "_total"))
 
 
 def _totals(records: DataFrame, key: str, n: int, name: str) -> DataFrame:
@@ -123,9 +126,10 @@ def identify(records: DataFrame, letters: np.ndarray, languages: Sequence[str] =
     gets UNKNOWN, as does an empty one. Repeated rows are kept.
     """
     names, n = [UNKNOWN, *languages], len(languages) + 1
-    scored = records.select("id", "declared", "suffix", "host", "domain", F.length(F.trim(F.coalesce("text", F.lit("")))).alias("length"),
+    length = F.length(F.trim(F.coalesce("text", F.lit(""))))
+    scored = records.select("id", "declared", "suffix", "host", "domain", length.alias("length"),
                             _text_likelihoods(letters)("text").alias("text"))
-    scored = stored(scored.withColumn("text_only", _posterior([F.col("text")[k] for k in range(n)])))
+    scored = stored(_with_posterior(scored, F.col("text"), "text_only"))
     everything = scored.agg(*[F.coalesce(F.sum(F.col("text_only")[k]), F.lit(0.0)) for k in range(n)]).first()
     overall = [(x + 1.0) / (sum(everything) + n) for x in everything]
     joined = scored
@@ -148,7 +152,7 @@ def identify(records: DataFrame, letters: np.ndarray, languages: Sequence[str] =
         return F.coalesce(F.log((seen + 0.5) / (everything[k] + 1.0)), F.lit(0.0))
 
     scores = [F.col("text")[k] + F.log(prior(k)) + witness("declared", k) + witness("suffix", k) for k in range(n)]
-    final = joined.select("id", "length", _posterior(scores).alias("p"))
+    final = _with_posterior(joined, F.array(*scores), "p")
     best = F.array_position("p", F.array_max("p"))
     empty = F.col("length") == 0
     return final.select("id", F.when(empty, F.lit(UNKNOWN)).otherwise(
