@@ -229,14 +229,37 @@ def alert_channel_breakdown(log: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF)
     return agg.withColumn("rank", F.row_number().over(w))
 
 
+def scored_readings(candidates: DataFrame, readings: DataFrame) -> DataFrame:
+    """The reading that each prediction was made on: prediction_id, reading_id.
+
+    That is the shipment's newest reading at or before the prediction, of equal
+    times the one with the greatest id. Predictions without one are left out. A
+    shipment is handled day by day; earlier days hand on only their newest reading.
+    """
+    day = F.to_date("at").alias("day")
+    known = readings.select(*SHIPMENT, F.col("reading_at").alias("at"), F.lit(0).alias("kind"), "reading_id",
+                            F.lit(None).cast("long").alias("prediction_id"))
+    asked = candidates.select(*SHIPMENT, F.col("predicted_at").alias("at"), F.lit(1).alias("kind"),
+                              F.lit(None).cast("long").alias("reading_id"), "prediction_id")
+    rows = known.unionByName(asked).select("*", day)
+    so_far = Window.partitionBy(*SHIPMENT, "day").orderBy("at", "kind", F.col("reading_id").asc_nulls_last())
+    newest = rows.groupBy(*SHIPMENT, "day").agg(
+        F.max_by("reading_id", F.when(F.col("kind") == 0, F.struct("at", "reading_id"))).alias("_newest"))
+    before = Window.partitionBy(*SHIPMENT).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = newest.select(*SHIPMENT, "day", F.last("_newest", ignorenulls=True).over(before).alias("_earlier"))
+    last = F.last("reading_id", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    return (rows.withColumn("_last", last).where("kind = 1").join(carried, [*SHIPMENT, "day"])
+            .select("prediction_id", F.coalesce("_last", "_earlier").alias("reading_id")).where("reading_id is not null"))
+
+
 def alert_context(candidates: DataFrame, events: DataFrame) -> DataFrame:
     """The nested alert record of each candidate: shipment, prediction and ordered anomalies.
 
-    ``events`` are the anomaly events detected on the predicted reading (the
-    prediction id is the reading id), already carrying their severity order in
+    ``events`` are the anomaly events detected on the reading that was scored, with
+    the prediction's id (see ``scored_readings``) and their severity order in
     ``position``; at most fifteen per reading, so the array is bounded.
     """
-    anomalies = (events.groupBy(F.col("reading_id").alias("prediction_id"))
+    anomalies = (events.groupBy("prediction_id")
                  .agg(F.sort_array(F.collect_list(F.struct(
                      F.col("position"), F.col("sensor_type").alias("sensorType"),
                      F.col("reading_value").alias("readingValue"), F.col("anomaly_type").alias("anomalyType"),

@@ -9,7 +9,7 @@ deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions.columns import round_half_up
@@ -222,6 +222,36 @@ def search_feeds(labels: DataFrame, predictions: DataFrame, level: str = "ALL",
                                     "product_type", "origin", "destination", "carrier")
 
 
+def _matches(text: str, fields: tuple[str, ...]) -> Column:
+    """Whether any field contains the text, whatever its case; an empty text always matches."""
+    needle = text.strip().lower()
+    found = F.array(*[F.coalesce(F.lower(F.col(c)).contains(F.lit(needle)), F.lit(False)) for c in fields])
+    return F.array_contains(found, True) if needle else F.lit(True)
+
+
+def search_anomalies(events: DataFrame, level: str = "CRITICAL", text: str = " Temp ") -> DataFrame:
+    """Anomaly events of a severity whose shipment, sensor or rule contains the text."""
+    of_level = F.lit(True) if level == "ALL" else F.upper("severity") == level
+    return (events.filter(of_level & _matches(text, ("batch_id", "sensor_type", "anomaly_type")))
+            .select("event_id", "customer_id", "batch_id", "sensor_type", "anomaly_type", "severity",
+                    "reading_value", "detected_at", "acknowledged"))
+
+
+def search_routes(labels: DataFrame, predictions: DataFrame, level: str = "ALL", text: str = " AR ") -> DataFrame:
+    """Routes of a risk level whose ends or tenant contain the text.
+
+    A route's level comes from its mean spoilage probability, shipments without a prediction counting as 0.
+    """
+    p = F.col("average_spoilage_probability")
+    routes = (labels_with_latest(labels, predictions, how="left").groupBy("customer_id", "origin", "destination")
+              .agg(F.count(F.lit(1)).alias("batch_count"),
+                   F.avg(F.coalesce("lp_spoilage_probability", F.lit(0.0))).alias("average_spoilage_probability"))
+              .withColumn("risk_level", F.when(p >= 0.80, "CRITICAL").when(p >= 0.60, "HIGH")
+                          .when(p >= 0.35, "MEDIUM").otherwise("LOW")))
+    of_level = F.lit(True) if level == "ALL" else F.col("risk_level") == level
+    return routes.filter(of_level & _matches(text, ("origin", "destination", "customer_id")))
+
+
 FEEDS = ("risk", "anomalies", "telemetry", "performance")
 
 

@@ -125,6 +125,23 @@ def evaluated(labels: DataFrame, predictions: DataFrame) -> DataFrame:
                     F.abs(p - F.col("was_spoiled")).alias("absolute_error"))
 
 
+def threshold_tradeoff(labels: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Spoiled shipments that each alert threshold from 5 to 95 percent would catch or miss, per tenant.
+
+    A shipment is alerted when any of its predictions reached the threshold.
+    """
+    peaks = predictions.groupBy("batch_id").agg(F.max("spoilage_probability").alias("peak"))
+    scored = (labels.select("batch_id", "customer_id", "was_spoiled").join(peaks, "batch_id")
+              .withColumn("threshold_pct", F.explode(F.sequence(F.lit(5), F.lit(95), F.lit(5)))))
+    alerted, spoiled = F.col("peak") >= F.col("threshold_pct") / 100, F.col("was_spoiled") == 1
+    counted = scored.groupBy("customer_id", "threshold_pct").agg(
+        F.count_if(alerted).alias("alerted_count"), F.count_if(alerted & spoiled).alias("caught_count"),
+        F.count_if(alerted & ~spoiled).alias("false_alarm_count"), F.count_if(~alerted & spoiled).alias("missed_count"))
+    share = lambda of: F.try_divide(F.col("caught_count"), of)
+    return (counted.withColumn("precision", share(F.col("alerted_count")))
+            .withColumn("recall", share(F.col("caught_count") + F.col("missed_count"))))
+
+
 def _confusion():
     ps, ws = F.col("predicted_spoiled"), F.col("was_spoiled")
     return [F.count_if((ps == 1) & (ws == 1)).alias("true_positive"),

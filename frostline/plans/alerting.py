@@ -51,7 +51,7 @@ def dispatch_alerts(spark: SparkSession, tables: str, receipts: DataFrame) -> Da
     candidates = alerts.alert_candidates(predictions, settings)
     decided = alerts.apply_cooldown(alerts.with_receipts(candidates, receipts))
     events = anomalies.detect_anomalies(readings, settings).join(
-        candidates.select(F.col("prediction_id").alias("reading_id")), "reading_id", "left_semi")
+        alerts.scored_readings(candidates, readings), "reading_id")
     texts = alerts.alert_text(alerts.alert_context(decided, events)).select("prediction_id", "alert_text")
     messages = alerts.alert_messages(alerts.alert_text(alerts.alert_context(decided.filter(
         F.col("decision") == "pass"), events)))

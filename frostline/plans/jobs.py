@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions import settings
-from frostline.operators import alerts, anomalies, features, feeds, predictions, reports
+from frostline.operators import alerts, anomalies, features, feeds, predictions, reports, telemetry_quality
 from frostline.sources import telemetry
-from frostline.sources.tables import read_table
+from frostline.sources.tables import read_table, stream_source
 
 
 def cold_chain_breach_ranking(spark: SparkSession, tables: str) -> DataFrame:
@@ -330,8 +330,8 @@ def _alert_contexts(spark: SparkSession, tables: str) -> DataFrame:
     candidates = alerts.alert_candidates(predictions, settings_df)
     # Detection needs each reading's shipment history, so it runs over all readings
     # and the result is narrowed to the alerting readings afterwards.
-    events = anomalies.detect_anomalies(readings, settings_df).join(
-        candidates.select(F.col("prediction_id").alias("reading_id")), "reading_id", "left_semi")
+    scored = alerts.scored_readings(candidates, readings)
+    events = anomalies.detect_anomalies(readings, settings_df).join(scored, "reading_id")
     return alerts.alert_context(candidates, events)
 
 
@@ -408,12 +408,11 @@ def ingest_telemetry(spark: SparkSession, tables: str) -> DataFrame:
     what was written.
     """
     from frostline.plans.store import Warehouse
-    from frostline.sources.tables import table_path
     from frostline.streaming.ingest import ingested_outcomes, start_ingest
 
     run = Warehouse(spark).run_folder("telemetry_ingest")
-    name = table_path(tables, "telemetry_payloads").rsplit("/", 1)[1]
-    query = start_ingest(spark, tables, f"{run}/sensor_readings", f"{run}/quarantine", f"{run}/_checkpoint",
+    source, name = stream_source(spark, tables, "telemetry_payloads")
+    query = start_ingest(spark, source, f"{run}/sensor_readings", f"{run}/quarantine", f"{run}/_checkpoint",
                          file_glob=name)
     query.awaitTermination()
     return ingested_outcomes(spark, f"{run}/sensor_readings", f"{run}/quarantine")
@@ -500,8 +499,9 @@ def stream_batch_risk(spark: SparkSession, tables: str) -> DataFrame:
     from frostline.streaming import risk
 
     run = Warehouse.for_source(spark, tables).run_folder("live_risk")
-    query = risk.start_batch_risk(spark, tables, f"{run}/serving", f"{run}/_checkpoint",
-                                  file_glob="spoilage_predictions.parquet")
+    source, name = stream_source(spark, tables, "spoilage_predictions")
+    query = risk.start_batch_risk(spark, source, f"{run}/serving", f"{run}/_checkpoint",
+                                  file_glob=name)
     query.awaitTermination()
     return risk.serving_table(spark, f"{run}/serving")
 
@@ -512,9 +512,10 @@ def stream_alert_cooldown(spark: SparkSession, tables: str) -> DataFrame:
     from frostline.streaming import cooldown
 
     run = Warehouse.for_source(spark, tables).run_folder("live_cooldown")
-    query = cooldown.start_cooldown(spark, tables, read_table(spark, tables, "customer_settings"),
+    source, name = stream_source(spark, tables, "spoilage_predictions")
+    query = cooldown.start_cooldown(spark, source, read_table(spark, tables, "customer_settings"),
                                     f"{run}/decisions", f"{run}/_checkpoint",
-                                    file_glob="spoilage_predictions.parquet")
+                                    file_glob=name)
     query.awaitTermination()
     return cooldown.decisions_table(spark, f"{run}/decisions")
 
@@ -527,9 +528,49 @@ def monitor_stream(spark: SparkSession, tables: str) -> DataFrame:
     from frostline.streaming.monitor import start_monitor
 
     run = Warehouse.for_source(spark, tables).run_folder("monitor")
-    query = start_monitor(spark, tables, f"{run}/store", f"{run}/_checkpoint",
+    source, name = stream_source(spark, tables, "telemetry_payloads")
+    query = start_monitor(spark, source, f"{run}/store", f"{run}/_checkpoint",
                           settings=lambda: read_table(spark, tables, "customer_settings"),
                           scorer=lambda: bundle_scorer(ensure_models(spark, tables)),
-                          file_glob="telemetry_payloads.parquet")
+                          file_glob=name)
     query.awaitTermination()
     return spark.read.parquet(f"{run}/store/spoilage_predictions").drop("batch")
+
+
+def temperature_exposure_hours(spark: SparkSession, tables: str) -> DataFrame:
+    """Hours each shipment spent above its product's safe temperature."""
+    return telemetry_quality.temperature_exposure_hours(telemetry_quality.all_temperatures(
+        read_table(spark, tables, "sensor_readings"), read_table(spark, tables, "passive_readings")))
+
+
+def logger_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Gaps of more than 30 minutes in each shipment's readings."""
+    return telemetry_quality.logger_gaps(telemetry_quality.all_temperatures(
+        read_table(spark, tables, "sensor_readings"), read_table(spark, tables, "passive_readings")))
+
+
+def duplicate_readings(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings stored more than once under new ids."""
+    return telemetry_quality.duplicate_readings(read_table(spark, tables, "sensor_readings"))
+
+
+def ingest_latency(spark: SparkSession, tables: str) -> DataFrame:
+    """How long readings take to arrive, per tenant and day."""
+    return telemetry_quality.ingest_latency(read_table(spark, tables, "sensor_readings"))
+
+
+def search_anomalies(spark: SparkSession, tables: str) -> DataFrame:
+    """Critical anomaly events that have to do with temperature."""
+    return feeds.search_anomalies(read_table(spark, tables, "anomaly_events"))
+
+
+def search_routes(spark: SparkSession, tables: str) -> DataFrame:
+    """Routes of any risk level with "ar" in an end or the tenant."""
+    return feeds.search_routes(read_table(spark, tables, "spoilage_labels"),
+                               read_table(spark, tables, "spoilage_predictions"))
+
+
+def threshold_tradeoff(spark: SparkSession, tables: str) -> DataFrame:
+    """What every possible alert threshold would catch, miss and raise for nothing."""
+    return predictions.threshold_tradeoff(read_table(spark, tables, "spoilage_labels"),
+                                          read_table(spark, tables, "spoilage_predictions"))

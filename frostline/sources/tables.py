@@ -99,3 +99,17 @@ def cast_to_schema(df: DataFrame, name: str) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)
+
+
+def stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """Folder to stream a table from, and the file name to look for in it.
+
+    A table stored as one file lies among others, so its name is needed; one
+    stored as a folder of part files is a stream source by itself.
+    """
+    path = table_path(root, name)
+    stored = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = stored.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(stored).isDirectory():
+        return path, None
+    return tuple(path.rsplit("/", 1))
