@@ -20,6 +20,15 @@ from frostline.llm.repeated_passages import kept_text, repeated_passages
 from frostline.llm.tables import read, stored
 
 
+#: Documents that a stage hands to Python at a time. Texts can be long, and workers keep
+#: what earlier stages remembered, so Spark's default of 10,000 takes too much memory.
+BATCH_ROWS = 1000
+
+
+def _in_small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Documents whose id is not in the one column of ``ids``."""
     return docs.join(ids.toDF("left_out"), F.col("doc_id") == F.col("left_out"), "left_anti")
@@ -27,6 +36,7 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Leave out documents without text in a known language."""
+    _in_small_batches(spark)
     found = identify(document_records(docs), learn_letters(docs))
     return _without(docs, found.where(F.col("language") == UNKNOWN).select("id"))
 
@@ -39,6 +49,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Take out passages that earlier documents have, and documents of which nothing is left."""
+    _in_small_batches(spark)
     found = repeated_passages(docs)
     cleaned = found.withColumn("text", kept_text(F.col("text"), F.col("repeats")))
     return (cleaned.where("repeats.n_removed = 0 or repeats.n_removed < repeats.n_words")
@@ -61,6 +72,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Tokenize the mix and pack it into sequences of 2,048 tokens."""
+    _in_small_batches(spark)
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 

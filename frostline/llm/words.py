@@ -80,6 +80,8 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         last = min(max(last, first + 1), len(texts))
         yield first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
+    del texts, data
+    pa.default_memory_pool().release_unused()
 
 
 def hash_words(data: np.ndarray, bounds: np.ndarray) -> Words:
