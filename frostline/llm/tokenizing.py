@@ -23,8 +23,8 @@ Value = TypeVar("Value")
 #: Characters with Unicode's White_Space property.
 SPACES = " \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
-#: Pieces in each of the two generations that a worker remembers; bounds its memory to about 160 MB.
-REMEMBERED = 400_000
+#: Pieces in each of the two generations that a worker remembers; bounds its memory to about 100 MB.
+REMEMBERED = 250_000
 PROBE = "Two  words,\n\tthen \u2003\u3000 \xe9t\xe9's 42nd\r\n\r\n \xa0 end-- x\u2028y  "
 
 #: A plain word, with the space before it and a stop or comma after it.
