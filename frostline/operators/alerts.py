@@ -283,46 +283,54 @@ def alert_context(candidates: DataFrame, events: DataFrame) -> DataFrame:
     return j.select("prediction_id", "customer_id", "batch_id", "tasks", context.alias("context"))
 
 
-def _pct(c: Column) -> Column:
-    return F.format_string("%.1f%%", c * F.lit(100.0))
+#: What each task asks of the person who reads the alert.
+INSTRUCTIONS = {
+    TASK_LOGISTICS: "find a faster route or a cold store on the way",
+    TASK_QUALITY: "have the goods inspected and file the result",
+    TASK_NOTIFY: "let the customer and the control room know",
+}
+TEXT_ANOMALIES = 5
+
+
+def _likely(context: Column) -> Column:
+    return F.format_string("%.0f %% likely to spoil", context["prediction"]["spoilageProbability"] * F.lit(100.0))
 
 
 def alert_text(contexts: DataFrame) -> DataFrame:
-    """Short alert text: shipment, risk, probability, hours, first five anomalies, actions."""
+    """Short alert text for a phone screen: what to do comes first, then how bad it is and what was measured."""
     ctx = F.col("context")
-    first_five = F.slice(ctx["anomalies"], 1, 5)
-    listed = F.array_join(F.transform(first_five, lambda a: F.concat_ws(
-        " ", a["severity"], a["sensorType"], a["anomalyType"])), ", ")
-    anomaly_text = F.when(F.size(first_five) > 0, listed).otherwise(F.lit("no anomaly details"))
-    text = F.format_string(
-        "Batch %s is at %s spoilage risk (%s) with about %s hours left. "
-        "Detected anomalies: %s. Recommended actions: %s.",
-        ctx["batch"]["batchId"], ctx["prediction"]["riskLevel"], _pct(ctx["prediction"]["spoilageProbability"]),
-        F.format_string("%.1f", F.coalesce(ctx["prediction"]["estimatedHoursLeft"], F.lit(0.0))),
-        anomaly_text, F.array_join(F.col("tasks"), ", "))
-    return contexts.withColumn("alert_text", text)
-
-
-def alert_messages(texts: DataFrame, subject_prefix: str = "[Cold chain]") -> DataFrame:
-    """Email subject and body and the chat message for each alert."""
+    steps = F.create_map(*[F.lit(x) for pair in INSTRUCTIONS.items() for x in pair])
+    todo = F.array_join(F.transform("tasks", lambda task: steps[task]), "; ")
+    left = ctx["prediction"]["estimatedHoursLeft"]
+    hours = F.when(left.isNull(), F.lit("unknown")).otherwise(F.format_string("%.1f h", left))
+    measured = F.array_join(F.transform(F.slice(ctx["anomalies"], 1, TEXT_ANOMALIES), lambda a: F.format_string(
+        "%s %s (%s, %s)", a["sensorType"], F.round(a["readingValue"], 1).cast("string"),
+        F.translate(a["anomalyType"], "_", " "), F.lower(a["severity"]))), ", ")
+    lines = F.array_compact(F.array(
+        F.concat(ctx["batch"]["batchId"], F.lit(" - please "), todo),
+        F.concat_ws(", ", F.concat(ctx["prediction"]["riskLevel"], F.lit(" risk")), _likely(ctx),
+                    F.concat(F.lit("shelf life "), hours)),
+        F.when(F.size(ctx["anomalies"]) > 0, F.concat(F.lit("Out of range: "), measured))))
+    return contexts.withColumn("alert_text", F.array_join(lines, "\n"))
+
+
+def alert_messages(texts: DataFrame) -> DataFrame:
+    """Email subject and body and the chat message for each alert.
+
+    The chat message is the short text. The email adds what someone needs who looks
+    into the case: every anomaly with its distance from normal, and the record's origin.
+    """
     ctx = F.col("context")
-    lines = F.transform(F.slice(ctx["anomalies"], 1, 5), lambda a: F.format_string(
-        "- %s %s %s (%s)", a["severity"], a["sensorType"], a["anomalyType"], a["readingValue"].cast("string")))
-    anomaly_lines = F.when(F.size(lines) > 0, F.array_join(lines, "\n")).otherwise(
-        F.lit("- No anomaly details available"))
-    body = F.concat_ws(
-        "\n", F.col("alert_text"), F.lit(""),
-        F.concat(F.lit("Customer: "), ctx["batch"]["customerId"]),
-        F.concat(F.lit("Batch: "), ctx["batch"]["batchId"]),
-        F.concat(F.lit("Device: "), ctx["batch"]["deviceId"]),
-        F.concat(F.lit("Product: "), ctx["batch"]["productType"]),
-        F.concat(F.lit("Risk: "), ctx["prediction"]["riskLevel"]),
-        F.concat(F.lit("Spoilage probability: "), _pct(ctx["prediction"]["spoilageProbability"])),
-        F.concat(F.lit("Estimated hours left: "),
-                 F.format_string("%.1f", F.coalesce(ctx["prediction"]["estimatedHoursLeft"], F.lit(0.0)))),
-        F.lit(""), F.lit("Anomalies:"), anomaly_lines)
-    subject = F.format_string("%s %s risk for batch %s", F.lit(subject_prefix), ctx["prediction"]["riskLevel"],
-                              ctx["batch"]["batchId"])
+    batch, prediction = ctx["batch"], ctx["prediction"]
+    subject = F.concat_ws(" ", batch["productType"], F.lit("shipment"), F.concat(batch["batchId"], F.lit(":")), _likely(ctx))
+    evidence = F.array_join(F.transform(ctx["anomalies"], lambda a: F.concat_ws(
+        " | ", a["severity"], a["sensorType"], a["readingValue"].cast("string"), a["anomalyType"],
+        F.when(a["deviationScore"].isNotNull(), F.format_string("%.1f from normal", a["deviationScore"])))), "\n")
+    origin = F.format_string("Logger %s of tenant %s, scored %s by model %s after %d cold-chain breaks.",
+                             batch["deviceId"], batch["customerId"], ctx["generatedAt"], prediction["modelVersion"],
+                             prediction["coldChainBreaks"])
+    body = F.array_join(F.array_compact(F.array(
+        F.col("alert_text"), F.when(F.size(ctx["anomalies"]) > 0, evidence), origin)), "\n\n")
     return texts.select("prediction_id", "customer_id", "batch_id", subject.alias("email_subject"),
                         body.alias("email_body"), F.col("alert_text").alias("chat_message"))
 

@@ -179,21 +179,24 @@ def statistical_rules() -> list[Column]:
     return out
 
 
+def measured_order() -> Column:
+    """Order of readings in time; null, and so left out, for those without a temperature."""
+    return F.when(F.col("temperature").isNotNull(), F.struct("_t", "reading_id"))
+
+
 def with_rate_reference(df: DataFrame) -> DataFrame:
-    """The reference temperature: earliest reading in ``[t - 30 min, t)``, else the latest before t.
+    """The reference temperature: earliest one in ``[t - 30 min, t)``, else the latest before t.
 
-    Inside a day partition the latest earlier reading is a growing-frame
-    ``max_by``; when the partition holds none, the latest reading of any
-    earlier day (two or more days back) comes from a small per-day table.
+    Readings without a temperature take no part.  Inside a day partition the
+    latest earlier reading is a growing-frame ``max_by``; when the partition
+    holds none, the latest reading of any earlier day (two or more days back)
+    comes from a small per-day table.
     """
-    order = F.struct("_t", "reading_id")
     w = _day_order()
     recent = w.rangeBetween(-RATE_WINDOW_SECONDS * MICROS, -1)
     before = w.rangeBetween(Window.unboundedPreceding, -1)
-    return df.select("*", F.count(F.lit(1)).over(recent).alias("_rate_recent_n"),
-                     F.min_by("temperature", order).over(recent).alias("_rate_recent"),
-                     F.count(F.lit(1)).over(before).alias("_rate_before_n"),
-                     F.max_by("temperature", order).over(before).alias("_rate_before"))
+    return df.select("*", F.min_by("temperature", measured_order()).over(recent).alias("_rate_recent"),
+                     F.max_by("temperature", measured_order()).over(before).alias("_rate_before"))
 
 
 def with_rate_carry(home: DataFrame, readings: DataFrame, earlier_last: DataFrame | None = None) -> DataFrame:
@@ -204,19 +207,16 @@ def with_rate_carry(home: DataFrame, readings: DataFrame, earlier_last: DataFram
     """
     days = (readings.withColumn("_bucket", F.floor(F.col("_t") / F.lit(DAY)).cast("long"))
             .groupBy(*SHIPMENT, "_bucket")
-            .agg(F.max_by("temperature", F.struct("_t", "reading_id")).alias("_last_temp"),
-                 F.max(F.struct("_t", "reading_id")).alias("_last_key")))
+            .agg(F.max_by("temperature", measured_order()).alias("_last_temp"),
+                 F.max(measured_order()).alias("_last_key")))
     if earlier_last is not None:
         days = days.unionByName(earlier_last.select(*SHIPMENT, F.col("_day").alias("_bucket"), "_last_temp",
                                                     "_last_key"))
     earlier = Window.partitionBy(*SHIPMENT).orderBy("_bucket").rangeBetween(Window.unboundedPreceding, -2)
     carry = days.select(*SHIPMENT, "_bucket",
-                        F.max_by("_last_temp", "_last_key").over(earlier).alias("_rate_carry"),
-                        F.count(F.lit(1)).over(earlier).alias("_rate_carry_n"))
+                        F.max_by("_last_temp", "_last_key").over(earlier).alias("_rate_carry"))
     j = home.join(carry, [*SHIPMENT, "_bucket"], "left")
-    return j.withColumn("_rate_ref", F.when(F.col("_rate_recent_n") > 0, F.col("_rate_recent"))
-                        .when(F.col("_rate_before_n") > 0, F.col("_rate_before"))
-                        .when(F.coalesce(F.col("_rate_carry_n"), F.lit(0)) > 0, F.col("_rate_carry")))
+    return j.withColumn("_rate_ref", F.coalesce("_rate_recent", "_rate_before", "_rate_carry"))
 
 
 def rate_rule() -> Column:
@@ -443,15 +443,14 @@ w as (
 ref as (
   select a.*,
     (select b.temperature from w b where b.customer_id = a.customer_id and b.batch_id = a.batch_id
-       and b.t >= a.t - 1800000000 and b.t < a.t order by b.t, b.reading_id limit 1) as recent_temp,
-    (select count(*) from w b where b.customer_id = a.customer_id and b.batch_id = a.batch_id
-       and b.t >= a.t - 1800000000 and b.t < a.t) as recent_n,
+       and b.temperature is not null and b.t >= a.t - 1800000000 and b.t < a.t
+     order by b.t, b.reading_id limit 1) as recent_temp,
     (select b.temperature from w b where b.customer_id = a.customer_id and b.batch_id = a.batch_id
-       and b.t < a.t order by b.t desc, b.reading_id desc limit 1) as before_temp
+       and b.temperature is not null and b.t < a.t order by b.t desc, b.reading_id desc limit 1) as before_temp
   from w a where a.temperature is not null
 ),
 e as (
-  select *, case when recent_n > 0 then recent_temp else before_temp end as ref_temp from ref
+  select *, coalesce(recent_temp, before_temp) as ref_temp from ref
 )
 select reading_id, customer_id, batch_id, device_id, 'temperature' as sensor_type,
   temperature as reading_value, ref_temp as baseline_mean, null::double as baseline_std,

@@ -237,16 +237,18 @@ def day_totals(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def day_tails(timed: DataFrame, keys: Sequence[str], k: int = BREAK_RUN_LENGTH) -> DataFrame:
-    """The last ``k`` readings (time, id, temperature) and the last reading of each (shipment, day)."""
+    """The last ``k`` readings (time, id, temperature) and the last measured temperature of each (shipment, day)."""
     from frostline.operators.common import top_k_per_group
 
     timed = _with_day(timed)
     tail = top_k_per_group(timed.select(*keys, "_day", "_t", "reading_id", "temperature"), [*keys, "_day"],
                            [F.col("_t").desc(), F.col("reading_id").desc()], k, rank_col="_r")
+    measured = F.when(F.col("temperature").isNotNull(), F.struct("_t", "reading_id"))
+    last = timed.groupBy(*keys, "_day").agg(
+        F.max_by("temperature", measured).alias("_last_temp"), F.max(measured).alias("_last_key"))
     return tail.groupBy(*keys, "_day").agg(
-        F.sort_array(F.collect_list(F.struct("_t", "reading_id", "temperature"))).alias("_tail"),
-        F.max_by("temperature", F.struct("_t", "reading_id")).alias("_last_temp"),
-        F.max(F.struct("_t", "reading_id")).alias("_last_key"))
+        F.sort_array(F.collect_list(F.struct("_t", "reading_id", "temperature"))).alias("_tail")
+    ).join(last, [*keys, "_day"])
 
 
 def running_aggregates(flagged: DataFrame, keys: Sequence[str], keep: Sequence[str],

@@ -58,7 +58,7 @@ def dispatch_alerts(spark: SparkSession, tables: str, receipts: DataFrame) -> Da
     rows = alerts.dispatch_rows(decided).join(texts, "prediction_id", "left")
     channel = F.col("channel")
     status = F.col("delivery_status")
-    error = (F.when(status == "suppressed", F.lit("Alert suppressed by cooldown window"))
+    error = (F.when(status == "suppressed", F.lit("This shipment's last delivered alert is too recent"))
              .when(status == "skipped", F.lit("Channel disabled in tenant settings"))
              .when(status == "failed", F.lit("Delivery reported as failed")))
     log = rows.select(

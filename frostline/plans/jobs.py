@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions import settings
-from frostline.operators import alerts, anomalies, features, feeds, predictions, reports, telemetry_quality
+from frostline.operators import alerts, anomalies, features, feeds, outcomes, predictions, reports, telemetry_quality
 from frostline.sources import telemetry
 from frostline.sources.tables import read_table, stream_source
 
@@ -37,9 +37,14 @@ def running_features(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def training_matrix(spark: SparkSession, tables: str) -> DataFrame:
-    """Labels joined with their readings' features and both training targets."""
-    return features.training_matrix(read_table(spark, tables, "spoilage_labels"),
-                                    read_table(spark, tables, "sensor_readings"))
+    """Labels joined with their readings' features and both training targets.
+
+    Raises a ValueError when no label has readings, since nothing can be trained then.
+    """
+    labels, readings = read_table(spark, tables, "spoilage_labels"), read_table(spark, tables, "sensor_readings")
+    if labels.join(readings, "batch_id", "left_semi").isEmpty():
+        raise ValueError(f"no labelled shipment in {tables} has readings")
+    return features.training_matrix(labels, readings)
 
 
 def with_product_limits(spark: SparkSession, tables: str) -> DataFrame:
@@ -574,3 +579,21 @@ def threshold_tradeoff(spark: SparkSession, tables: str) -> DataFrame:
     """What every possible alert threshold would catch, miss and raise for nothing."""
     return predictions.threshold_tradeoff(read_table(spark, tables, "spoilage_labels"),
                                           read_table(spark, tables, "spoilage_predictions"))
+
+
+def anomaly_incidents(spark: SparkSession, tables: str) -> DataFrame:
+    """Anomaly events of a shipment joined into incidents, with pauses of up to 30 minutes."""
+    return outcomes.anomaly_incidents(read_table(spark, tables, "anomaly_events"))
+
+
+def alert_lead_time(spark: SparkSession, tables: str) -> DataFrame:
+    """How long before spoiling each spoiled shipment was flagged and an alert arrived."""
+    return outcomes.alert_lead_time(read_table(spark, tables, "spoilage_labels"),
+                                    read_table(spark, tables, "spoilage_predictions"),
+                                    read_table(spark, tables, "alert_dispatch_log"))
+
+
+def model_version_scorecard(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality of every deployed model version on inspected shipments."""
+    return outcomes.model_version_scorecard(read_table(spark, tables, "spoilage_labels"),
+                                            read_table(spark, tables, "spoilage_predictions"))

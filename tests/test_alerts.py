@@ -81,9 +81,19 @@ def test_mark_alerts_sent_matches_sql(spark, data_root):
 def test_alert_text_and_messages(spark, data_root):
     root = f"{data_root}/sf0.001"
     texts = jobs.alert_text(spark, root).collect()
-    assert texts and all(t.alert_text.startswith(f"Batch {t.batch_id} is at ") for t in texts)
+    assert texts
     msgs = jobs.alert_messages(spark, root).collect()
     assert len(msgs) == len(texts)
-    assert all(m.email_subject.endswith(m.batch_id) and "Anomalies:" in m.email_body for m in msgs)
-    ctx = jobs.alert_context(spark, root).select("context_json").collect()
-    assert all('"anomalies"' in c.context_json for c in ctx)
+    assert all(m.batch_id in m.email_subject and m.chat_message in m.email_body for m in msgs)
+    contexts = {c.prediction_id: c for c in jobs.alert_context(spark, root).collect()}
+    assert all('"anomalies"' in c.context_json for c in contexts.values())
+    bodies = {m.prediction_id: m.email_body for m in msgs}
+    assert contexts.keys() == bodies.keys()
+    for t in texts:
+        c = contexts[t.prediction_id]
+        p, found = c.context.prediction, c.context.anomalies
+        said = [t.batch_id, f"{p.riskLevel} risk", " % likely to spoil",
+                "unknown" if p.estimatedHoursLeft is None else " h", *(A.INSTRUCTIONS[task] for task in c.tasks),
+                *(a.sensorType for a in found[:5])]
+        assert all(s in t.alert_text for s in said)
+        assert bodies[t.prediction_id].count(" | ") >= 3 * len(found)
