@@ -24,6 +24,8 @@ LANGUAGES = ("de", "en", "es", "fr")
 UNKNOWN = "und"
 #: Labelled texts per language that the letter statistics are learned from, at most.
 TRAINING_TEXTS = 1000
+#: So many times more are sorted to find them, chosen by a bound on the hashed id.
+CANDIDATES = 4
 #: Letter sequences of three bytes are counted in so many buckets.
 BUCKETS = 1 << 16
 #: A text counts as at most this many independent letter sequences.
@@ -48,8 +50,13 @@ def _count_letters(languages: Sequence[str]) -> Callable:
             for k, language in enumerate(languages):
                 texts = batch.column(1).filter(pa.array([x == language for x in batch.column(0).to_pylist()], pa.bool_()))
                 counts = np.zeros(BUCKETS, np.int64)
-                for _, data, _ in text_slices(texts):
-                    counts += np.bincount(_buckets(data), minlength=BUCKETS) if len(data) > 2 else 0
+                for _, data, bounds in text_slices(texts):
+                    if len(data) > 2:
+                        # Without the sequences that reach from one text into the next.
+                        ends = bounds[1:-1]
+                        inside = np.ones(len(data), bool)
+                        inside[ends[ends >= 1] - 1] = inside[ends[ends >= 2] - 2] = False
+                        counts += np.bincount(_buckets(data)[inside[:-2]], minlength=BUCKETS)
                 found = np.flatnonzero(counts)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(found), k)), pa.array(found), pa.array(counts[found])],
@@ -64,9 +71,16 @@ def learn_letters(labelled: DataFrame, languages: Sequence[str] = LANGUAGES) ->
     ``labelled`` has doc_id, lang and text. TRAINING_TEXTS of each language are
     taken, those whose hashed ids are smallest, so the choice is the same each time.
     """
+    known = labelled.where(F.col("lang").isin(*languages) & F.col("text").isNotNull())
+    order = F.xxhash64("doc_id")
+    # Hashes are spread evenly, so a share of their range holds about that share of a language's texts.
+    candidate = F.lit(False)
+    for language, n in known.groupBy("lang").agg(F.count("lang")).collect():
+        bound = min((1 << 64) * CANDIDATES * TRAINING_TEXTS // n, (1 << 64) - 1) - (1 << 63)
+        candidate |= (F.col("lang") == language) & (order <= bound)
     chosen = Window.partitionBy("lang").orderBy("order", "text_hash")
-    sample = (labelled.where(F.col("lang").isin(*languages) & F.col("text").isNotNull())
-              .select("lang", F.xxhash64("doc_id").alias("order"), F.xxhash64("text").alias("text_hash"), "doc_id")
+    sample = (known.where(candidate)
+              .select("lang", order.alias("order"), F.xxhash64("text").alias("text_hash"), "doc_id")
               .withColumn("n", F.row_number().over(chosen)).where(F.col("n") <= TRAINING_TEXTS)
               .select("doc_id", "text_hash").distinct())
     texts = (labelled.withColumn("text_hash", F.xxhash64("text")).join(F.broadcast(sample), ["doc_id", "text_hash"])

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from frostline.llm import language
 from frostline.llm.language import UNKNOWN, document_records, identify, learn_letters, page_records
 from frostline.llm.language_model import BACKOFF, score_documents
 from frostline.llm.mixing import mix_sources, sized, source_targets
@@ -118,3 +119,10 @@ def test_empty_corpus(spark, data_root):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, f"{data_root}/odd").count() == 0
     assert score_documents(docs).count() == 0
+
+
+def test_letters_are_learned_from_the_smallest_hashed_ids(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_TEXTS", 5)
+    docs = spark.range(300).selectExpr("id doc_id", "'en' lang", "repeat(md5(string(id)), 3) text")
+    chosen = docs.orderBy(F.xxhash64("doc_id")).limit(5)
+    assert (learn_letters(docs) == learn_letters(chosen)).all()
