@@ -115,10 +115,18 @@ def _day_order() -> Window:
     return Window.partitionBy(*SHIPMENT, "_bucket").orderBy("_t")
 
 
+#: Distance from the median beyond which a value, such as a logger's error code, is summed apart.
+FAR_FROM_MEDIAN = 1000.0
+
+
 def with_centers(df: DataFrame, sensors) -> DataFrame:
-    """Each partition's mean per sensor, used to center running sums for numerical stability."""
+    """Each partition's approximate median per sensor, used to center running sums.
+
+    Unlike the mean, it stays near the usual values when a logger reports error codes.
+    """
     whole = Window.partitionBy(*SHIPMENT, "_bucket")
-    return df.select("*", *[F.coalesce(F.avg(s).over(whole), F.lit(0.0)).alias(f"_c_{s}") for s in sensors])
+    return df.select("*", *[F.coalesce(F.percentile_approx(s, 0.5, 100).over(whole), F.lit(0.0)).alias(f"_c_{s}")
+                            for s in sensors])
 
 
 def with_trailing_moments(df: DataFrame, sensors, lookback_us: int, inclusive: bool, tag: str) -> DataFrame:
@@ -127,35 +135,46 @@ def with_trailing_moments(df: DataFrame, sensors, lookback_us: int, inclusive: b
     The window is ``[t - lookback, t)`` (or ``t]`` when inclusive).  Each is a
     difference of two running sums over the day partition, which Spark keeps
     incrementally, so a window costs O(1) per reading however many readings it
-    holds.  The running sums are materialized once (one window operator), then
-    combined.  Values are centered on the partition mean for numerical
-    stability, and a variance within rounding of zero is returned as exactly
-    zero, so an all-equal window has no spread.
+    holds.  Values far from the partition's median have sums of their own.  A
+    window without such values therefore takes no rounding error from one that
+    came before it.
+
+    The variance is exactly zero when, and only when, the window's values are
+    all equal or their spread is too small for a double.  Whether they are
+    equal follows from where the value last changed: numbering the non-null
+    values in time order, no change lies after the window's first value.
     """
     w = _day_order()
     upper = w.rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     before = w.rangeBetween(Window.unboundedPreceding, -lookback_us - 1)
+    numbered = df.select("*", *[c for x in sensors for c in (
+        F.count(x).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(f"_i_{tag}{x}"),
+        F.last(x, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_x_{tag}{x}"))])
     sums = []
     for x in sensors:
         d = F.col(x) - F.col(f"_c_{x}")
+        far = F.abs(d) > F.lit(FAR_FROM_MEDIAN)
+        changed = F.when(F.col(x) != F.col(f"_x_{tag}{x}"), F.col(f"_i_{tag}{x}"))
+        sums.append(F.max(changed).over(upper).alias(f"_l_{tag}{x}"))
         for frame, side in ((upper, "u"), (before, "b")):
-            sums += [F.count(x).over(frame).alias(f"_k{side}_{tag}{x}"),
-                     F.sum(d).over(frame).alias(f"_a{side}_{tag}{x}"),
-                     F.sum(d * d).over(frame).alias(f"_q{side}_{tag}{x}")]
-    staged = df.select("*", *sums)
+            sums.append(F.count(x).over(frame).alias(f"_k{side}_{tag}{x}"))
+            for part, value in (("near", F.when(~far, d)), ("far", F.when(far, d))):
+                sums += [F.sum(value).over(frame).alias(f"_a{side}_{part}_{tag}{x}"),
+                         F.sum(value * value).over(frame).alias(f"_q{side}_{part}_{tag}{x}")]
+    staged = numbered.select("*", *sums)
     out = []
     for x in sensors:
-        def diff(prefix):
-            return (F.coalesce(F.col(f"{prefix}u_{tag}{x}"), F.lit(0.0))
-                    - F.coalesce(F.col(f"{prefix}b_{tag}{x}"), F.lit(0.0)))
+        def within(prefix):
+            near, far = (F.coalesce(F.col(f"{prefix}u_{part}_{tag}{x}"), F.lit(0.0))
+                         - F.coalesce(F.col(f"{prefix}b_{part}_{tag}{x}"), F.lit(0.0)) for part in ("near", "far"))
+            return near + far
         n = F.col(f"_ku_{tag}{x}") - F.col(f"_kb_{tag}{x}")
-        shift = diff("_a") / n
-        mean = F.when(n > 0, F.col(f"_c_{x}") + shift)
-        raw = diff("_q") / n - shift * shift
-        var = F.when(n > 0, F.when(raw <= F.lit(1e-12) * (mean * mean + F.lit(1.0)), F.lit(0.0)).otherwise(raw))
-        out += [n.alias(f"_n{tag}{x}"), mean.alias(f"_m{tag}{x}"), var.alias(f"_v{tag}{x}")]
-    drop = [f"{p}{side}_{tag}{x}" for x in sensors for p in ("_k", "_a", "_q") for side in ("u", "b")]
-    return staged.select("*", *out).drop(*drop)
+        shift = within("_a") / n
+        all_equal = F.coalesce(F.col(f"_l_{tag}{x}"), F.lit(0)) <= F.col(f"_kb_{tag}{x}") + 1
+        spread = F.greatest(within("_q") / n - shift * shift, F.lit(0.0))
+        out += [n.alias(f"_n{tag}{x}"), F.when(n > 0, F.col(f"_c_{x}") + shift).alias(f"_m{tag}{x}"),
+                F.when(n > 0, F.when(all_equal, F.lit(0.0)).otherwise(spread)).alias(f"_v{tag}{x}")]
+    return staged.select(*df.columns, *out)
 
 
 def with_statistical_baselines(df: DataFrame) -> DataFrame:

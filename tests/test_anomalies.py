@@ -61,6 +61,22 @@ def test_constant_baseline_never_fires(spark):
     assert [r for r in A.statistical_anomalies(df).collect() if r.sensor_type == "temperature"] == []
 
 
+@pytest.mark.parametrize("error_code", [32767.0, 65535.0, -32768.0])
+def test_error_code_before_the_window_leaves_no_trace(spark, error_code):
+    # Made-up series: one error code, then more than a day of equal values, then a slightly higher one.
+    minutes = [0] + [10 + 5 * i for i in range(400)]
+    constant = _rows(spark, [error_code] + [5.1] * 399 + [5.2], minutes)
+    last = 400
+    assert [r for r in A.statistical_anomalies(constant).collect()
+            if r.sensor_type == "temperature" and r.reading_id > last] == []
+    # A real spread of a hundredth of a degree still counts.
+    varied = _rows(spark, [error_code] + [5.1, 5.12] * 199 + [5.1, 5.2], minutes)
+    found = [r for r in A.statistical_anomalies(varied).collect()
+             if r.sensor_type == "temperature" and r.reading_id > last]
+    assert [r.severity for r in found] == ["CRITICAL"]
+    assert found[0].baseline_std == pytest.approx(0.01, rel=1e-6)
+
+
 def test_rate_uses_earliest_in_window(spark):
     df = _rows(spark, [1.0, 3.0, 3.5], [-30, -10, 0])
     got = A.rate_anomalies(df, _no_settings(spark)).collect()
