@@ -81,6 +81,32 @@ def test_stream_cooldown_equals_batch_across_restart(spark, data_root, tmp_path)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_late_candidates_correct_later_decisions(spark, tmp_path):
+    """Arrival in any order, redelivery and a retried micro-batch give the batch answer."""
+    import datetime as dt
+
+    start = dt.datetime(2026, 3, 2, 23, 40)
+    minutes = [0, 20, 30, 50, 60, 3 * 1440, 3 * 1440 + 10, 85]
+    rows = [(i + 1, "C1", "B1", start + dt.timedelta(minutes=m), 30) for i, m in enumerate(minutes)]
+    rows += [(101, None, "B1", start, 30), (102, None, "B1", start + dt.timedelta(minutes=5), 30)]
+
+    def candidates(ids):
+        return spark.createDataFrame([r for r in rows if r[0] in ids],
+                                     "prediction_id long, customer_id string, batch_id string, "
+                                     "predicted_at timestamp, cooldown_minutes int")
+
+    want = alerts.apply_cooldown(candidates([r[0] for r in rows]).withColumn("would_deliver", F.lit(True)))
+    want = {r.prediction_id: r.decision for r in want.collect()}
+    assert [want[i] for i in range(1, 6)] == ["pass", "suppress", "pass", "suppress", "pass"]
+    for n, arrivals in enumerate(([[7, 6], [2, 4, 102], [], [5, 3], [3, 8, 101], [1]], [[8, 5, 4, 3], [2, 1, 6], [101, 102, 7]])):
+        out = str(tmp_path / f"decisions{n}")
+        for batch_id, ids in enumerate(arrivals):
+            cooldown.decide_batch(candidates(ids), batch_id, out)
+        cooldown.decide_batch(candidates(arrivals[-1]), len(arrivals) - 1, out)
+        got = cooldown.decisions_table(spark, out).collect()
+        assert len(got) == len(rows) and {r.prediction_id: r.decision for r in got} == want
+
+
 def test_monitor_scores_every_accepted_reading(spark, data_root, tmp_path):
     from frostline.operators.models import rule_scorer
     from frostline.plans.modeling import score_readings
