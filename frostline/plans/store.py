@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.session import warehouse_dir
+from frostline.sources.tables import read_if_written
 
 COMMITS = "_commits"
 
@@ -55,7 +56,7 @@ class Warehouse:
         rows = [(name, version, self.path(name, f"version={version}"), dt.datetime.now(dt.timezone.utc))
                 for name, version in versions.items()]
         log = self.spark.createDataFrame(rows, "table_name string, version string, path string, committed_at timestamp")
-        log.coalesce(1).write.mode("append").parquet(self.path(COMMITS))
+        self.append(COMMITS, log.coalesce(1))
 
     def publish(self, tables: dict[str, DataFrame]) -> str:
         """Write several tables as new snapshots and commit them atomically."""
@@ -67,9 +68,8 @@ class Warehouse:
 
     def current_path(self, name: str) -> str | None:
         """Path of the newest committed snapshot of ``name``, or None."""
-        try:
-            log = self.spark.read.parquet(self.path(COMMITS))
-        except Exception:
+        log = self.read_log(COMMITS)
+        if log is None:
             return None
         row = (log.filter(F.col("table_name") == name)
                .agg(F.max_by("path", "version").alias("p")).first())
@@ -81,14 +81,14 @@ class Warehouse:
             return fallback
         return self.spark.read.parquet(path)
 
-    def append(self, name: str, df: DataFrame, partition: str | None = None) -> str:
-        """Append rows to an append-only table (a log)."""
-        target = self.path(name)
-        writer = df.write.mode("append")
-        if partition:
-            writer = writer.partitionBy(partition)
-        writer.parquet(target)
-        return target
+    def append(self, name: str, df: DataFrame) -> None:
+        """Append rows to a log. Each append has a folder of its own, so that jobs can write at the same time."""
+        df.write.parquet(self.path(name, f"append={new_version()}"))
+
+    def read_log(self, name: str) -> DataFrame | None:
+        """All rows appended to the log ``name``, or None when there are none yet."""
+        log = read_if_written(self.spark, self.path(name))
+        return None if log is None else log.drop("append")
 
     def run_folder(self, name: str) -> str:
         """A fresh folder for one run of a job (streams, checkpoints, outputs)."""

@@ -106,3 +106,62 @@ def test_model_jobs_share_the_saved_bundle(spark, data_root, tmp_path):
     assert bundle.version == again.version and bundle.settings["classifier_trees"] == 5
     scored = modeling.predict_spoilage(spark, root, scorer=models.bundle_scorer(bundle)).collect()
     assert scored and all(r.model_version == bundle.version for r in scored)
+
+
+TINY = models.TreeSettings(classifier_trees=2, regressor_trees=2)
+TRAINING_TABLES = ("spoilage_labels", "sensor_readings", "training_runs")
+
+
+def _copy_tables(spark, data_root, folder, runs_filter="status <> 'running'"):
+    """A folder of its own for a test that changes tables or trains on them."""
+    for name in TRAINING_TABLES:
+        table = read_table(spark, f"{data_root}/sf0.01", name)
+        table = table.where(runs_filter) if name == "training_runs" else table
+        table.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_retraining_is_refused_while_a_run_is_open_and_closes_failed_runs(spark, data_root, tmp_path, monkeypatch):
+    from frostline.plans.store import Warehouse
+    root = _copy_tables(spark, data_root, tmp_path)
+    wh = Warehouse.for_source(spark, root)
+
+    def fail(*_):
+        assert modeling.retrain_models(spark, root, settings=TINY).first().status == "refused"
+        raise RuntimeError("no memory left")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(models, "fit_regressor", fail)
+        patch.setattr(models, "cross_validate", fail)
+        with pytest.raises(RuntimeError):
+            modeling.retrain_models(spark, root, settings=TINY)
+    closed = wh.read_log("training_runs_log").where("status = 'failed'").collect()
+    assert len(closed) == 1 and "no memory left" in closed[0].error_message
+    done = modeling.retrain_models(spark, root, settings=TINY).first()
+    assert done.status == "succeeded" and done.training_rows == jobs.training_matrix(spark, root).count()
+    assert modeling.ensure_models(spark, root).version == done.model_version
+    assert modeling.retrain_models(spark, root, "no such tenant", TINY).first().status == "failed"
+
+
+def test_changed_rows_are_fitted_again(spark, data_root, tmp_path):
+    root = _copy_tables(spark, data_root, tmp_path)
+    first = modeling.fitted_models(spark, root, TINY)
+    assert modeling.fitted_models(spark, root, TINY).version == first.version
+    more = read_table(spark, root, "spoilage_labels").limit(1).collect()
+    spark.createDataFrame(more, read_table(spark, root, "spoilage_labels").schema).write.mode("append").parquet(
+        f"{root}/spoilage_labels.parquet")
+    assert modeling.fitted_models(spark, root, TINY).fitted_to != first.fitted_to
+
+
+def test_tenants_are_scored_by_their_own_models(spark, data_root, tmp_path, monkeypatch):
+    root = _copy_tables(spark, data_root, tmp_path)
+    monkeypatch.setattr(modeling, "ROWS_PER_CLASS", 2)
+    tenants = modeling.tenants_with_enough_labels(spark, root)
+    assert tenants
+    monkeypatch.setattr(modeling, "tenants_with_enough_labels", lambda *_: tenants[:2])
+    scored = modeling.score_with_tenant_models(spark, root, TINY).collect()
+    shipments = read_table(spark, root, "sensor_readings").select("customer_id", "batch_id").distinct().count()
+    assert len(scored) == shipments
+    assert {r.customer_id for r in scored if r.model_scope == "customer"} == set(tenants[:2])
+    versions = {(r.model_scope, r.customer_id if r.model_scope == "customer" else None, r.model_version) for r in scored}
+    assert len(versions) == len({v for _, _, v in versions}) == len(tenants[:2]) + 1

@@ -60,7 +60,7 @@ def test_weekly_reports_job_appends(spark, data_root):
     root = f"{data_root}/sf0.01"
     rows = alerting.weekly_reports(spark, root).collect()
     assert len(rows) == 5
-    stored = spark.read.parquet(Warehouse.for_source(spark, root).path("analytics_reports"))
+    stored = Warehouse.for_source(spark, root).read_log("analytics_reports")
     assert stored.count() >= 5 and "generated_at" in stored.columns
 
 
