@@ -1,20 +1,21 @@
 """Stupid-backoff language-model scores, computed as joins.
 
 Word sequences of up to ORDER words are counted over the whole corpus; the count
-table is partitioned by sequence, joined to the sequences of every document, and
+tables are partitioned by sequence, joined to the sequences of every document, and
 summed per document.  A word's score is the relative frequency of the longest
 sequence ending with it that the corpus has more than once, times BACKOFF for each
-word that had to be dropped from the context.
+word that had to be dropped from the context.  A single word counts however rare.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.llm.tables import read, stored
@@ -22,125 +23,107 @@ from frostline.llm.words import Words, hash_words, text_slices
 
 ORDER = 3
 BACKOFF = 0.4
-#: Least share of all words that makes a word part of the vocabulary. There can be no more
-#: than 1 / LEAST_SHARE such words, whatever the corpus, so the vocabulary fits every task.
-LEAST_SHARE = 1e-5
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [hash_words(data, bounds).hashes for _, data, bounds in text_slices(batch.column(0))]
-        words, n = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+def _stored(df: DataFrame) -> DataFrame:
+    """Store ``df`` and free at once what was shuffled for it, which can be larger than the corpus."""
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES)
+    conf.set(FREE_SHUFFLES, True)
+    try:
+        return stored(df)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
 
 
-class Vocabulary:
-    """Numbers frequent words from 1; all other words are 0 and share what is left of the probability."""
+def _sequences(words: Words, size: int, share: int, shares: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, key and first word of every sequence of ``size`` words whose key falls into the share.
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, distinct: int) -> None:
-        order = np.argsort(words)
-        self.words, self.counts, self.total = words[order], counts[order], total
-        rest = (total - int(counts.sum())) / max(1, distinct - len(words)) or 1.0
-        self.log_share = np.log(np.append(rest, self.counts) / max(1, total))
-        self.base = len(words) + 1
-
-    def numbers(self, words: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.zeros(len(words), np.int64)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, at + 1, 0)
-
-
-def learn_vocabulary(docs: DataFrame) -> Vocabulary:
-    """Count all words of the corpus and keep the frequent ones."""
-    counts = stored(docs.select("text").mapInArrow(_count_words, "word long, n long")
-                    .groupBy("word").agg(F.sum("n").alias("n")))
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    kept = counts.where(F.col("n") >= math.ceil(total * LEAST_SHARE)).toPandas()
-    return Vocabulary(kept["word"].to_numpy(np.int64).view(np.uint64), kept["n"].to_numpy(np.int64), total, distinct)
-
-
-def _sequences(words: Words, vocabulary: Vocabulary, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Text and key of every sequence of 2 .. order vocabulary words.
-
-    A key has one digit per word to the base of the vocabulary, so dividing it by
-    the base leaves the context, and a remainder leaves the last words.
+    A key combines the hashes of all words, each rotated by its distance from the
+    last. So the key of a sequence without its first word follows from both.
     """
-    number = vocabulary.numbers(words.hashes)
+    n = max(0, len(words.hashes) - size + 1)
     row = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
-    key, known = number, number > 0
-    for size in range(2, order + 1):
-        n = len(number) - size + 1
-        if n <= 0:
-            return
-        known = known[:n] & (number[size - 1:] > 0) & (row[:n] == row[size - 1:])
-        key = key[:n] * vocabulary.base + number[size - 1:]
-        yield row[:n][known], key[known]
+    key = np.zeros(n, np.uint64)
+    for k in range(size):
+        key = (key << np.uint64(1) | key >> np.uint64(63)) ^ words.hashes[k:k + n]
+    chosen = row[:n] == row[size - 1:]
+    if shares > 1:
+        chosen &= key % np.uint64(shares) == share
+    return row[:n][chosen], key[chosen], words.hashes[:n][chosen]
 
 
-def _count_sequences(vocabulary: Vocabulary, order: int) -> Callable:
+def _count_sequences(*which: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [np.empty(0, np.int64)]
+            keys, firsts = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
             for _, data, bounds in text_slices(batch.column(0)):
-                keys += [key for _, key in _sequences(hash_words(data, bounds), vocabulary, order)]
-            keys, n = np.unique(np.concatenate(keys), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["sequence", "n"])
+                _, key, first = _sequences(hash_words(data, bounds), *which)
+                keys.append(key)
+                firsts.append(first)
+            keys, at, n = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
+            firsts = np.concatenate(firsts)[at]
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(firsts.view(np.int64)),
+                                              pa.array(n)], ["sequence", "first", "n"])
 
     return run
 
 
-def _explode_sequences(vocabulary: Vocabulary, order: int) -> Callable:
+def _explode_sequences(*which: int) -> Callable:
     """The sequences of every document, repeats included: document, sequence."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             documents = batch.column(0).to_numpy()
             for at, data, bounds in text_slices(batch.column(1)):
-                for row, key in _sequences(hash_words(data, bounds), vocabulary, order):
-                    yield pa.RecordBatch.from_arrays([pa.array(documents[at + row]), pa.array(key)],
-                                                     ["document", "sequence"])
+                row, key, _ = _sequences(hash_words(data, bounds), *which)
+                yield pa.RecordBatch.from_arrays([pa.array(documents[at + row]), pa.array(key.view(np.int64))],
+                                                 ["document", "sequence"])
 
     return run
 
 
-def _plain_scores(vocabulary: Vocabulary, order: int) -> Callable:
-    """Words of a text and its score if every word had to be scored without context."""
-    @F.arrow_udf("struct<n_words: long, score: double>")
-    def score(texts: pa.Array) -> pa.Array:
-        counts, scores = [np.empty(0, np.int64)], [np.empty(0)]
-        for _, data, bounds in text_slices(texts):
-            words = hash_words(data, bounds)
-            each = vocabulary.log_share[vocabulary.numbers(words.hashes)] + (order - 1) * math.log(BACKOFF)
-            sums = np.append(0.0, np.cumsum(each))[words.bounds]
-            counts.append(np.diff(words.bounds))
-            scores.append(np.diff(sums))
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(counts)), pa.array(np.concatenate(scores))],
-                                          ["n_words", "score"])
+def _rotated(word: Column, by: int) -> Column:
+    return F.shiftleft(word, by).bitwiseOR(F.shiftrightunsigned(word, 64 - by)) if by else word
 
-    return score
 
+def word_counts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Repeated words, as ``repeated_sequences`` has longer sequences, and the number of all words."""
+    counts = _stored(docs.select("text").mapInArrow(_count_sequences(1, 0, 1), "sequence long, first long, n long")
+                     .groupBy("sequence").agg(F.sum("n").alias("n")))
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    # Words that occur once all have the same share, so the gain is relative to that.
+    return counts.where("n > 1").select("sequence", F.lit(0).cast("long").alias("context"), "n",
+                                        F.log(F.col("n") / total).alias("share"), F.log("n").alias("gain")), total
 
-def sequence_gains(docs: DataFrame, vocabulary: Vocabulary, order: int = ORDER) -> DataFrame:
-    """What each repeated sequence adds to the score of a word that it ends with: sequence, gain.
 
-    The gain is relative to scoring the word by the next shorter sequence, so the
-    gains of all sequences that end at a word add up to its score.
+def repeated_sequences(docs: DataFrame, shorter: DataFrame, size: int, share: int, shares: int) -> DataFrame:
+    """Sequences of ``size`` words that the corpus has more than once: sequence, context, n, share, gain.
+
+    ``shorter`` has those with a word less. The share is that of all occurrences of
+    the context, and the gain what it adds to a word's score by the next shorter
+    sequence, so the gains of all sequences that end at a word add up to its score.
     """
-    spark, base = docs.sparkSession, vocabulary.base
-    counted = (docs.select("text").mapInArrow(_count_sequences(vocabulary, order), "sequence long, n long")
-               .groupBy("sequence").agg(F.sum("n").alias("n")).where("n > 1"))
-    single = spark.createDataFrame(
-        [(0, vocabulary.total), *zip(range(1, base), vocabulary.counts.tolist())], "sequence long, n long")
-    counts = stored(counted.unionByName(single))
-    contexts = counts.select(F.col("sequence").alias("context"), F.col("n").alias("of"))
-    shares = stored(counts.where("sequence > 0").withColumn("context", F.expr(f"sequence div {base}"))
-                    .join(contexts, "context").select("sequence", F.log(F.col("n") / F.col("of")).alias("share")))
-    shorter = shares.select(F.col("sequence").alias("suffix"), F.col("share").alias("without"))
-    suffix = F.lit(None).cast("long")
-    for size in range(order, 1, -1):
-        suffix = F.when(F.col("sequence") < base ** size, F.col("sequence") % base ** (size - 1)).otherwise(suffix)
-    return (shares.where(F.col("sequence") >= base).withColumn("suffix", suffix).join(shorter, "suffix")
-            .select("sequence", (F.col("share") - F.col("without") - math.log(BACKOFF)).alias("gain")))
+    counted = (docs.select("text").mapInArrow(_count_sequences(size, share, shares), "sequence long, first long, n long")
+               .groupBy("sequence").agg(F.sum("n").alias("n"), F.first("first").alias("first")).where("n > 1"))
+    suffixes = shorter.select(F.col("sequence").alias("suffix"), F.col("context").alias("middle"),
+                              F.col("share").alias("without"))
+    contexts = shorter.select(F.col("sequence").alias("context"), F.col("n").alias("of"))
+    share_of_context = F.log(F.col("n") / F.col("of"))
+    return _stored(
+        counted.withColumn("suffix", F.col("sequence").bitwiseXOR(_rotated(F.col("first"), size - 1)))
+        .join(suffixes, "suffix")
+        .withColumn("context", F.col("middle").bitwiseXOR(_rotated(F.col("first"), size - 2))).join(contexts, "context")
+        .select("sequence", "context", "n", share_of_context.alias("share"),
+                (share_of_context - F.col("without") - math.log(BACKOFF)).alias("gain")))
+
+
+def _gained(keyed: DataFrame, sequences: DataFrame, *which: int) -> DataFrame:
+    """What sequences add to the score of each document: document, gained, and how many it has."""
+    gains = sequences.select("sequence", "gain").hint("shuffle_hash")
+    return _stored(keyed.select("document", "text").mapInArrow(_explode_sequences(*which), "document long, sequence long")
+                   .join(gains, "sequence", "left").groupBy("document")
+                   .agg(F.coalesce(F.sum("gain"), F.lit(0.0)).alias("gained"), F.count("sequence").alias("n")))
 
 
 def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
@@ -152,17 +135,25 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("document"), "doc_id", "text")
-    vocabulary = learn_vocabulary(docs)
-    gains = sequence_gains(docs, vocabulary, order)
-    gained = (keyed.select("document", "text")
-              .mapInArrow(_explode_sequences(vocabulary, order), "document long, sequence long")
-              .join(gains, "sequence").groupBy("document").agg(F.sum("gain").alias("gained")))
-    plain = (keyed.select("document", "doc_id", _plain_scores(vocabulary, order)("text").alias("plain"))
-             .groupBy("document", "doc_id").agg(F.first("plain").alias("plain"), F.count("plain").alias("rows")))
-    score = F.col("plain.score") + F.coalesce(F.col("gained") / F.col("rows"), F.lit(0.0))
-    return (plain.join(gained, "document", "left")
-            .select("doc_id", "plain.n_words", score.alias("log_score"),
-                    F.when(F.col("plain.n_words") > 0, score / F.col("plain.n_words")).alias("mean_log_score")))
+    sequences, total = word_counts(docs)
+    parts = [_gained(keyed, sequences, 1, 0, 1).withColumnRenamed("n", "words")]
+    for size in range(2, order + 1):
+        # Longer sequences are handled in shares, one after the other, to need less disk at a time.
+        found = []
+        for share in range(size - 1):
+            which = size, share, size - 1
+            found.append(repeated_sequences(docs, sequences, *which))
+            parts.append(_gained(keyed, found[-1], *which).select("document", "gained", F.lit(0).alias("words")))
+        sequences = reduce(DataFrame.unionByName, found)
+    gained = (reduce(DataFrame.unionByName, parts).groupBy("document")
+              .agg(F.sum("gained").alias("gained"), F.sum("words").alias("words")))
+    rows = keyed.groupBy("document", "doc_id").agg(F.count("document").alias("rows"))
+    n_words = F.coalesce((F.col("words") / F.col("rows")).cast("long"), F.lit(0).cast("long"))
+    unseen = (order - 1) * math.log(BACKOFF) - math.log(max(1, total))
+    score = F.coalesce(F.col("gained") / F.col("rows"), F.lit(0.0)) + F.col("n_words") * unseen
+    return (rows.join(gained, "document", "left").withColumn("n_words", n_words)
+            .select("doc_id", "n_words", score.alias("log_score"),
+                    F.when(F.col("n_words") > 0, score / F.col("n_words")).alias("mean_log_score")))
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:

@@ -55,8 +55,12 @@ def test_mix_meets_targets(spark):
     assert all(n <= 3 * source[item].size for item, n in by_item.items())
 
 
-def test_stupid_backoff_scores(spark):
-    texts = ["a b c", "a b d", "b c", "a b c", None, "", "a"]
+# The second corpus is made up: words that occur twice or once among 250,000 others.
+@pytest.mark.parametrize("texts", [
+    ["a b c", "a b d", "b c", "a b c", None, "", "a"],
+    ["rare pair here", "a rare pair here", "once", *["w " * 1000] * 250],
+])
+def test_stupid_backoff_scores(spark, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r for r in score_documents(docs).collect()}
     counts = Counter(tuple(w[i:i + n]) for t in texts for w in [(t or "").split()]
