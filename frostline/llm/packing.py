@@ -32,6 +32,7 @@ EPOCHS = 2
 GENERATIONS = 12
 POPULATION = 4
 #: Emptiest sequences of each block whose documents are packed again with those of other blocks.
+#: They are fewer if they hold more than half of the block's documents, so that every round settles the rest.
 REOPENED = 64
 
 Packing = list[list[int]]
@@ -149,14 +150,18 @@ def pack(items: DataFrame, capacity: int) -> DataFrame:
     n = left.count()
     level = 0
     while n:
-        blocks = -(-n // BLOCK_ITEMS)
+        # Even items of one token fill two sequences of a block.
+        blocks = -(-n // max(BLOCK_ITEMS, 2 * capacity))
         packed = stored(_pack_blocks(left, capacity, blocks, level))
         number = F.lit(level << 58) + F.col("block") * (1 << 20) + F.col("bin")
         if blocks > 1:
-            fill = packed.groupBy("block", "bin").agg(F.sum("length").alias("fill"))
+            fill = packed.groupBy("block", "bin").agg(F.sum("length").alias("fill"), F.count("item").alias("items"))
             emptiest = Window.partitionBy("block").orderBy("fill", "bin")
             reopened = (fill.withColumn("rank", F.row_number().over(emptiest))
-                        .where(F.col("rank") <= REOPENED).select("block", "bin"))
+                        .withColumn("so_far", F.sum("items").over(emptiest))
+                        .withColumn("all", F.sum("items").over(Window.partitionBy("block")))
+                        .where((F.col("rank") <= REOPENED) & (2 * F.col("so_far") <= F.col("all")))
+                        .select("block", "bin"))
             done.append(packed.join(reopened, ["block", "bin"], "left_anti")
                         .select("item", number.alias("sequence_id"), "length"))
             left = stored(packed.join(reopened, ["block", "bin"]).select("item", "length"))

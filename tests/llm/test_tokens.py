@@ -7,7 +7,7 @@ import zlib
 import pytest
 from tokenizers import Tokenizer
 
-from frostline.llm.packing import best_fit, cost, crossover, evolve, pack_documents
+from frostline.llm.packing import BLOCK_ITEMS, best_fit, cost, crossover, evolve, pack, pack_documents
 from frostline.llm.tables import shared_folder
 from frostline.llm.token_counts import UNSETTLED, TokenCounter, count_tokens
 from frostline.llm.token_files import read_token_files, write_token_files
@@ -91,6 +91,14 @@ def test_packing_keeps_every_token_and_fits(spark, docs):
         assert sum(m[1] for m in members) <= 64
 
 
+def test_packing_many_short_items_ends(spark):
+    n = 2 * BLOCK_ITEMS + 4000
+    rows = pack(spark.range(n).selectExpr("id item", "1L length"), 2048).collect()
+    assert sorted(r.item for r in rows) == list(range(n))
+    assert len({(r.sequence_id, r.offset) for r in rows}) == n and max(r.offset for r in rows) < 2048
+    assert len({r.sequence_id for r in rows}) <= n // 2048 + 2
+
+
 def test_evolution_beats_its_start():
     import numpy as np
 
