@@ -34,10 +34,14 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids.toDF("left_out"), F.col("doc_id") == F.col("left_out"), "left_anti")
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Leave out documents without text in a known language."""
+def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str,
+                         labelled: DataFrame | None = None) -> DataFrame:
+    """Leave out documents without text in a known language.
+
+    ``labelled`` has texts to learn the languages from, by default the documents themselves.
+    """
     _in_small_batches(spark)
-    found = identify(document_records(docs), learn_letters(docs))
+    found = identify(document_records(docs), learn_letters(docs if labelled is None else labelled))
     return _without(docs, found.where(F.col("language") == UNKNOWN).select("id"))
 
 
@@ -85,9 +89,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables: str) -> DataFrame:
-    """Take the documents table through all stages."""
-    docs = read(spark, tables, "documents")
-    for _, stage in STAGES[:-1]:
+def run(spark: SparkSession, tables: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Take the documents table through all stages; ``labelled`` is for documents without language labels."""
+    docs = stored(keep_known_languages(spark, read(spark, tables, "documents"), tables, labelled))
+    for _, stage in STAGES[1:-1]:
         docs = stored(stage(spark, docs, tables))
     return STAGES[-1][1](spark, docs, tables)

@@ -137,14 +137,19 @@ def identify(records: DataFrame, letters: np.ndarray, languages: Sequence[str] =
 
     ``records`` has id, text, declared, suffix, host and domain; any of them may be
     null and then gives no evidence. A text without letters of a known language
-    gets UNKNOWN, as does an empty one. Repeated rows are kept.
+    gets UNKNOWN, as does an empty one. Repeated rows are kept. A language without
+    letter statistics could not be told from UNKNOWN, so it is an error if there is any text.
     """
     names, n = [UNKNOWN, *languages], len(languages) + 1
     length = F.length(F.trim(F.coalesce("text", F.lit(""))))
     scored = records.select("id", "declared", "suffix", "host", "domain", length.alias("length"),
                             _text_likelihoods(letters)("text").alias("text"))
     scored = stored(_with_posterior(scored, F.col("text"), "text_only"))
-    everything = scored.agg(*[F.coalesce(F.sum(F.col("text_only")[k]), F.lit(0.0)) for k in range(n)]).first()
+    *everything, longest = scored.agg(*[F.coalesce(F.sum(F.col("text_only")[k]), F.lit(0.0)) for k in range(n)],
+                                      F.max("length")).first()
+    unlearned = [language for language, table in zip(languages, letters[1:]) if np.ptp(table) == 0]
+    if longest and unlearned:
+        raise ValueError(f"no labelled text to learn these languages from: {', '.join(unlearned)}")
     overall = [(x + 1.0) / (sum(everything) + n) for x in everything]
     joined = scored
     for key in ("declared", "suffix", "host", "domain"):
@@ -192,10 +197,13 @@ def page_records(pages: DataFrame) -> DataFrame:
                         given(F.substring_index(host, ".", -2)).alias("domain"))
 
 
-def document_languages(spark: SparkSession, tables: str) -> DataFrame:
-    """Language of every document, and whether it is one that the corpus keeps."""
+def document_languages(spark: SparkSession, tables: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Language of every document, and whether it is one that the corpus keeps.
+
+    Letter statistics come from ``labelled``, or else from the documents' own labels.
+    """
     docs = read(spark, tables, "documents")
-    found = identify(document_records(docs), learn_letters(docs))
+    found = identify(document_records(docs), learn_letters(docs if labelled is None else labelled))
     return found.select(F.col("id").alias("doc_id"), "language", "probability",
                         (F.col("language") != UNKNOWN).alias("accepted"))
 

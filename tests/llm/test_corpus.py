@@ -125,6 +125,17 @@ def test_empty_corpus(spark, data_root):
     assert score_documents(docs).count() == 0
 
 
+def test_unlabelled_corpus_needs_labelled_texts(spark, data_root):
+    import corpus_pipeline
+
+    labelled = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    docs = labelled.where("doc_id % 20 = 1").withColumn("lang", F.lit(None).cast("string"))
+    with pytest.raises(ValueError, match="de, en, es, fr"):
+        corpus_pipeline.keep_known_languages(spark, docs, data_root)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, data_root, labelled)
+    assert kept.count() > 0.9 * docs.count() > 0
+
+
 def test_letters_are_learned_from_the_smallest_hashed_ids(spark, monkeypatch):
     monkeypatch.setattr(language, "TRAINING_TEXTS", 5)
     docs = spark.range(300).selectExpr("id doc_id", "'en' lang", "repeat(md5(string(id)), 3) text")
