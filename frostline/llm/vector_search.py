@@ -24,15 +24,16 @@ BLOCK_ROWS = 2048
 CELL = 4
 
 
-def integer_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
-    """vec_id and floor(scale * x) of every component x.
+def integer_vectors(vectors: DataFrame, scale: int = 256, *others: str) -> DataFrame:
+    """vec_id, other columns named, and floor(scale * x) of every component x as ``v``.
 
     Null or empty vectors and those with a null or non-finite component are left out.
     """
     x = F.col("embedding")
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))))
     return (vectors.where(x.isNotNull() & (F.size(x) > 0) & F.coalesce(finite, F.lit(False)))
-            .select("vec_id", F.transform(x, lambda v: F.floor(v.cast("double") * scale).cast("long")).alias("v")))
+            .select("vec_id", *others,
+                    F.transform(x, lambda v: F.floor(v.cast("double") * scale).cast("long")).alias("v")))
 
 
 def _blocks(vectors: DataFrame, name: str) -> DataFrame:
