@@ -305,21 +305,21 @@ def running_features(readings: DataFrame) -> DataFrame:
         "reading_id", *SHIPMENT, *[F.col(c).cast("double").alias(c) for c in FEATURE_COLUMNS])
 
 
-def training_matrix(labels: DataFrame, readings: DataFrame) -> DataFrame:
+def training_matrix(labels: DataFrame, readings: DataFrame, keys: Sequence[str] = ("batch_id",)) -> DataFrame:
     """One row per label whose batch has readings: features, was_spoiled, shelf life in hours.
 
-    Readings are matched by batch id alone and the label's product sets the
-    limits.  The aggregate runs before the join, so the join sees one row per
-    batch on each side.
+    Readings are matched by ``keys``, normally the batch id alone, and the label's
+    product sets the limits.  The aggregate runs before the join, so the join
+    sees one row per batch on each side.
     """
-    agg = shipment_aggregates(readings.drop("customer_id"), keys=("batch_id",))
+    agg = shipment_aggregates(readings.drop(*{"customer_id"}.difference(keys)), keys=keys)
     lab = labels.select(
-        "batch_id", F.col("product_type").alias("_label_product"), "was_spoiled",
+        *keys, F.col("product_type").alias("_label_product"), "was_spoiled",
         ((F.unix_seconds(F.coalesce("actual_spoilage_at", "expires_at"))
           - F.unix_seconds("packaged_at")) / F.lit(3600.0)).alias("actual_shelf_life_h"))
-    joined = lab.join(agg, "batch_id", "inner")
+    joined = lab.join(agg, list(keys), "inner")
     return finish_features(joined, F.col("_label_product")).select(
-        "batch_id", *[F.col(c).cast("double").alias(c) for c in FEATURE_COLUMNS],
+        *keys, *[F.col(c).cast("double").alias(c) for c in FEATURE_COLUMNS],
         F.col("was_spoiled").cast("int").alias("was_spoiled"),
         F.col("actual_shelf_life_h").cast("double").alias("actual_shelf_life_h"))
 

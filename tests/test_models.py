@@ -48,12 +48,10 @@ def test_folds_are_stratified(spark, data_root):
 
 def test_classifier_and_regressor_round_trip(spark, data_root, tmp_path):
     matrix = jobs.training_matrix(spark, f"{data_root}/sf0.01").cache()
-    clf, scored = models.train_classifier(matrix, SMALL)
-    reg, hours = models.train_regressor(matrix, SMALL)
-    probs = [r.probability for r in scored.collect()]
-    assert probs and all(0.0 <= p <= 1.0 for p in probs)
-    assert all(r.predicted_hours >= 0 for r in hours.collect())
-    bundle = models.ModelBundle(clf, reg, "test-v1")
+    bundle = models.ModelBundle(*models.fit_pair(matrix, SMALL), "test-v1")
+    scored = models.bundle_scorer(bundle)(matrix).collect()
+    assert scored and all(0.0 <= r.spoilage_probability <= 1.0 for r in scored)
+    assert all(r.estimated_hours_left >= 0 for r in scored)
     models.save_bundle(spark, bundle, str(tmp_path / "m"), SMALL)
     loaded = models.load_bundle(spark, str(tmp_path / "m"))
     a = models.bundle_scorer(bundle)(matrix).select("batch_id", "spoilage_probability").collect()
@@ -126,13 +124,12 @@ def test_retraining_is_refused_while_a_run_is_open_and_closes_failed_runs(spark,
     root = _copy_tables(spark, data_root, tmp_path)
     wh = Warehouse.for_source(spark, root)
 
-    def fail(*_):
+    def fail(*_, **__):
         assert modeling.retrain_models(spark, root, settings=TINY).first().status == "refused"
         raise RuntimeError("no memory left")
 
     with monkeypatch.context() as patch:
-        patch.setattr(models, "fit_regressor", fail)
-        patch.setattr(models, "cross_validate", fail)
+        patch.setattr(models, "validate", fail)
         with pytest.raises(RuntimeError):
             modeling.retrain_models(spark, root, settings=TINY)
     closed = wh.read_log("training_runs_log").where("status = 'failed'").collect()
@@ -153,15 +150,58 @@ def test_changed_rows_are_fitted_again(spark, data_root, tmp_path):
     assert modeling.fitted_models(spark, root, TINY).fitted_to != first.fitted_to
 
 
+def test_an_abandoned_run_blocks_others_only_for_a_while(spark, data_root, tmp_path, monkeypatch):
+    from frostline.plans.store import Warehouse
+    root = _copy_tables(spark, data_root, tmp_path)
+    wh = Warehouse.for_source(spark, root)
+    with modeling.ledger_run(spark, wh, None):
+        assert modeling.is_training(spark, root, wh)
+        monkeypatch.setattr(modeling, "OPEN_RUN_EXPIRES", modeling.dt.timedelta(0))
+        assert not modeling.is_training(spark, root, wh)
+        assert modeling.retrain_models(spark, root, settings=TINY).first().status == "succeeded"
+
+
 def test_tenants_are_scored_by_their_own_models(spark, data_root, tmp_path, monkeypatch):
     root = _copy_tables(spark, data_root, tmp_path)
     monkeypatch.setattr(modeling, "ROWS_PER_CLASS", 2)
-    tenants = modeling.tenants_with_enough_labels(spark, root)
-    assert tenants
-    monkeypatch.setattr(modeling, "tenants_with_enough_labels", lambda *_: tenants[:2])
+    monkeypatch.setattr(modeling, "BLOCK_SHIPMENTS", 10)
+    labels, readings = modeling.scoped_rows(spark, root, None)
+    tenants = {r.customer_id for r in modeling.tenant_rows(labels, readings).select("customer_id").distinct().collect()}
+    assert len(tenants) > 1
     scored = modeling.score_with_tenant_models(spark, root, TINY).collect()
-    shipments = read_table(spark, root, "sensor_readings").select("customer_id", "batch_id").distinct().count()
-    assert len(scored) == shipments
-    assert {r.customer_id for r in scored if r.model_scope == "customer"} == set(tenants[:2])
+    shipments = readings.select("customer_id", "batch_id").distinct().count()
+    assert len(scored) == len({(r.customer_id, r.batch_id) for r in scored}) == shipments
+    assert {r.customer_id for r in scored if r.model_scope == "customer"} == tenants
     versions = {(r.model_scope, r.customer_id if r.model_scope == "customer" else None, r.model_version) for r in scored}
-    assert len(versions) == len({v for _, _, v in versions}) == len(tenants[:2]) + 1
+    assert len(versions) == len({v for _, _, v in versions}) == len(tenants) + 1
+    # The same scores come from a tenant's models fitted alone, and from a second run, which fits nothing.
+    tenant = min(tenants)
+    alone = models.fit_pair(modeling.training_matrix(spark, root, tenant), TINY)
+    own = features.batch_features(readings.where(F.col("customer_id") == tenant))
+    expected = models.bundle_scorer(models.ModelBundle(*alone, "alone"))(own).collect()
+    key = lambda r: (r.batch_id, round(r.spoilage_probability, 12), round(r.estimated_hours_left, 9))
+    assert sorted(map(key, expected)) == sorted(key(r) for r in scored if r.customer_id == tenant)
+    monkeypatch.setattr(models.boosting, "fit_whole", None)
+    assert sorted(modeling.score_with_tenant_models(spark, root, TINY).collect()) == sorted(scored)
+
+
+def test_a_tenant_whose_training_fails_is_scored_by_the_global_models(spark, data_root, tmp_path, monkeypatch):
+    from frostline.plans.store import Warehouse
+    root = _copy_tables(spark, data_root, tmp_path)
+    monkeypatch.setattr(modeling, "ROWS_PER_CLASS", 2)
+    fit, broken = models.fit, []
+
+    def fit_with_a_failure(matrix, settings):
+        fitted = fit(matrix, settings)
+        broken.append(matrix.agg(F.min("scope")).first()[0])
+        return fitted.withColumn("error", F.when(F.col("model") == f"{broken[0]}/regressor", "no memory left"))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(models, "fit", fit_with_a_failure)
+        own = {r.customer_id for r in modeling.fit_tenants(spark, root, TINY).collect()}
+    assert own and broken[0] not in own
+    ledger = Warehouse.for_source(spark, root).read_log("training_runs_log")
+    status = {r.customer_id: (r.status, r.error_message) for r in ledger.where("completed_at IS NOT NULL").collect()}
+    assert status.pop(broken[0]) == ("failed", "no memory left")
+    assert set(status) == own and set(status.values()) == {("succeeded", None)}
+    assert ledger.where("status = 'running'").count() == len(own) + 1
