@@ -50,7 +50,7 @@ ALERT_FIELDS = ("cooldown_minutes", "logistics_hours_left_trigger", "email_enabl
 def section_map(section: Column | str) -> Column:
     """A JSON section as a string map, or null when it is not a JSON object."""
     c = F.col(section) if isinstance(section, str) else section
-    is_object = F.ltrim(c).startswith("{")
+    is_object = c.rlike(r"^[ \t\r\n]*\{")
     return F.when(is_object, F.from_json(c, "map<string,string>"))
 
 
@@ -105,9 +105,9 @@ def effective_settings(customers: DataFrame, settings: DataFrame) -> DataFrame:
 EFFECTIVE_SETTINGS_SQL = """
 with parsed as (
   select customer_id,
-    case when ltrim(risk_thresholds) like '{%' then risk_thresholds::json end as r,
-    case when ltrim(anomaly_config) like '{%' then anomaly_config::json end as a,
-    case when ltrim(alert_config) like '{%' then alert_config::json end as l
+    case when ltrim(risk_thresholds, e' \\t\\r\\n') like '{%' then risk_thresholds::json end as r,
+    case when ltrim(anomaly_config, e' \\t\\r\\n') like '{%' then anomaly_config::json end as a,
+    case when ltrim(alert_config, e' \\t\\r\\n') like '{%' then alert_config::json end as l
   from customer_settings
 )
 select c.customer_id,
@@ -144,9 +144,9 @@ resolved_settings as (
     coalesce(try_cast(json_extract_string(l, '$.emailEnabled') as boolean), true) as email_enabled,
     coalesce(try_cast(json_extract_string(l, '$.slackEnabled') as boolean), true) as slack_enabled
   from (select customer_id,
-      case when ltrim(risk_thresholds) like '{%' then risk_thresholds::json end as r,
-      case when ltrim(anomaly_config) like '{%' then anomaly_config::json end as a,
-      case when ltrim(alert_config) like '{%' then alert_config::json end as l
+      case when ltrim(risk_thresholds, e' \\t\\r\\n') like '{%' then risk_thresholds::json end as r,
+      case when ltrim(anomaly_config, e' \\t\\r\\n') like '{%' then anomaly_config::json end as a,
+      case when ltrim(alert_config, e' \\t\\r\\n') like '{%' then alert_config::json end as l
     from customer_settings)
 )
 """

@@ -31,9 +31,9 @@ def anomaly_incidents(events: DataFrame, gap_minutes: float = 30) -> DataFrame:
                           F.to_date("detected_at").alias("_day"))
     last = dated.groupBy(*day).agg(F.max("detected_at").alias("_last")).select(
         *day, F.max("_last").over(days_before).alias("_carried"))
-    pause = _hours(F.coalesce("_previous", "_carried"), F.col("detected_at")) * 60
+    pause = F.unix_micros("detected_at") - F.unix_micros(F.coalesce("_previous", "_carried"))
     started = (dated.withColumn("_previous", F.lag("detected_at").over(in_day)).join(last, day)
-               .withColumn("_starts", F.coalesce(pause > gap_minutes, F.lit(True)).cast("int")))
+               .withColumn("_starts", F.coalesce(pause > round(gap_minutes * 60_000_000), F.lit(True)).cast("int")))
     earlier = started.groupBy(*day).agg(F.sum("_starts").alias("_n")).select(
         *day, F.coalesce(F.sum("_n").over(days_before), F.lit(0)).alias("_earlier"))
     # The running sum takes events of one time together, so they get the same number.

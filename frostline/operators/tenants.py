@@ -108,26 +108,18 @@ def effective_access(users: DataFrame, grants: DataFrame, customers: DataFrame)
                                (F.row_number().over(w) == 1).alias("is_start"))
 
 
-def _json_value(v: Column) -> Column:
-    """A map value (kept as text) written back as JSON: numbers and booleans bare, text quoted."""
-    bare = v.rlike(r"^-?\d+(\.\d+)?([eE][+-]?\d+)?$") | v.isin("true", "false")
-    quoted = F.concat(F.lit('"'), F.regexp_replace(v, r'(["\\])', r"\\$1"), F.lit('"'))
-    return F.when(v.isNull(), F.lit("null")).when(bare, v).otherwise(quoted)
+def _typed_section(section: Column) -> Column:
+    """A JSON section as a map that keeps the type of every value; empty when it is not an object."""
+    value = F.when(section_map(section).isNotNull(), F.try_parse_json(section))
+    return F.coalesce(value.try_cast("map<string,variant>"), F.create_map().cast("map<string,variant>"))
 
 
 def merge_section(current: Column, patch: Column) -> Column:
     """Lay the patch's keys over the current section (non-objects read as empty)."""
-    cur = F.coalesce(section_map(current), F.create_map().cast("map<string,string>"))
-    pat = F.coalesce(section_map(patch), F.create_map().cast("map<string,string>"))
+    cur, pat = _typed_section(current), _typed_section(patch)
     return F.map_concat(F.map_filter(cur, lambda k, _: ~F.array_contains(F.map_keys(pat), k)), pat)
 
 
-def section_json(m: Column) -> Column:
-    entries = F.transform(F.map_entries(m), lambda e: F.concat(
-        F.lit('"'), F.regexp_replace(e["key"], r'(["\\])', r"\\$1"), F.lit('":'), _json_value(e["value"])))
-    return F.concat(F.lit("{"), F.array_join(F.array_sort(entries), ","), F.lit("}"))
-
-
 def upsert_settings(customers: DataFrame, settings: DataFrame, patches: DataFrame,
                     run_time: dt.datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Merge settings patches; returns (outcomes per customer, new settings, rejected patches).
@@ -135,7 +127,7 @@ def upsert_settings(customers: DataFrame, settings: DataFrame, patches: DataFram
     ``patches`` has ``customer_id`` and any of the four section columns holding
     a JSON object of keys to set.  The merged risk thresholds must be numbers
     with CRITICAL > HIGH > MEDIUM > 0, or the whole patch is rejected and the
-    tenant's settings stay as they were.
+    tenant's settings stay as they were.  Sections without a patch are copied.
     """
     pat = patches.select("customer_id", *[F.col(s).alias(f"_p_{s}") if s in patches.columns
                                           else F.lit(None).cast("string").alias(f"_p_{s}") for s in SECTIONS])
@@ -143,7 +135,9 @@ def upsert_settings(customers: DataFrame, settings: DataFrame, patches: DataFram
     j = (customers.select("customer_id").join(cur, "customer_id", "left").join(pat, "customer_id", "left"))
     merged = {s: merge_section(F.col(s), F.col(f"_p_{s}")) for s in SECTIONS}
     risk = merged["risk_thresholds"]
-    values = {k: F.coalesce(risk.getItem(k), F.lit(str(v))).try_cast("double") for k, v in DEFAULT_RISK_THRESHOLDS.items()}
+    # A key that is present but no number makes the thresholds invalid, so it must not read as the default.
+    values = {k: F.when(F.map_contains_key(risk, k), risk.getItem(k).try_cast("double")).otherwise(F.lit(v))
+              for k, v in DEFAULT_RISK_THRESHOLDS.items()}
     valid = (values["CRITICAL"].isNotNull() & values["HIGH"].isNotNull() & values["MEDIUM"].isNotNull()
              & (values["CRITICAL"] > values["HIGH"]) & (values["HIGH"] > values["MEDIUM"])
              & (values["MEDIUM"] > 0))
@@ -154,7 +148,8 @@ def upsert_settings(customers: DataFrame, settings: DataFrame, patches: DataFram
                       for k, v in DEFAULT_RISK_THRESHOLDS.items()}
     evaluated = j.select(
         "customer_id", has_patch.alias("_has_patch"), F.coalesce(valid, F.lit(False)).alias("_valid"),
-        *[section_json(merged[s]).alias(f"_m_{s}") for s in SECTIONS], *SECTIONS, "updated_at",
+        *[F.when(F.col(f"_p_{s}").isNotNull(), F.to_json(merged[s])).otherwise(F.coalesce(s, F.lit("{}")))
+          .alias(f"_m_{s}") for s in SECTIONS], *SECTIONS, "updated_at",
         *[values[k].alias(f"_new_{k}") for k in values], *[current_values[k].alias(f"_cur_{k}") for k in values])
     accepted = F.col("_has_patch") & F.col("_valid")
     outcomes = evaluated.select(

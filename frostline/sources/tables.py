@@ -25,6 +25,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("product_type", S), ("reading_at", TS), ("temperature", D), ("humidity", D),
         ("ethylene", D), ("co2", D), ("nh3", D), ("voc", D), ("shock_g", D),
         ("light_lux", D), ("ingested_at", TS)),
+    "passive_readings": _schema(
+        ("reading_id", L), ("batch_id", S), ("customer_id", S), ("device_id", S),
+        ("product_type", S), ("reading_at", TS), ("temperature", D)),
     "telemetry_payloads": _schema(
         ("partition_id", I), ("sequence_number", L), ("enqueued_at", TS), ("body", S)),
     "spoilage_labels": _schema(

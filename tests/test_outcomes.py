@@ -31,6 +31,7 @@ def test_incidents_span_days_and_split_at_longer_pauses(spark):
     found = outcomes.anomaly_incidents(events).orderBy("incident_no").collect()
     assert [tuple(r)[5:] for r in found] == [(3, 2, "WARNING", ["light", "temperature"]), (1, 1, None, ["co2"])]
     assert outcomes.anomaly_incidents(events.limit(0)).count() == 0
+    assert outcomes.anomaly_incidents(events, 31).count() == 1
 
 
 def test_rate_reference_needs_a_temperature(spark):

@@ -76,6 +76,15 @@ def test_boundary_payloads(spark):
         "invalid_json", "not_object", "missing_field", "bad_number", "bad_time", "unknown_product"]
 
 
+def test_only_one_json_value_counts_as_json(spark):
+    good = "{" + BASE + ', "Temperature": 1}'
+    broken = [good + " xyz", good + good, good + "," + good, good.replace('"', "'"), good + "]", good[:-1], "[" + good, "",
+              good.replace("1}", "NaN}"), "5 6"]
+    parsed = T.parse_payloads(_payloads(spark, [" \t\n" + good + " ", *broken, "5", '"{}"', "[{}]", "null"]))
+    reasons = [r.reject_reason for r in parsed.orderBy("sequence_number").collect()]
+    assert reasons == [None] + ["invalid_json"] * len(broken) + ["not_object"] * 4
+
+
 def test_streaming_ingest_matches_batch_and_restarts(spark, data_root, tmp_path):
     from frostline.streaming.ingest import ingested_outcomes, start_ingest
     root = f"{data_root}/odd"

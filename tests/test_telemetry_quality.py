@@ -3,6 +3,8 @@
 from datetime import date, datetime
 
 from frostline.operators import alerts, feeds, predictions, telemetry_quality
+from frostline.plans import jobs
+from frostline.sources.tables import read_table
 
 READING = "customer_id string, batch_id string, product_type string, reading_at timestamp, temperature double"
 
@@ -23,6 +25,15 @@ def test_exposure_and_gaps(spark):
     assert gaps == [("B1", at(1, 0), 120.0), ("B2", at(1, 23), 3000.0), ("B3", at(1, 0), 60.0)]
 
 
+def test_telemetry_jobs_read_both_kinds_of_loggers(spark, data_root):
+    root = f"{data_root}/sf0.01"
+    shipments = {r.batch_id for name in ("sensor_readings", "passive_readings")
+                 for r in read_table(spark, root, name).select("batch_id").distinct().collect()}
+    assert {r.batch_id for r in jobs.temperature_exposure_hours(spark, root).collect()} == shipments
+    gaps = jobs.logger_gaps(spark, root)
+    assert gaps.where("gap_minutes <= 30").isEmpty() and not gaps.isEmpty()
+
+
 def test_copies_and_latency(spark):
     rows = [(k, "C1", "B1", t, at(1, 0), at(1, 0, m)) for k, t, m in ((4, 1.0, 1), (2, 1.0, 2), (3, 2.0, 3), (5, None, 30), (6, None, 9))]
     readings = spark.createDataFrame(rows, "reading_id long, customer_id string, batch_id string, temperature double,"

@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +79,21 @@ def test_upsert_settings_rules(spark):
     assert [r.customer_id for r in rejected.collect()] == ["C001"]
 
 
+def test_settings_keep_what_is_not_patched(spark):
+    routes = ' {"stops": ["a", {"b": null}], "code": "15", "none": [], "km": 1.50}'
+    customers = spark.createDataFrame([("C1", "a", 1, RUN)], SCHEMAS["customers"])
+    risk = '\n\t{"MEDIUM": 0.2, "notes": ["x"], "code": "15"}'
+    settings = spark.createDataFrame([("C1", risk, "{}", "[]", routes, RUN)], SCHEMAS["customer_settings"])
+    patches = spark.createDataFrame([("C1", '{"HIGH": 0.7}')], "customer_id string, risk_thresholds string")
+    outcomes, changed, _ = Tn.upsert_settings(customers, settings, patches, RUN)
+    assert tuple(outcomes.first()) == ("C1", True, 0.8, 0.7, 0.2)
+    row = changed.first()
+    assert (row.anomaly_config, row.alert_config, row.route_config) == ("{}", "[]", routes)
+    assert json.loads(row.risk_thresholds) == {"MEDIUM": 0.2, "notes": ["x"], "code": "15", "HIGH": 0.7}
+    text = spark.createDataFrame([("C1", '{"HIGH": "much"}')], "customer_id string, risk_thresholds string")
+    assert not Tn.upsert_settings(customers, settings, text, RUN)[0].first().accepted
+
+
 def test_tenant_views_are_scoped(spark, data_root):
     from frostline.plans.scoped import TenantScope
     root = f"{data_root}/sf0.01"
