@@ -27,7 +27,6 @@ from frostline.functions.constants import (
     STAT_MIN_BASELINE,
     STAT_SENSORS,
     STAT_WARNING_Z,
-    STAT_WINDOW_SECONDS,
 )
 from frostline.functions.settings import ANOMALY_FIELDS, with_settings
 from frostline.functions.settings import RESOLVED_SETTINGS_SQL as _RS
@@ -115,76 +114,52 @@ def _day_order() -> Window:
     return Window.partitionBy(*SHIPMENT, "_bucket").orderBy("_t")
 
 
-#: Distance from the median beyond which a value, such as a logger's error code, is summed apart.
-FAR_FROM_MEDIAN = 1000.0
+def with_trailing_day(df: DataFrame, sensors, inclusive: bool, tag: str) -> DataFrame:
+    """Add ``_n``/``_m``/``_v`` + tag + sensor: count, mean and population variance of the last 24 hours.
 
-
-def with_centers(df: DataFrame, sensors) -> DataFrame:
-    """Each partition's approximate median per sensor, used to center running sums.
-
-    Unlike the mean, it stays near the usual values when a logger reports error codes.
+    The window is ``[t - 24 h, t)`` (or ``t]`` when inclusive).  It is the end of
+    yesterday and the start of today, so two growing frames make it up: one
+    runs forwards through today's readings, the other backwards through
+    yesterday's copies, a day later than they were, until it meets the reading.
+    Growing frames cost the same for every reading however many they hold.
+    Nothing is ever subtracted: a window takes no rounding error from values
+    outside it, and the variance of equal values is exactly zero.
     """
-    whole = Window.partitionBy(*SHIPMENT, "_bucket")
-    return df.select("*", *[F.coalesce(F.percentile_approx(s, 0.5, 100).over(whole), F.lit(0.0)).alias(f"_c_{s}")
-                            for s in sensors])
-
-
-def with_trailing_moments(df: DataFrame, sensors, lookback_us: int, inclusive: bool, tag: str) -> DataFrame:
-    """Add ``_n``/``_m``/``_v`` + tag + sensor: count, mean and population variance over the trailing window.
-
-    The window is ``[t - lookback, t)`` (or ``t]`` when inclusive).  Each is a
-    difference of two running sums over the day partition, which Spark keeps
-    incrementally, so a window costs O(1) per reading however many readings it
-    holds.  Values far from the partition's median have sums of their own.  A
-    window without such values therefore takes no rounding error from one that
-    came before it.
-
-    The variance is exactly zero when, and only when, the window's values are
-    all equal or their spread is too small for a double.  Whether they are
-    equal follows from where the value last changed: numbering the non-null
-    values in time order, no change lies after the window's first value.
-    """
-    w = _day_order()
-    upper = w.rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    before = w.rangeBetween(Window.unboundedPreceding, -lookback_us - 1)
-    numbered = df.select("*", *[c for x in sensors for c in (
-        F.count(x).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(f"_i_{tag}{x}"),
-        F.last(x, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_x_{tag}{x}"))])
-    sums = []
-    for x in sensors:
-        d = F.col(x) - F.col(f"_c_{x}")
-        far = F.abs(d) > F.lit(FAR_FROM_MEDIAN)
-        changed = F.when(F.col(x) != F.col(f"_x_{tag}{x}"), F.col(f"_i_{tag}{x}"))
-        sums.append(F.max(changed).over(upper).alias(f"_l_{tag}{x}"))
-        for frame, side in ((upper, "u"), (before, "b")):
-            sums.append(F.count(x).over(frame).alias(f"_k{side}_{tag}{x}"))
-            for part, value in (("near", F.when(~far, d)), ("far", F.when(far, d))):
-                sums += [F.sum(value).over(frame).alias(f"_a{side}_{part}_{tag}{x}"),
-                         F.sum(value * value).over(frame).alias(f"_q{side}_{part}_{tag}{x}")]
-    staged = numbered.select("*", *sums)
+    day = Window.partitionBy(*SHIPMENT, "_bucket")
+    today = day.orderBy("_t").rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    yesterday = day.orderBy(F.desc("_ago")).rangeBetween(Window.unboundedPreceding, 0)
+
+    def moments(x: Column, frame: Window, side: str, name: str) -> list[Column]:
+        parts = ("n", F.count), ("m", F.avg), ("v", F.var_pop), ("x", F.max)
+        return [f(x).over(frame).alias(f"_{k}{side}_{name}") for k, f in parts]
+
+    def merged(side: str, x: str) -> tuple[Column, Column, Column]:
+        n, mean, variance, most = (F.col(f"_{k}{side}_{x}") for k in "nmvx")
+        # The mean of equal values is that value, which a rounded sum may miss.
+        mean = F.when(variance == 0, most).otherwise(mean)
+        return F.coalesce(n, F.lit(0)), F.coalesce(mean, F.lit(0.0)), F.coalesce(variance, F.lit(0.0))
+
+    home = F.col("_home")
+    staged = df.select("*", F.when(home, F.col("_t")).otherwise(F.col("_t") + F.lit(DAY)).alias("_ago"),
+                       *[c for x in sensors for c in moments(F.when(home, F.col(x)), today, "t", x)])
+    staged = staged.select("*", *[c for x in sensors for c in moments(F.when(~home, F.col(x)), yesterday, "y", x)])
     out = []
     for x in sensors:
-        def within(prefix):
-            near, far = (F.coalesce(F.col(f"{prefix}u_{part}_{tag}{x}"), F.lit(0.0))
-                         - F.coalesce(F.col(f"{prefix}b_{part}_{tag}{x}"), F.lit(0.0)) for part in ("near", "far"))
-            return near + far
-        n = F.col(f"_ku_{tag}{x}") - F.col(f"_kb_{tag}{x}")
-        shift = within("_a") / n
-        all_equal = F.coalesce(F.col(f"_l_{tag}{x}"), F.lit(0)) <= F.col(f"_kb_{tag}{x}") + 1
-        spread = F.greatest(within("_q") / n - shift * shift, F.lit(0.0))
-        out += [n.alias(f"_n{tag}{x}"), F.when(n > 0, F.col(f"_c_{x}") + shift).alias(f"_m{tag}{x}"),
-                F.when(n > 0, F.when(all_equal, F.lit(0.0)).otherwise(spread)).alias(f"_v{tag}{x}")]
+        (n1, m1, v1), (n2, m2, v2) = merged("y", x), merged("t", x)
+        n, apart = n1 + n2, F.when((n1 > 0) & (n2 > 0), m2 - m1).otherwise(F.lit(0.0))
+        out += [n.alias(f"_n{tag}{x}"), F.when(n > 0, (n1 * m1 + n2 * m2) / n).alias(f"_m{tag}{x}"),
+                F.when(n > 0, (n1 * v1 + n2 * v2 + apart * apart * n1 * n2 / n) / n).alias(f"_v{tag}{x}")]
     return staged.select(*df.columns, *out)
 
 
 def with_statistical_baselines(df: DataFrame) -> DataFrame:
     """Count, mean and population deviation of each sensor over ``[t - 24 h, t)`` (day partitions)."""
-    staged = with_trailing_moments(df, STAT_SENSORS, STAT_WINDOW_SECONDS * MICROS, inclusive=False, tag="st_")
+    staged = with_trailing_day(df, STAT_SENSORS, inclusive=False, tag="st_")
     cols = []
     for s in STAT_SENSORS:
         cols += [F.col(f"_nst_{s}").alias(f"_n_{s}"), F.col(f"_mst_{s}").alias(f"_m_{s}"),
                  F.sqrt(F.col(f"_vst_{s}")).alias(f"_s_{s}")]
-    return staged.select("*", *cols)
+    return staged.select(*df.columns, *cols)
 
 
 def statistical_rules() -> list[Column]:
@@ -283,7 +258,7 @@ def _lookback_frame(df: DataFrame, stats: bool, rate: bool, earlier_last: DataFr
     timed = with_time_key(df)
     parts = with_day_partitions(timed)
     if stats:
-        parts = with_statistical_baselines(with_centers(parts, STAT_SENSORS))
+        parts = with_statistical_baselines(parts)
     if rate:
         parts = with_rate_reference(parts)
     home = parts.filter(F.col("_home"))
@@ -362,8 +337,7 @@ def with_temperature_snapshot(df: DataFrame) -> DataFrame:
     Both frames include their ends and every reading in the same second.
     """
     hour = _day_order().rangeBetween(-3600 * MICROS, 0)
-    staged = with_trailing_moments(with_centers(df, ["temperature"]), ["temperature"], 86400 * MICROS,
-                                   inclusive=True, tag="sn_")
+    staged = with_trailing_day(df, ["temperature"], inclusive=True, tag="sn_")
     return staged.select(
         "*", F.avg("temperature").over(hour).alias("avg_temp_last_1h"),
         F.max("temperature").over(hour).alias("max_temp_last_1h"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from frostline.plans import jobs
 from frostline.sources.tables import read_table
-from frostline.streaming.ingest import ingested_outcomes, start_ingest
+from frostline.streaming.ingest import ingested_outcomes, start_ingest, unseen_messages
 
 
 def test_late_and_redelivered_messages(spark, data_root, tmp_path):
@@ -31,3 +31,19 @@ def test_table_stored_as_a_folder(spark, data_root, tmp_path):
     payloads.repartition(3).write.parquet(str(tmp_path / "telemetry_payloads.parquet"))
     expected = payloads.select("partition_id", "sequence_number").distinct().count()
     assert jobs.ingest_telemetry(spark, str(tmp_path)).count() == expected
+
+
+def test_the_memory_of_seen_messages_stays_small(spark, tmp_path):
+    """Over many micro-batches with late, repeated and block-crossing numbers, a few ranges say what was seen."""
+    start, told, sizes = (1 << 20) - 300, set(), []
+    for k in range(50):
+        # Each micro-batch skips a message, brings the one skipped before, and repeats an old one.
+        numbers = [start + 10 * k + n for n in range(10) if n != 4] + [start + 10 * k - 6, start + 7 * k // 2]
+        rows = [(p, n) for p in (0, 1) for n in numbers if n >= start]
+        batch = spark.createDataFrame(rows + rows[:3], "partition_id int, sequence_number long").coalesce(1)
+        for _ in range(2 if k % 10 == 9 else 1):  # a retry gives the same messages
+            new = [tuple(r) for r in unseen_messages(batch, k, str(tmp_path)).collect()]
+        assert len(new) == len(set(new)) and set(new) == set(rows) - told
+        told |= set(new)
+        sizes.append(spark.read.parquet(f"{tmp_path}/batch={k}").count())
+    assert max(sizes) <= 4
