@@ -60,5 +60,5 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
         F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"))
     return (indexed.join(F.broadcast(offsets), "_part")
-            .withColumn(rank_col, (F.col("_offset") + F.col("_idx") + F.lit(1)).cast("int"))
+            .withColumn(rank_col, F.col("_offset") + F.col("_idx") + F.lit(1))
             .drop("_mid", "_part", "_idx", "_offset"))

@@ -204,7 +204,7 @@ def breach_ranking(readings: DataFrame) -> DataFrame:
     ranked = global_rank(scored, [F.col("breaks").desc(), F.col("temp_exceedance").desc_nulls_last(),
                                   F.col("customer_id").asc(), F.col("batch_id").asc()])
     return ranked.select("customer_id", "batch_id", "product_type", "breaks",
-                         "temp_exceedance", "rank")
+                         "temp_exceedance", F.col("rank").cast("int").alias("rank"))
 
 
 SENSORS = ("temperature", "humidity", *GASES)

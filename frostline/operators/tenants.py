@@ -166,13 +166,11 @@ def upsert_settings(customers: DataFrame, settings: DataFrame, patches: DataFram
     return outcomes, new_settings, rejected
 
 
-def acknowledge_anomalies(events: DataFrame, requests: DataFrame, run_time: dt.datetime
-                          ) -> tuple[DataFrame, DataFrame]:
-    """Apply acknowledgement requests scoped by tenant.
+def acknowledge_anomalies(events: DataFrame, requests: DataFrame, run_time: dt.datetime) -> DataFrame:
+    """The outcome of every acknowledgement request, scoped by tenant.
 
-    Returns (outcome per request, new acknowledgement rows).  A request
-    matches only an event with the same id *and* tenant, so another tenant's
-    event reads as not found.
+    A request matches only an event with the same id *and* tenant, so another
+    tenant's event reads as not found.
     """
     req = requests.select("event_id", "customer_id").distinct()
     ev = events.select("event_id", "customer_id", "acknowledged")
@@ -180,18 +178,7 @@ def acknowledge_anomalies(events: DataFrame, requests: DataFrame, run_time: dt.d
     outcome = (F.when(F.col("acknowledged").isNull(), F.lit("not_found"))
                .when(F.col("acknowledged") == 1, F.lit("already_acknowledged"))
                .otherwise(F.lit("acknowledged")))
-    outcomes = j.select("event_id", "customer_id", outcome.alias("outcome"))
-    acks = outcomes.filter(F.col("outcome") == "acknowledged").select(
-        "event_id", "customer_id", utc_ts(run_time).alias("acknowledged_at"))
-    return outcomes, acks
-
-
-def apply_acknowledgements(events: DataFrame, acks: DataFrame) -> DataFrame:
-    """Anomaly events with every recorded acknowledgement applied."""
-    a = acks.select("event_id", "customer_id").distinct().withColumn("_ack", F.lit(1))
-    return (events.join(a, ["event_id", "customer_id"], "left")
-            .withColumn("acknowledged", F.greatest(F.col("acknowledged"), F.coalesce("_ack", F.lit(0))))
-            .drop("_ack"))
+    return j.select("event_id", "customer_id", outcome.alias("outcome"), utc_ts(run_time).alias("requested_at"))
 
 
 # Reference SQL (DuckDB).

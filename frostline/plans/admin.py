@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions.columns import utc_ts
 from frostline.operators import tenants
+from frostline.plans.growing import GrowingTables
 from frostline.plans.store import Warehouse
 from frostline.sources.tables import SCHEMAS, cast_to_schema, read_table
 
@@ -70,26 +71,21 @@ def upsert_settings(spark: SparkSession, tables: str, patches: DataFrame) -> Dat
     return outcomes
 
 
-def acknowledge_anomalies(spark: SparkSession, tables: str, requests: DataFrame,
-                          warehouse: Warehouse | None = None) -> DataFrame:
-    """Apply acknowledgement requests; record them so the anomaly table reflects them.
+def acknowledge_anomalies(spark: SparkSession, tables: str | GrowingTables, requests: DataFrame) -> DataFrame:
+    """Apply acknowledgement requests and report each one's outcome.
 
-    Acknowledgements already recorded in ``warehouse`` are applied first, so
-    repeating a request reports it as already acknowledged.  Without a
-    warehouse the run records into a fresh area of its own.
+    Acknowledged events stay so in the stored tables: later jobs see them, and
+    repeating a request reports it as already acknowledged.
     """
-    run_time = _now()
-    wh = warehouse or Warehouse(spark, Warehouse.for_source(spark, tables).run_folder("acknowledgements"))
-    events = read_table(spark, tables, "anomaly_events")
-    previous = wh.read_current("anomaly_acknowledgements")
-    if previous is not None:
-        events = tenants.apply_acknowledgements(events, previous)
-    outcomes, acks = tenants.acknowledge_anomalies(events, requests, run_time)
-    outcomes = outcomes.cache()
-    outcomes.count()
-    all_acks = acks if previous is None else previous.unionByName(acks)
-    wh.publish({"anomaly_acknowledgements": all_acks})
-    return outcomes
+    tables = GrowingTables.of(spark, tables)
+    change = tables.begin()
+    # The outcomes are stored before the events change, as they would read differently afterwards.
+    outcomes = change.add("acknowledgement_requests", tenants.acknowledge_anomalies(
+        read_table(spark, tables, "anomaly_events"), requests, _now()))
+    change.change("anomaly_events", outcomes.where("outcome = 'acknowledged'").select(
+        "event_id", F.lit(1).alias("acknowledged")))
+    change.commit()
+    return outcomes.select("event_id", "customer_id", "outcome")
 
 
 def bulk_reload(spark: SparkSession, tables: str, export: str | None = None) -> DataFrame:

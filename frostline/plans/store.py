@@ -36,10 +36,10 @@ class Warehouse:
         self.root = (root or f"{warehouse_dir(spark)}/frostline").rstrip("/")
 
     @classmethod
-    def for_source(cls, spark: SparkSession, tables: str) -> "Warehouse":
+    def for_source(cls, spark: SparkSession, tables) -> "Warehouse":
         """The warehouse area that holds outputs derived from the tables in folder ``tables``."""
         import hashlib
-        tag = hashlib.sha1(tables.rstrip("/").encode()).hexdigest()[:12]
+        tag = hashlib.sha1(str(tables).rstrip("/").encode()).hexdigest()[:12]
         return cls(spark, f"{warehouse_dir(spark)}/frostline/source={tag}")
 
     def path(self, *parts: str) -> str:

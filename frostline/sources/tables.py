@@ -86,9 +86,14 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table with its declared schema (in a UTC session)."""
+def read_table(spark: SparkSession, root, name: str) -> DataFrame:
+    """Read one stored table with its declared schema (in a UTC session).
+
+    ``root`` is a folder of tables, or an object whose ``read`` gives a table by name.
+    """
     ensure_utc(spark)
+    if not isinstance(root, str):
+        return root.read(name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
