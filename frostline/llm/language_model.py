@@ -3,8 +3,10 @@
 Word sequences of up to ORDER words are counted over the whole corpus; the count
 tables are partitioned by sequence, joined to the sequences of every document, and
 summed per document.  A word's score is the relative frequency of the longest
-sequence ending with it that the corpus has more than once, times BACKOFF for each
-word that had to be dropped from the context.  A single word counts however rare.
+sequence ending with it that any other document has, times BACKOFF for each word that
+had to be dropped from the context.  What a document itself holds of a sequence is
+taken off the counts, so that no text vouches for itself.  Single words, on which all
+else falls back, count as they are, however rare.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.llm.tables import read, stored
-from frostline.llm.words import Words, hash_words, text_slices
+from frostline.llm.words import Words, hash_words, mix, text_slices
 
 ORDER = 3
 BACKOFF = 0.4
@@ -37,8 +39,8 @@ def _stored(df: DataFrame) -> DataFrame:
         conf.set(FREE_SHUFFLES, before)
 
 
-def _sequences(words: Words, size: int, share: int, shares: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, key and first word of every sequence of ``size`` words whose key falls into the share.
+def _keys(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Key of every ``size`` words in a row, and whether they are of one text.
 
     A key combines the hashes of all words, each rotated by its distance from the
     last. So the key of a sequence without its first word follows from both.
@@ -48,10 +50,26 @@ def _sequences(words: Words, size: int, share: int, shares: int) -> tuple[np.nda
     key = np.zeros(n, np.uint64)
     for k in range(size):
         key = (key << np.uint64(1) | key >> np.uint64(63)) ^ words.hashes[k:k + n]
-    chosen = row[:n] == row[size - 1:]
+    return key, row[:n] == row[size - 1:]
+
+
+def _sequences(words: Words, size: int, share: int, shares: int) -> tuple[np.ndarray, np.ndarray]:
+    """Key and first word of every sequence of ``size`` words whose key falls into the share."""
+    key, chosen = _keys(words, size)
     if shares > 1:
         chosen &= key % np.uint64(shares) == share
-    return row[:n][chosen], key[chosen], words.hashes[:n][chosen]
+    return key[chosen], words.hashes[:len(key)][chosen]
+
+
+def _own_counts(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every word, how often its text has the sequence that starts there, and whether it is the first such."""
+    key, inside = _keys(words, size)
+    row = np.repeat(np.arange(len(words.bounds) - 1, dtype=np.uint64), np.diff(words.bounds))[:len(key)]
+    own, first = np.zeros(len(words.hashes) + 1, np.int64), np.zeros(len(words.hashes) + 1, bool)
+    at = np.flatnonzero(inside)
+    _, starts, inverse, n = np.unique(mix(key[at] ^ mix(row[at])), return_index=True, return_inverse=True, return_counts=True)
+    own[at], first[at[starts]] = n[inverse], True
+    return own, first
 
 
 def _count_sequences(*which: int) -> Callable:
@@ -59,7 +77,7 @@ def _count_sequences(*which: int) -> Callable:
         for batch in batches:
             keys, firsts = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
             for _, data, bounds in text_slices(batch.column(0)):
-                _, key, first = _sequences(hash_words(data, bounds), *which)
+                key, first = _sequences(hash_words(data, bounds), *which)
                 keys.append(key)
                 firsts.append(first)
             keys, at, n = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
@@ -70,15 +88,31 @@ def _count_sequences(*which: int) -> Callable:
     return run
 
 
-def _explode_sequences(*which: int) -> Callable:
-    """The sequences of every document, repeats included: document, sequence."""
+OWN = "own", "own_context", "own_suffix", "own_middle"
+
+
+def _explode_sequences(size: int, share: int, shares: int) -> Callable:
+    """The sequences of every document, each once, with how often the document has them and their parts.
+
+    The parts are the sequence without its last word, without its first, and
+    without both; single words as such count nothing, nor does an empty middle.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             documents = batch.column(0).to_numpy()
             for at, data, bounds in text_slices(batch.column(1)):
-                row, key, _ = _sequences(hash_words(data, bounds), *which)
-                yield pa.RecordBatch.from_arrays([pa.array(documents[at + row]), pa.array(key.view(np.int64))],
-                                                 ["document", "sequence"])
+                words = hash_words(data, bounds)
+                key, _ = _keys(words, size)
+                own, first = _own_counts(words, size)
+                chosen = np.flatnonzero(first[:len(key)] & (key % np.uint64(shares) == share))
+                row = np.searchsorted(words.bounds, chosen, "right") - 1
+                nothing = np.zeros(len(own) + 1, np.int64)
+                context = _own_counts(words, size - 1)[0] if size > 1 else nothing
+                suffix, middle = (context, _own_counts(words, size - 2)[0]) if size > 2 else (nothing, nothing)
+                counts = own[chosen], context[chosen], suffix[chosen + 1], middle[chosen + 1]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(documents[at + row]), pa.array(key[chosen].view(np.int64)), *map(pa.array, counts)],
+                    ["document", "sequence", *OWN])
 
     return run
 
@@ -92,38 +126,50 @@ def word_counts(docs: DataFrame) -> tuple[DataFrame, int]:
     counts = _stored(docs.select("text").mapInArrow(_count_sequences(1, 0, 1), "sequence long, first long, n long")
                      .groupBy("sequence").agg(F.sum("n").alias("n")))
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    # Words that occur once all have the same share, so the gain is relative to that.
     return counts.where("n > 1").select("sequence", F.lit(0).cast("long").alias("context"), "n",
-                                        F.log(F.col("n") / total).alias("share"), F.log("n").alias("gain")), total
+                                        F.lit(total).cast("long").alias("of")), total
 
 
 def repeated_sequences(docs: DataFrame, shorter: DataFrame, size: int, share: int, shares: int) -> DataFrame:
-    """Sequences of ``size`` words that the corpus has more than once: sequence, context, n, share, gain.
+    """Sequences of ``size`` words that the corpus has more than once, with the counts that their scores need.
 
-    ``shorter`` has those with a word less. The share is that of all occurrences of
-    the context, and the gain what it adds to a word's score by the next shorter
-    sequence, so the gains of all sequences that end at a word add up to its score.
+    One that occurs once is in one document only, where it adds nothing. ``shorter``
+    has the sequences with a word less. Returns sequence, context, n, of (how often
+    the context occurs), and the same two counts of the sequence without its first word.
     """
     counted = (docs.select("text").mapInArrow(_count_sequences(size, share, shares), "sequence long, first long, n long")
                .groupBy("sequence").agg(F.sum("n").alias("n"), F.first("first").alias("first")).where("n > 1"))
     suffixes = shorter.select(F.col("sequence").alias("suffix"), F.col("context").alias("middle"),
-                              F.col("share").alias("without"))
+                              F.col("n").alias("suffix_n"), F.col("of").alias("suffix_of"))
     contexts = shorter.select(F.col("sequence").alias("context"), F.col("n").alias("of"))
-    share_of_context = F.log(F.col("n") / F.col("of"))
     return _stored(
         counted.withColumn("suffix", F.col("sequence").bitwiseXOR(_rotated(F.col("first"), size - 1)))
         .join(suffixes, "suffix")
         .withColumn("context", F.col("middle").bitwiseXOR(_rotated(F.col("first"), size - 2))).join(contexts, "context")
-        .select("sequence", "context", "n", share_of_context.alias("share"),
-                (share_of_context - F.col("without") - math.log(BACKOFF)).alias("gain")))
+        .select("sequence", "context", "n", "of", "suffix_n", "suffix_of"))
+
+
+def word_gain() -> Column:
+    # Words that occur once all have the same share, so the gain is relative to that.
+    return F.log("n")
+
+
+def sequence_gain() -> Column:
+    """What a sequence adds to a word's score by the next shorter one, both counted in all other documents.
+
+    The gains of all sequences that end at a word thus add up to its score.
+    """
+    share = (F.col("n") - F.col("own")) / (F.col("of") - F.col("own_context"))
+    without = (F.col("suffix_n") - F.col("own_suffix")) / (F.col("suffix_of") - F.col("own_middle"))
+    return F.when(F.col("n") > F.col("own"), F.log(share) - F.log(without) - math.log(BACKOFF))
 
 
-def _gained(keyed: DataFrame, sequences: DataFrame, *which: int) -> DataFrame:
+def _gained(keyed: DataFrame, sequences: DataFrame, gain: Column, *which: int) -> DataFrame:
     """What sequences add to the score of each document: document, gained, and how many it has."""
-    gains = sequences.select("sequence", "gain").hint("shuffle_hash")
-    return _stored(keyed.select("document", "text").mapInArrow(_explode_sequences(*which), "document long, sequence long")
-                   .join(gains, "sequence", "left").groupBy("document")
-                   .agg(F.coalesce(F.sum("gain"), F.lit(0.0)).alias("gained"), F.count("sequence").alias("n")))
+    columns = ", ".join(f"{name} long" for name in ("document", "sequence", *OWN))
+    return _stored(keyed.select("document", "text").mapInArrow(_explode_sequences(*which), columns)
+                   .join(sequences.drop("context"), "sequence", "left").groupBy("document")
+                   .agg(F.coalesce(F.sum(F.col("own") * gain), F.lit(0.0)).alias("gained"), F.sum("own").alias("n")))
 
 
 def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
@@ -136,15 +182,15 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("document"), "doc_id", "text")
     sequences, total = word_counts(docs)
-    parts = [_gained(keyed, sequences, 1, 0, 1).withColumnRenamed("n", "words")]
+    parts = [_gained(keyed, sequences, word_gain(), 1, 0, 1).withColumnRenamed("n", "words")]
     for size in range(2, order + 1):
         # Longer sequences are handled in shares, one after the other, to need less disk at a time.
         found = []
-        for share in range(size - 1):
-            which = size, share, size - 1
+        for share in range(size):
+            which = size, share, size
             found.append(repeated_sequences(docs, sequences, *which))
-            parts.append(_gained(keyed, found[-1], *which).select("document", "gained", F.lit(0).alias("words")))
-        sequences = reduce(DataFrame.unionByName, found)
+            parts.append(_gained(keyed, found[-1], sequence_gain(), *which).select("document", "gained", F.lit(0).alias("words")))
+        sequences = reduce(DataFrame.unionByName, found).drop("suffix_n", "suffix_of")
     gained = (reduce(DataFrame.unionByName, parts).groupBy("document")
               .agg(F.sum("gained").alias("gained"), F.sum("words").alias("words")))
     rows = keyed.groupBy("document", "doc_id").agg(F.count("document").alias("rows"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 #: Text handled at a time. It bounds memory only: a longer single text is taken whole.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 250_000
 
 
 class Words(NamedTuple):

@@ -59,25 +59,30 @@ def test_mix_meets_targets(spark):
 @pytest.mark.parametrize("texts", [
     ["a b c", "a b d", "b c", "a b c", None, "", "a"],
     ["rare pair here", "a rare pair here", "once", *["w " * 1000] * 250],
+    ["x y z x y z x y", "x y q", "y z", "p p p p", "p p p"],
 ])
 def test_stupid_backoff_scores(spark, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r for r in score_documents(docs).collect()}
-    counts = Counter(tuple(w[i:i + n]) for t in texts for w in [(t or "").split()]
-                     for n in (1, 2, 3) for i in range(len(w) - n + 1))
+    def counted(text):
+        words = (text or "").split()
+        return Counter(tuple(words[i:i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1))
+
+    each = [counted(t) for t in texts]
+    counts = sum(each, Counter())
     total = sum(n for key, n in counts.items() if len(key) == 1)
 
-    def score(words):
+    def score(words, own):
         if len(words) == 1:
             return counts[words] / total
-        if counts[words] > 1:
-            return counts[words] / counts[words[:-1]]
-        return BACKOFF * score(words[1:])
+        if counts[words] > own[words]:
+            return (counts[words] - own[words]) / (counts[words[:-1]] - own[words[:-1]])
+        return BACKOFF * score(words[1:], own)
 
     for doc_id, text in enumerate(texts):
         words = tuple((text or "").split())
         # At the start of a text there is no context, which costs as much as one never seen.
-        expected = sum(math.log(score(words[max(0, i - 2):i + 1]) * BACKOFF ** max(0, 2 - i)) for i in range(len(words)))
+        expected = sum(math.log(score(words[max(0, i - 2):i + 1], each[doc_id]) * BACKOFF ** max(0, 2 - i)) for i in range(len(words)))
         assert found[doc_id].n_words == len(words)
         assert found[doc_id].log_score == pytest.approx(expected)
         assert (found[doc_id].mean_log_score is None) == (not words)
