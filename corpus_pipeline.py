@@ -42,6 +42,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str,
     """
     _in_small_batches(spark)
     found = identify(document_records(docs), learn_letters(docs if labelled is None else labelled))
+    # Stored first, as a filter on the language would have its scores worked out again and again.
+    found = stored(found.select("id", "language"))
     return _without(docs, found.where(F.col("language") == UNKNOWN).select("id"))
 
 
@@ -71,7 +73,8 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
              .where("2 * taken >= size").groupBy("item", "doc_id").agg(F.count("copy").cast("int").alias("copies"))
              .groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies")))
     return (docs.join(taken, F.col("doc_id") == F.col("taken_id"))
-            .withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))
+            .select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), taken["copies"])).alias("_copy"))
+            .drop("_copy"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
