@@ -5,9 +5,9 @@ or above.  Each candidate raises one to three tasks.  The cooldown is a
 recurrence per shipment: a candidate is suppressed while the shipment's last
 *delivered* passing alert is less than ``cooldownMinutes`` earlier.  Only
 delivered passes restart the clock, so each decision depends on the earlier
-ones and cannot be written as a fixed window; it runs as an ordered fold per
-shipment over a narrow projection (id, time, would-deliver flag, cooldown),
-streamed to the fold in batches in time order.
+ones and cannot be written as a fixed window; ``apply_cooldown`` cuts a
+shipment's time into spans, so that even one with most of the alerts is
+decided by many tasks.
 Delivery receipts are an input table, because the log records what the
 channels reported.
 """
@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ from frostline.functions.settings import ALERT_FIELDS, RISK_FIELDS, with_setting
 
 SHIPMENT = ("customer_id", "batch_id")
 DEFAULT_AS_OF = dt.datetime(2026, 5, 4, 0, 0, 0)
+#: The cooldown clock of a shipment without any delivered alert, in microseconds.
+NEVER = -2**62
 RECEIPT_SCHEMA = "prediction_id long, channel string, delivery_status string"
 
 
@@ -93,49 +96,88 @@ def with_receipts(candidates: DataFrame, receipts: DataFrame) -> DataFrame:
             .drop(*[f"_r_{c}" for c in CHANNELS]))
 
 
-def _fold_cooldown(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold one shipment's candidates, arriving in (time, id) order, batch by batch.
+def _span_outcomes(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Where one span of a shipment leaves the cooldown clock, for every state it may begin in.
 
-    Only the last delivered pass is carried between batches, so memory stays at
-    one Arrow batch however many candidates the shipment has.
+    The clock is the time of the last delivered alert. If it is at most ``until`` when
+    the span begins, it is ``delivered`` when the span ends. Of a span's rows, the one
+    with the smallest sufficient ``until`` holds; without one the clock stays as it was.
     """
-    last = None
-    previous = None
+    span = pdf[[*SHIPMENT, "span"]].iloc[:1]
+    starts = int(pdf["span"].iloc[0]) * int(pdf["span_us"].iloc[0])
+    pdf = pdf[pdf["would_deliver"]].sort_values(["t", "prediction_id"])
+    if pdf.empty:
+        return span.assign(until=NEVER, delivered=NEVER)
+    times = pdf["t"].to_numpy()
+    # A candidate passes if the clock is not later than this.
+    latest = times - pdf["cooldown_us"].to_numpy()
+    reach = np.maximum.accumulate(latest)
+    following = np.maximum(np.searchsorted(reach, times), np.arange(len(times)) + 1)
+    ends = times.copy()
+    for i in range(len(times) - 1, -1, -1):
+        j = following[i]
+        while j < len(times) and latest[j] < times[i]:
+            j += 1
+        if j < len(times):
+            ends[i] = ends[j]
+    # The clock is older than the span, so only the first few candidates can be the first to pass.
+    before = np.concatenate([[NEVER], reach[:-1]])
+    first = np.flatnonzero((reach > before) & (before < starts))
+    return span.merge(pd.DataFrame({"until": reach[first], "delivered": ends[first]}), how="cross")
+
+
+def _clock_before_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Follow one shipment's clock from span to span; memory holds one batch of outcomes."""
+    clock, after, span = NEVER, None, None
     for pdf in batches:
-        times = pdf["t"].to_numpy()
-        ids = pdf["prediction_id"].to_numpy()
-        decisions, delivered = [], []
-        for t, pid, deliver, cooldown in zip(times, ids, pdf["would_deliver"].to_numpy(),
-                                             pdf["cooldown_us"].to_numpy()):
-            if previous is not None and (t, pid) < previous:
-                raise ValueError("cooldown candidates must arrive in time order")
-            previous = (t, pid)
-            if last is not None and t - last < cooldown:
-                decisions.append("suppress")
-                delivered.append(False)
-            else:
-                decisions.append("pass")
-                delivered.append(bool(deliver))
-                if deliver:
-                    last = t
-        yield pd.DataFrame({"prediction_id": ids, "decision": decisions, "delivered": delivered})
-
-
-def apply_cooldown(candidates: DataFrame) -> DataFrame:
+        begins = []
+        for number, until, delivered in zip(pdf["span"], pdf["until"], pdf["delivered"]):
+            if number != span:
+                clock, after, span = (clock if after is None else after), None, number
+                begins.append((number, clock))
+            if after is None and clock <= until:
+                after = delivered
+        known = pd.DataFrame(begins, columns=["span", "clock"], dtype="int64")
+        yield known.assign(**{key: pdf[key].iloc[0] for key in SHIPMENT})[[*SHIPMENT, "span", "clock"]]
+
+
+def _decide_span(pdf: pd.DataFrame, begins: pd.DataFrame) -> pd.DataFrame:
+    """Decide one span's candidates in order of time, from the clock as the span begins."""
+    pdf = pdf.sort_values(["t", "prediction_id"])
+    clock = int(begins["clock"].iloc[0])
+    deliverable = pdf["would_deliver"].to_numpy()
+    passed = np.empty(len(pdf), dtype=bool)
+    for i, (t, cooldown) in enumerate(zip(pdf["t"].tolist(), pdf["cooldown_us"].tolist())):
+        passed[i] = t - clock >= cooldown
+        if passed[i] and deliverable[i]:
+            clock = t
+    return pd.DataFrame({"prediction_id": pdf["prediction_id"].to_numpy(),
+                         "decision": np.where(passed, "pass", "suppress"), "delivered": passed & deliverable})
+
+
+def apply_cooldown(candidates: DataFrame, span: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
     """Decide pass or suppress for every candidate (needs ``would_deliver``).
 
-    Candidates are hash-partitioned by shipment and sorted within partitions
-    by shipment, time and id; that ordering also satisfies the grouping, so
-    each shipment's rows reach the fold already in time order and are streamed
-    to it in batches.
+    Each decision depends on the shipment's earlier ones, yet no task decides a whole
+    shipment. Time is cut into spans that are handled side by side: each span works
+    out where it would leave the cooldown clock for every state it may begin in; these
+    few rows are followed from span to span; then each span decides its candidates
+    from the clock that it really begins with. The length of a span changes no decision.
     """
-    narrow = (candidates.select(
+    span_us = span // dt.timedelta(microseconds=1)
+    narrow = candidates.select(
         "prediction_id", *SHIPMENT, F.unix_micros("predicted_at").alias("t"),
         F.coalesce("would_deliver", F.lit(False)).alias("would_deliver"),
-        (F.col("cooldown_minutes") * F.lit(60_000_000.0)).alias("cooldown_us"))
-        .repartition(*SHIPMENT).sortWithinPartitions(*SHIPMENT, "t", "prediction_id"))
-    decided = narrow.groupBy(*SHIPMENT).applyInPandas(
-        _fold_cooldown, "prediction_id long, decision string, delivered boolean")
+        F.ceil(F.greatest(F.col("cooldown_minutes"), F.lit(0)) * F.lit(60_000_000.0)).cast("long").alias("cooldown_us"),
+        F.expr(f"(unix_micros(predicted_at) - pmod(unix_micros(predicted_at), {span_us})) div {span_us}").alias("span"),
+        F.lit(span_us).cast("long").alias("span_us"))
+    spans = narrow.groupBy(*SHIPMENT, "span")
+    keys = "customer_id string, batch_id string, span long"
+    outcomes = spans.applyInPandas(_span_outcomes, f"{keys}, until long, delivered long")
+    begins = (outcomes.repartition(*SHIPMENT).sortWithinPartitions(*SHIPMENT, "span", "until").groupBy(*SHIPMENT)
+              .applyInPandas(_clock_before_spans, f"{keys}, clock long"))
+    decided = spans.cogroup(begins.groupBy(*SHIPMENT, "span")).applyInPandas(
+        _decide_span, "prediction_id long, decision string, delivered boolean")
     return candidates.join(decided, "prediction_id")
 
 
@@ -252,37 +294,6 @@ def scored_readings(candidates: DataFrame, readings: DataFrame) -> DataFrame:
             .select("prediction_id", F.coalesce("_last", "_earlier").alias("reading_id")).where("reading_id is not null"))
 
 
-def alert_context(candidates: DataFrame, events: DataFrame) -> DataFrame:
-    """The nested alert record of each candidate: shipment, prediction and ordered anomalies.
-
-    ``events`` are the anomaly events detected on the reading that was scored, with
-    the prediction's id (see ``scored_readings``) and their severity order in
-    ``position``; at most fifteen per reading, so the array is bounded.
-    """
-    anomalies = (events.groupBy("prediction_id")
-                 .agg(F.sort_array(F.collect_list(F.struct(
-                     F.col("position"), F.col("sensor_type").alias("sensorType"),
-                     F.col("reading_value").alias("readingValue"), F.col("anomaly_type").alias("anomalyType"),
-                     F.col("severity").alias("severity"),
-                     F.col("deviation_score").alias("deviationScore")))).alias("_a"))
-                 .select("prediction_id", F.transform("_a", lambda a: a.dropFields("position")).alias("anomalies")))
-    j = candidates.join(anomalies, "prediction_id", "left")
-    empty = F.array().cast("array<struct<sensorType:string,readingValue:double,anomalyType:string,"
-                           "severity:string,deviationScore:double>>")
-    context = F.struct(
-        F.date_format("predicted_at", "yyyy-MM-dd'T'HH:mm:ssXXX").alias("generatedAt"),
-        F.struct(F.col("batch_id").alias("batchId"), F.col("customer_id").alias("customerId"),
-                 F.col("device_id").alias("deviceId"), F.col("product_type").alias("productType")).alias("batch"),
-        F.struct(F.col("model_version").alias("modelVersion"),
-                 F.col("spoilage_probability").alias("spoilageProbability"),
-                 F.col("tenant_risk_level").alias("riskLevel"),
-                 F.col("estimated_hours_left").alias("estimatedHoursLeft"),
-                 F.col("confidence_score").alias("confidenceScore"),
-                 F.col("cold_chain_breaks").alias("coldChainBreaks")).alias("prediction"),
-        F.coalesce(F.col("anomalies"), empty).alias("anomalies"))
-    return j.select("prediction_id", "customer_id", "batch_id", "tasks", context.alias("context"))
-
-
 #: What each task asks of the person who reads the alert.
 INSTRUCTIONS = {
     TASK_LOGISTICS: "find a faster route or a cold store on the way",
@@ -292,25 +303,54 @@ INSTRUCTIONS = {
 TEXT_ANOMALIES = 5
 
 
-def _likely(context: Column) -> Column:
-    return F.format_string("%.0f %% likely to spoil", context["prediction"]["spoilageProbability"] * F.lit(100.0))
+def _words(anomaly: Column) -> Column:
+    """An anomaly as a reader wants it: ``temperature 9.4 (threshold breach, critical)``."""
+    return F.format_string("%s %s (%s, %s)", anomaly["sensor_type"],
+                           F.round(anomaly["reading_value"], 1).cast("string"),
+                           F.translate(anomaly["anomaly_type"], "_", " "), F.lower(anomaly["severity"]))
+
+
+def alert_context(candidates: DataFrame, events: DataFrame) -> DataFrame:
+    """The alert record of each candidate: everything its texts say, worked out once.
+
+    ``headline`` names the shipment and its risk, ``todo`` holds one instruction per
+    task, ``evidence`` the anomalies by severity, each in words and with its distance
+    from normal, and ``origin`` says which logger and model the alert rests on.
+
+    ``events`` are the anomaly events detected on the reading that was scored, with
+    the prediction's id (see ``scored_readings``) and their severity order in
+    ``position``; at most fifteen per reading, so the array is bounded.
+    """
+    event = F.struct("sensor_type", "reading_value", "anomaly_type", "severity")
+    finding = F.struct("position", "severity", _words(event).alias("words"),
+                       F.round("deviation_score", 1).alias("from_normal"))
+    evidence = events.groupBy("prediction_id").agg(F.sort_array(F.collect_list(finding)).alias("_evidence"))
+    steps = F.create_map(*[F.lit(x) for pair in INSTRUCTIONS.items() for x in pair])
+    none = F.array().cast("array<struct<position:int,severity:string,words:string,from_normal:double>>")
+    record = F.struct(
+        F.struct("batch_id", "product_type", F.col("tenant_risk_level").alias("risk"),
+                 F.round(F.col("spoilage_probability") * F.lit(100.0)).cast("int").alias("percent_likely"),
+                 F.round("estimated_hours_left", 1).alias("hours_left")).alias("headline"),
+        F.transform("tasks", lambda task: steps[task]).alias("todo"),
+        F.coalesce("_evidence", none).alias("evidence"),
+        F.struct("device_id", "customer_id", "predicted_at", "model_version", "cold_chain_breaks").alias("origin"))
+    return candidates.join(evidence, "prediction_id", "left").select(
+        "prediction_id", "customer_id", "batch_id", "tasks", record.alias("context"))
+
+
+def _likely() -> Column:
+    return F.format_string("%d %% likely to spoil", "context.headline.percent_likely")
 
 
 def alert_text(contexts: DataFrame) -> DataFrame:
     """Short alert text for a phone screen: what to do comes first, then how bad it is and what was measured."""
-    ctx = F.col("context")
-    steps = F.create_map(*[F.lit(x) for pair in INSTRUCTIONS.items() for x in pair])
-    todo = F.array_join(F.transform("tasks", lambda task: steps[task]), "; ")
-    left = ctx["prediction"]["estimatedHoursLeft"]
-    hours = F.when(left.isNull(), F.lit("unknown")).otherwise(F.format_string("%.1f h", left))
-    measured = F.array_join(F.transform(F.slice(ctx["anomalies"], 1, TEXT_ANOMALIES), lambda a: F.format_string(
-        "%s %s (%s, %s)", a["sensorType"], F.round(a["readingValue"], 1).cast("string"),
-        F.translate(a["anomalyType"], "_", " "), F.lower(a["severity"]))), ", ")
+    headline = F.col("context.headline")
+    hours = F.coalesce(F.concat(headline["hours_left"].cast("string"), F.lit(" h")), F.lit("unknown"))
+    measured = F.array_join(F.slice("context.evidence.words", 1, TEXT_ANOMALIES), ", ")
     lines = F.array_compact(F.array(
-        F.concat(ctx["batch"]["batchId"], F.lit(" - please "), todo),
-        F.concat_ws(", ", F.concat(ctx["prediction"]["riskLevel"], F.lit(" risk")), _likely(ctx),
-                    F.concat(F.lit("shelf life "), hours)),
-        F.when(F.size(ctx["anomalies"]) > 0, F.concat(F.lit("Out of range: "), measured))))
+        F.concat(headline["batch_id"], F.lit(" - please "), F.array_join("context.todo", "; ")),
+        F.concat_ws(", ", F.concat(headline["risk"], F.lit(" risk")), _likely(), F.concat(F.lit("shelf life "), hours)),
+        F.when(F.size("context.evidence") > 0, F.concat(F.lit("Out of range: "), measured))))
     return contexts.withColumn("alert_text", F.array_join(lines, "\n"))
 
 
@@ -320,17 +360,19 @@ def alert_messages(texts: DataFrame) -> DataFrame:
     The chat message is the short text. The email adds what someone needs who looks
     into the case: every anomaly with its distance from normal, and the record's origin.
     """
-    ctx = F.col("context")
-    batch, prediction = ctx["batch"], ctx["prediction"]
-    subject = F.concat_ws(" ", batch["productType"], F.lit("shipment"), F.concat(batch["batchId"], F.lit(":")), _likely(ctx))
-    evidence = F.array_join(F.transform(ctx["anomalies"], lambda a: F.concat_ws(
-        " | ", a["severity"], a["sensorType"], a["readingValue"].cast("string"), a["anomalyType"],
-        F.when(a["deviationScore"].isNotNull(), F.format_string("%.1f from normal", a["deviationScore"])))), "\n")
-    origin = F.format_string("Logger %s of tenant %s, scored %s by model %s after %d cold-chain breaks.",
-                             batch["deviceId"], batch["customerId"], ctx["generatedAt"], prediction["modelVersion"],
-                             prediction["coldChainBreaks"])
+    headline, origin = F.col("context.headline"), F.col("context.origin")
+    subject = F.concat_ws(" ", headline["product_type"], F.lit("shipment"),
+                          F.concat(headline["batch_id"], F.lit(":")), _likely())
+    evidence = F.array_join(F.transform("context.evidence", lambda found: F.concat(
+        F.lit("* "), found["words"],
+        F.when(found["from_normal"].isNull(), "").otherwise(
+            F.format_string(", %.1f from normal", found["from_normal"])))), "\n")
+    source = F.format_string("Logger %s of tenant %s, scored %s by model %s after %d cold-chain breaks.",
+                             origin["device_id"], origin["customer_id"],
+                             F.date_format(origin["predicted_at"], "yyyy-MM-dd HH:mm:ss XXX"), origin["model_version"],
+                             origin["cold_chain_breaks"])
     body = F.array_join(F.array_compact(F.array(
-        F.col("alert_text"), F.when(F.size(ctx["anomalies"]) > 0, evidence), origin)), "\n\n")
+        F.col("alert_text"), F.when(F.size("context.evidence") > 0, evidence), source)), "\n\n")
     return texts.select("prediction_id", "customer_id", "batch_id", subject.alias("email_subject"),
                         body.alias("email_body"), F.col("alert_text").alias("chat_message"))
 

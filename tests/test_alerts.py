@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,14 +87,37 @@ def test_alert_text_and_messages(spark, data_root):
     assert len(msgs) == len(texts)
     assert all(m.batch_id in m.email_subject and m.chat_message in m.email_body for m in msgs)
     contexts = {c.prediction_id: c for c in jobs.alert_context(spark, root).collect()}
-    assert all('"anomalies"' in c.context_json for c in contexts.values())
     bodies = {m.prediction_id: m.email_body for m in msgs}
     assert contexts.keys() == bodies.keys()
     for t in texts:
         c = contexts[t.prediction_id]
-        p, found = c.context.prediction, c.context.anomalies
-        said = [t.batch_id, f"{p.riskLevel} risk", " % likely to spoil",
-                "unknown" if p.estimatedHoursLeft is None else " h", *(A.INSTRUCTIONS[task] for task in c.tasks),
-                *(a.sensorType for a in found[:5])]
+        headline, found = c.context.headline, c.context.evidence
+        said = [t.batch_id, f"{headline.risk} risk", f"{headline.percent_likely} % likely to spoil",
+                "unknown" if headline.hours_left is None else f"{headline.hours_left} h",
+                *(A.INSTRUCTIONS[task] for task in c.tasks), *(a.words for a in found[:5])]
         assert all(s in t.alert_text for s in said)
-        assert bodies[t.prediction_id].count(" | ") >= 3 * len(found)
+        assert all(f"* {a.words}" in bodies[t.prediction_id] for a in found)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_cooldown_in_spans_equals_one_pass_over_the_shipment(spark, seed):
+    """Ties, undelivered alerts, changing and zero cooldowns, long pauses, and spans shorter than a cooldown."""
+    rng = random.Random(seed)
+    start = dt.datetime(1969, 12, 31, 22)
+    rows, at = [], 0
+    for i in range(400):
+        at += rng.choice([0, 0, 1, 5, 7, 20, 31]) + (600 if rng.random() < 0.01 else 0)
+        rows.append((i, None if i % 3 == 0 else "C1", "B1", start + dt.timedelta(minutes=at),
+                     rng.random() < 0.6, float(rng.choice([30, 30, 30, 0, 12.5, 90]) if seed else 30)))
+    want, clocks = {}, {}
+    for i, tenant, _, at, deliver, cooldown in rows:
+        last = clocks.get(tenant)
+        passes = last is None or at - last >= dt.timedelta(minutes=cooldown)
+        want[i] = ("pass" if passes else "suppress", passes and deliver)
+        if passes and deliver:
+            clocks[tenant] = at
+    candidates = spark.createDataFrame(rows, "prediction_id long, customer_id string, batch_id string, "
+                                             "predicted_at timestamp, would_deliver boolean, cooldown_minutes double")
+    for span in (dt.timedelta(minutes=17), dt.timedelta(hours=3), dt.timedelta(days=7)):
+        got = A.apply_cooldown(candidates, span).collect()
+        assert {r.prediction_id: (r.decision, r.delivered) for r in got} == want and len(got) == len(rows)

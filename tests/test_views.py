@@ -43,6 +43,8 @@ def test_weekly_reports_shape(spark, data_root):
         data = json.loads(r.report_data)
         assert len(data) == r.group_count <= 20
         assert r.customer_id is None and r.summary
+        one = getattr(jobs, f"{r.report_type}_report")(spark, f"{data_root}/sf0.01").drop("route").orderBy("rank").collect()
+        assert data == [{k: v for k, v in row.asDict().items() if v is not None} for row in one]
 
 
 def test_empty_week_gives_five_empty_reports(spark, data_root):
