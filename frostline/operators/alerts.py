@@ -15,9 +15,9 @@ channels reported.
 from __future__ import annotations
 
 import datetime as dt
+from collections import deque
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +33,8 @@ from frostline.functions.constants import (
 from frostline.functions.settings import ALERT_FIELDS, RISK_FIELDS, with_settings
 
 SHIPMENT = ("customer_id", "batch_id")
+#: A stretch of a shipment's time, named by its first microsecond.
+SPAN = (*SHIPMENT, "span")
 DEFAULT_AS_OF = dt.datetime(2026, 5, 4, 0, 0, 0)
 #: The cooldown clock of a shipment without any delivered alert, in microseconds.
 NEVER = -2**62
@@ -96,88 +98,100 @@ def with_receipts(candidates: DataFrame, receipts: DataFrame) -> DataFrame:
             .drop(*[f"_r_{c}" for c in CHANNELS]))
 
 
-def _span_outcomes(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Where one span of a shipment leaves the cooldown clock, for every state it may begin in.
+def _span_outcomes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Where each span leaves its shipment's cooldown clock, for every state it may begin in.
 
     The clock is the time of the last delivered alert. If it is at most ``until`` when
-    the span begins, it is ``delivered`` when the span ends. Of a span's rows, the one
-    with the smallest sufficient ``until`` holds; without one the clock stays as it was.
+    the span begins, it is ``clock`` when the span ends. Of a span's rows, the one with
+    the smallest sufficient ``until`` holds; without one the clock stays as it was.
     """
-    span = pdf[[*SHIPMENT, "span"]].iloc[:1]
-    starts = int(pdf["span"].iloc[0]) * int(pdf["span_us"].iloc[0])
-    pdf = pdf[pdf["would_deliver"]].sort_values(["t", "prediction_id"])
-    if pdf.empty:
-        return span.assign(until=NEVER, delivered=NEVER)
-    times = pdf["t"].to_numpy()
-    # A candidate passes if the clock is not later than this.
-    latest = times - pdf["cooldown_us"].to_numpy()
-    reach = np.maximum.accumulate(latest)
-    following = np.maximum(np.searchsorted(reach, times), np.arange(len(times)) + 1)
-    ends = times.copy()
-    for i in range(len(times) - 1, -1, -1):
-        j = following[i]
-        while j < len(times) and latest[j] < times[i]:
-            j += 1
-        if j < len(times):
-            ends[i] = ends[j]
-    # The clock is older than the span, so only the first few candidates can be the first to pass.
-    before = np.concatenate([[NEVER], reach[:-1]])
-    first = np.flatnonzero((reach > before) & (before < starts))
-    return span.merge(pd.DataFrame({"until": reach[first], "delivered": ends[first]}), how="cross")
+    columns = [*SPAN, "until", "clock"]
+    key, reach, runs = None, NEVER, deque()
+
+    def outcomes():
+        ends = [(*key, until, clock) for states, clock in runs for until in states]
+        return ends or [(*key, NEVER, NEVER)]
+
+    for pdf in batches:
+        done = []
+        for *at, t, deliver, cooldown in zip(*[pdf[c] for c in (*SPAN, "t", "would_deliver", "cooldown_us")]):
+            if at != key:
+                done += outcomes() if key else []
+                key, reach, runs = at, NEVER, deque()
+            if not deliver:
+                continue
+            # Clocks up to here let the alert pass, and agree from then on. Those that enter
+            # the span are older than it; ``runs`` holds the others, oldest clock first.
+            latest, states = t - cooldown, []
+            if latest > reach and reach < key[-1]:
+                states.append(latest)
+                reach = latest
+            while runs and runs[0][1] <= latest:
+                states += runs.popleft()[0]
+            if states:
+                runs.append((states, t))
+        yield pd.DataFrame(done, columns=columns)
+    if key:
+        yield pd.DataFrame(outcomes(), columns=columns)
 
 
 def _clock_before_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Follow one shipment's clock from span to span; memory holds one batch of outcomes."""
-    clock, after, span = NEVER, None, None
+    """Follow each shipment's clock through its spans: the clock as each span begins."""
+    key, clock, after = None, NEVER, None
     for pdf in batches:
         begins = []
-        for number, until, delivered in zip(pdf["span"], pdf["until"], pdf["delivered"]):
-            if number != span:
-                clock, after, span = (clock if after is None else after), None, number
-                begins.append((number, clock))
+        for *at, until, ends in zip(*[pdf[c] for c in (*SPAN, "until", "clock")]):
+            if at != key:
+                same_shipment = key is not None and at[:-1] == key[:-1]
+                clock = NEVER if not same_shipment else clock if after is None else after
+                key, after = at, None
+                begins.append((*at, clock))
             if after is None and clock <= until:
-                after = delivered
-        known = pd.DataFrame(begins, columns=["span", "clock"], dtype="int64")
-        yield known.assign(**{key: pdf[key].iloc[0] for key in SHIPMENT})[[*SHIPMENT, "span", "clock"]]
-
-
-def _decide_span(pdf: pd.DataFrame, begins: pd.DataFrame) -> pd.DataFrame:
-    """Decide one span's candidates in order of time, from the clock as the span begins."""
-    pdf = pdf.sort_values(["t", "prediction_id"])
-    clock = int(begins["clock"].iloc[0])
-    deliverable = pdf["would_deliver"].to_numpy()
-    passed = np.empty(len(pdf), dtype=bool)
-    for i, (t, cooldown) in enumerate(zip(pdf["t"].tolist(), pdf["cooldown_us"].tolist())):
-        passed[i] = t - clock >= cooldown
-        if passed[i] and deliverable[i]:
-            clock = t
-    return pd.DataFrame({"prediction_id": pdf["prediction_id"].to_numpy(),
-                         "decision": np.where(passed, "pass", "suppress"), "delivered": passed & deliverable})
-
-
-def apply_cooldown(candidates: DataFrame, span: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
+                after = ends
+        yield pd.DataFrame(begins, columns=[*SPAN, "clock"])
+
+
+def _decide_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Decide each span's candidates in order of time, from the clock as the span begins."""
+    key, clock = None, NEVER
+    for pdf in batches:
+        decided = []
+        for *at, begins, number, t, deliver, cooldown in zip(
+                *[pdf[c] for c in (*SPAN, "clock", "prediction_id", "t", "would_deliver", "cooldown_us")]):
+            if at != key:
+                key, clock = at, begins
+            passes = t - clock >= cooldown
+            if passes and deliver:
+                clock = t
+            decided.append((number, "pass" if passes else "suppress", passes and deliver))
+        yield pd.DataFrame(decided, columns=["prediction_id", "decision", "delivered"])
+
+
+def apply_cooldown(candidates: DataFrame, span: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
     """Decide pass or suppress for every candidate (needs ``would_deliver``).
 
     Each decision depends on the shipment's earlier ones, yet no task decides a whole
     shipment. Time is cut into spans that are handled side by side: each span works
     out where it would leave the cooldown clock for every state it may begin in; these
     few rows are followed from span to span; then each span decides its candidates
-    from the clock that it really begins with. The length of a span changes no decision.
+    from the clock that it really begins with. All three steps stream through sorted
+    partitions. The length of a span changes no decision.
     """
     span_us = span // dt.timedelta(microseconds=1)
+    t = F.unix_micros("predicted_at")
     narrow = candidates.select(
-        "prediction_id", *SHIPMENT, F.unix_micros("predicted_at").alias("t"),
-        F.coalesce("would_deliver", F.lit(False)).alias("would_deliver"),
+        "prediction_id", *SHIPMENT, t.alias("t"), F.coalesce("would_deliver", F.lit(False)).alias("would_deliver"),
         F.ceil(F.greatest(F.col("cooldown_minutes"), F.lit(0)) * F.lit(60_000_000.0)).cast("long").alias("cooldown_us"),
-        F.expr(f"(unix_micros(predicted_at) - pmod(unix_micros(predicted_at), {span_us})) div {span_us}").alias("span"),
-        F.lit(span_us).cast("long").alias("span_us"))
-    spans = narrow.groupBy(*SHIPMENT, "span")
+        (t - F.pmod(t, F.lit(span_us))).alias("span"))
     keys = "customer_id string, batch_id string, span long"
-    outcomes = spans.applyInPandas(_span_outcomes, f"{keys}, until long, delivered long")
-    begins = (outcomes.repartition(*SHIPMENT).sortWithinPartitions(*SHIPMENT, "span", "until").groupBy(*SHIPMENT)
-              .applyInPandas(_clock_before_spans, f"{keys}, clock long"))
-    decided = spans.cogroup(begins.groupBy(*SHIPMENT, "span")).applyInPandas(
-        _decide_span, "prediction_id long, decision string, delivered boolean")
+    outcomes = (narrow.repartition(*SPAN).sortWithinPartitions(*SPAN, "t", "prediction_id")
+                .mapInPandas(_span_outcomes, f"{keys}, until long, clock long"))
+    begins = (outcomes.repartition(*SHIPMENT).sortWithinPartitions(*SPAN, "until")
+              .mapInPandas(_clock_before_spans, f"{keys}, clock long"))
+    same_span = [F.col(f"n.{c}").eqNullSafe(F.col(f"b.{c}")) for c in SPAN]
+    decided = (narrow.alias("n").join(begins.alias("b"), same_span).select("n.*", "b.clock")
+               .repartition(*SPAN).sortWithinPartitions(*SPAN, "t", "prediction_id")
+               .mapInPandas(_decide_spans, "prediction_id long, decision string, delivered boolean"))
     return candidates.join(decided, "prediction_id")
 
 

@@ -28,7 +28,7 @@ from frostline.functions.constants import (
     STAT_SENSORS,
     STAT_WARNING_Z,
 )
-from frostline.functions.settings import ANOMALY_FIELDS, with_settings
+from frostline.functions.settings import ANOMALY_FIELDS, SETTING_FIELDS, default_setting, with_settings
 from frostline.functions.settings import RESOLVED_SETTINGS_SQL as _RS
 
 SHIPMENT = ("customer_id", "batch_id")
@@ -277,6 +277,39 @@ def rate_anomalies(readings: DataFrame, settings: DataFrame) -> DataFrame:
     return _explode(df, [rate_rule()]).select(*EVENT_COLUMNS)
 
 
+#: Stricter anomaly settings for a first look at what they would raise.
+STRICTER_SETTINGS = {"humidityWarning": 80, "gasCriticalMultiplier": 1.2, "temperatureCriticalDelta": 3,
+                     "temperatureRateDelta": 3}
+
+
+def preview_settings(readings: DataFrame, settings: DataFrame, patch: dict[str, float] | None = None) -> DataFrame:
+    """How many events, and in how many shipments, each tenant's settings raise now and would raise with ``patch``.
+
+    ``patch`` holds anomaly settings by their stored names and is laid over each
+    tenant's own. Both versions of the rules judge a reading in the same pass;
+    the rules without settings are left out, as nothing can change there.
+    """
+    patch = STRICTER_SETTINGS if patch is None else patch
+    rules = [temperature_rule(), humidity_rule(), *gas_rules(), rate_rule()]
+    proposed = {name: F.coalesce(F.lit(patch[SETTING_FIELDS[name][1]]).try_cast("double"), default_setting(name))
+                for name in ANOMALY_FIELDS if SETTING_FIELDS[name][1] in patch}
+    judged = _lookback_frame(_prepare(readings, settings), stats=False, rate=True)
+    judged = judged.withColumn("_now", F.array_compact(F.array(*rules)))
+    judged = judged.withColumns(proposed).withColumn("_then", F.array_compact(F.array(*rules)))
+
+    def counted(events: str, now: int) -> Column:
+        return F.transform(events, lambda e: F.struct(
+            e["sensor_type"].alias("sensor_type"), e["anomaly_type"].alias("anomaly_type"),
+            e["severity"].alias("severity"), F.lit(now).alias("now"), F.lit(1 - now).alias("then")))
+
+    kind = ["customer_id", "sensor_type", "anomaly_type", "severity"]
+    return (judged.select("customer_id", "batch_id", F.inline(F.concat(counted("_now", 1), counted("_then", 0))))
+            .groupBy(*kind, "batch_id").agg(F.sum("now").alias("now"), F.sum("then").alias("then"))
+            .groupBy(*kind).agg(F.sum("now").alias("current_count"), F.sum("then").alias("proposed_count"),
+                                F.count_if(F.col("now") > 0).alias("current_batch_count"),
+                                F.count_if(F.col("then") > 0).alias("proposed_batch_count")))
+
+
 def severity_rank(severity: Column) -> Column:
     """CRITICAL first, then WARNING, INFO and anything else."""
     return (F.when(severity == "CRITICAL", 0).when(severity == "WARNING", 1)

@@ -11,7 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions import settings
-from frostline.operators import alerts, anomalies, features, feeds, outcomes, predictions, reports, telemetry_quality
+from frostline.operators import (
+    alerts,
+    anomalies,
+    calibration,
+    features,
+    feeds,
+    outcomes,
+    predictions,
+    reports,
+    telemetry_quality,
+)
 from frostline.sources import telemetry
 from frostline.sources.tables import read_table, stream_source
 
@@ -597,3 +607,13 @@ def model_version_scorecard(spark: SparkSession, tables: str) -> DataFrame:
     """Quality of every deployed model version on inspected shipments."""
     return outcomes.model_version_scorecard(read_table(spark, tables, "spoilage_labels"),
                                             read_table(spark, tables, "spoilage_predictions"))
+
+
+def calibrate_predictions(spark: SparkSession, tables: str) -> DataFrame:
+    """Every prediction's probability, corrected by what became of shipments with such scores."""
+    return calibration.calibrate_predictions(*_labels_predictions(spark, tables))
+
+
+def preview_settings(spark: SparkSession, tables: str, patch: dict[str, float] | None = None) -> DataFrame:
+    """Anomaly events that each tenant's settings raise now and would raise with changed ones."""
+    return anomalies.preview_settings(*_readings_and_settings(spark, tables), patch)
