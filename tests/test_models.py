@@ -85,11 +85,11 @@ def test_score_and_store_writes_every_reading(spark, data_root):
     readings = read_table(spark, root, "sensor_readings")
     assert out.count() == readings.count()
     runs = Warehouse.for_source(spark, root).path("scoring")
-    stored = spark.read.parquet(f"{runs}/*/spoilage_predictions")
+    stored = spark.read.parquet(f"{runs}/*/{modeling.SCORES}/*")
     counts = modeling.reading_anomaly_counts(readings, read_table(spark, root, "customer_settings"))
-    a = stored.select(F.col("prediction_id").alias("reading_id"), "cold_chain_breaks", "anomaly_count")
+    a = stored.select("reading_id", "cold_chain_breaks", "anomaly_count")
     b = counts.select("reading_id", "cold_chain_breaks", "anomaly_count")
-    assert a.exceptAll(b).count() == 0
+    assert stored.count() >= readings.count() and a.exceptAll(b).count() == 0
 
 
 def test_model_jobs_share_the_saved_bundle(spark, data_root, tmp_path):
