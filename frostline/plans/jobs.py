@@ -434,15 +434,15 @@ def ingest_telemetry(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def tenant_views(spark: SparkSession, tables: str) -> DataFrame:
-    """Ad-hoc SQL over one tenant's scoped views (the first active tenant), capped at 50 rows."""
-    from frostline.plans.scoped import TenantScope
-
-    first = (read_table(spark, tables, "customers").filter(F.col("is_active") == 1)
-             .agg(F.min("customer_id").alias("c")).first())
-    scope = TenantScope(spark, tables, first.c)
-    scope.register()
-    return scope.sql("SELECT batch_id, product_type, origin, destination, spoilage_probability, risk_level "
-                     "FROM batch_risk_summary ORDER BY spoilage_probability DESC NULLS LAST, batch_id")
+    """Ad-hoc SQL over the tenants' scoped tables: the riskiest shipments of all active tenants, capped at 50 rows."""
+    from frostline.plans import scoped
+
+    scoped.register_tenant_functions(spark, tables)
+    read_table(spark, tables, "customers").where("is_active = 1").createOrReplaceTempView("active_tenants")
+    return scoped.answer(spark, """
+        SELECT t.customer_id, s.batch_id, s.product_type, s.origin, s.destination, s.spoilage_probability, s.risk_level
+        FROM active_tenants t, LATERAL batch_risk_summary(t.customer_id) s
+        ORDER BY s.spoilage_probability DESC NULLS LAST, s.batch_id""")
 
 
 def effective_access(spark: SparkSession, tables: str) -> DataFrame:

@@ -102,3 +102,21 @@ def test_tenant_views_are_scoped(spark, data_root):
     got = scope.sql("select distinct customer_id from t_sensor_readings").collect()
     assert [r.customer_id for r in got] == ["C001"]
     assert jobs.tenant_views(spark, root).count() <= 50
+
+
+def test_one_query_serves_any_tenant(spark, data_root):
+    from frostline.plans import alerting, scoped
+    root = f"{data_root}/sf0.01"
+    alerting.weekly_reports(spark, root)
+    names = scoped.register_tenant_functions(spark, root)
+    for tenant in ("C001", "C002"):
+        own = scoped.TenantScope(spark, root, tenant).views()
+        assert sorted(own) == sorted(names)
+        for name in names:
+            found = spark.sql(f"SELECT * FROM {name}('{tenant}')")
+            assert found.count() == own[name].count()
+            assert {r.customer_id for r in found.select("customer_id").distinct().collect()} <= {tenant, None}
+    assert spark.sql("SELECT * FROM analytics_reports('C001')").count() >= 5
+    both = scoped.answer(spark, "SELECT 'a' AS side, * FROM model_performance_summary('C001') "
+                                "UNION ALL SELECT 'b', * FROM model_performance_summary('C002')").collect()
+    assert {(r.side, r.customer_id) for r in both} == {("a", "C001"), ("b", "C002")}
