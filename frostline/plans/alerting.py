@@ -3,10 +3,9 @@
 Dispatch turns stored predictions into alert candidates, applies the
 cooldown against the channels' delivery receipts, appends the per-channel log
 rows (with attempt times and texts), queues one outbox message per passed
-alert and configured channel for delivery after the commit, and publishes the
-predictions with their alert fields updated as a new snapshot.  Every id is
-derived from the prediction id and the channel position, so a re-run writes
-the same rows.
+alert and configured channel for delivery after the commit, and updates the
+predictions' alert fields.  All of it is committed at once, and a re-run adds
+nothing.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions.columns import utc_ts
 from frostline.operators import alerts, anomalies, reports
+from frostline.plans.growing import GrowingTables
 from frostline.plans.store import Warehouse
 from frostline.sources.tables import cast_to_schema, read_table
 
@@ -43,13 +43,24 @@ def _target(channel):
     return expr
 
 
-def dispatch_alerts(spark: SparkSession, tables: str, receipts: DataFrame) -> DataFrame:
-    """Route, cool down, log and queue alerts for every stored prediction; return the new log rows."""
+def dispatch_alerts(spark: SparkSession, tables: str | GrowingTables, receipts: DataFrame) -> DataFrame:
+    """Route, cool down, log and queue alerts for the stored predictions; return the new log rows.
+
+    Log rows, queued messages and the predictions' alert fields are added to
+    ``GrowingTables`` together, for all later jobs; predictions dispatched before are
+    left out, but still start cooldowns. A plain folder is dispatched as a whole,
+    into tables of the run's own.
+    """
+    if isinstance(tables, str):
+        tables = GrowingTables(spark, tables, Warehouse.for_source(spark, tables).run_folder("dispatch"))
     predictions = read_table(spark, tables, "spoilage_predictions")
     settings = read_table(spark, tables, "customer_settings")
     readings = read_table(spark, tables, "sensor_readings")
     candidates = alerts.alert_candidates(predictions, settings)
     decided = alerts.apply_cooldown(alerts.with_receipts(candidates, receipts))
+    dispatched = tables.added("alert_dispatch_log")
+    if dispatched is not None:
+        decided = decided.join(dispatched.select("prediction_id"), "prediction_id", "left_anti")
     events = anomalies.detect_anomalies(readings, settings).join(
         alerts.scored_readings(candidates, readings), "reading_id")
     texts = alerts.alert_text(alerts.alert_context(decided, events)).select("prediction_id", "alert_text")
@@ -61,9 +72,10 @@ def dispatch_alerts(spark: SparkSession, tables: str, receipts: DataFrame) -> Da
     error = (F.when(status == "suppressed", F.lit("This shipment's last delivered alert is too recent"))
              .when(status == "skipped", F.lit("Channel disabled in tenant settings"))
              .when(status == "failed", F.lit("Delivery reported as failed")))
+    last_log = tables.last_id("alert_dispatch_log")
     log = rows.select(
         (F.col("prediction_id") * F.lit(4) + F.col("position") - F.lit(1)
-         + F.when(channel == "cooldown", F.lit(3)).otherwise(F.lit(0))).alias("log_id"),
+         + F.when(channel == "cooldown", F.lit(3)).otherwise(F.lit(0)) + F.lit(last_log)).alias("log_id"),
         "prediction_id", "batch_id", "customer_id", "channel", "delivery_status",
         _provider(channel).alias("provider"), _target(channel).alias("target"),
         F.when(channel != "cooldown", F.col("alert_text")).alias("alert_text"), error.alias("error_message"),
@@ -76,13 +88,12 @@ def dispatch_alerts(spark: SparkSession, tables: str, receipts: DataFrame) -> Da
                           F.struct(F.lit("email").alias("channel"), F.col("email_status").alias("_s"),
                                    F.col("email_subject").alias("subject"), F.col("email_body").alias("body")))))
               .filter(F.col("_s") != "skipped").drop("_s"))
-    wh = Warehouse.for_source(spark, tables)
-    run = wh.run_folder("dispatch")
-    log = cast_to_schema(log, "alert_dispatch_log")
-    log.write.parquet(f"{run}/alert_dispatch_log")
-    outbox.write.parquet(f"{run}/alert_outbox")
-    written = spark.read.parquet(f"{run}/alert_dispatch_log")
-    mark_and_publish(spark, tables, written, wh)
+    change = tables.begin()
+    written = change.add("alert_dispatch_log", log)
+    change.add("alert_outbox", outbox)
+    change.change("spoilage_predictions", alerts.delivery_outcomes(written).where("alert_sent = 1").select(
+        "prediction_id", "alert_sent", F.col("first_sent_at").alias("alert_sent_at"), "alert_channel"))
+    change.commit()
     return written
 
 
