@@ -2,7 +2,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from frostline.operators import tenants as Tn
 from frostline.plans import admin, jobs
