@@ -18,7 +18,7 @@ def optimized(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
-@pytest.mark.parametrize("job", ["normalize_readings"])
+@pytest.mark.parametrize("job", ["normalize_readings", "rejected_readings"])
 def test_message_body_is_parsed_once(spark, empty_tables, job):
     # Once for its fields and once to see that it is a single JSON value.
     assert optimized(getattr(jobs, job)(spark, empty_tables)).count("from_json(") == 2
