@@ -12,8 +12,8 @@ is computed once for every product's threshold (five columns) and the right
 one is picked afterwards.
 
 Ordered work never needs a whole shipment in one task: flags and running
-values are computed per (shipment, day), with the previous day's readings as
-context and small per-day tables carrying what came before.
+values are computed per shipment and day, or part of a busy day, with small
+tables carrying what came before.
 """
 
 from __future__ import annotations
@@ -47,63 +47,67 @@ def _with_day(readings: DataFrame) -> DataFrame:
     return out.withColumn("_day", F.floor(F.col("_t") / F.lit(DAY_US)).cast("long"))
 
 
-def _tail_carry(timed: DataFrame, keys: Sequence[str], k: int, earlier_tails: DataFrame | None = None) -> DataFrame:
-    """For each day with readings: the last ``k`` readings from two or more days earlier.
+#: A day in which a shipment has more readings than this is cut into parts of about so many.
+PART_ROWS = 20_000
 
-    Each day keeps only its own last ``k`` readings (a group limit), those are
-    rolled over the last ``k`` days that have readings, and the carry for a day
-    is the rolled tail of the latest day at least two days back.  Every array
-    holds at most ``k`` entries.
+
+def with_day_parts(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_t``, ``_bucket`` (the day) and ``_part``, which cuts a busy day's readings into equal stretches of time.
+
+    Most days have one part. A busy one has as many as its readings call for, so
+    however much of the data one shipment has, ordered work holds little of it at a
+    time. Only the busy days are counted out to all tasks, and there is less than one
+    per ``PART_ROWS`` readings.
+    """
+    timed = _with_day(readings).withColumnRenamed("_day", "_bucket")
+    busy = (timed.groupBy(*keys, "_bucket")
+            .agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_from"), F.max("_t").alias("_to"))
+            .where(F.col("_n") > PART_ROWS)
+            .select(*keys, "_bucket", "_from", (F.ceil(F.col("_n") / F.lit(PART_ROWS)) / (F.col("_to") - F.col("_from") + 1))
+                    .alias("_parts_per_us")))
+    part = F.coalesce(F.floor((F.col("_t") - F.col("_from")) * F.col("_parts_per_us")).cast("long"), F.lit(0).cast("long"))
+    return (timed.join(F.broadcast(busy), [*keys, "_bucket"], "left")
+            .select(*timed.columns, part.alias("_part")))
+
+
+def _readings_before(timed: DataFrame, keys: Sequence[str], k: int, earlier_tails: DataFrame | None) -> DataFrame:
+    """For each part of a day with readings: the shipment's last ``k`` readings before it, one row each.
+
+    Each part keeps only its own last ``k`` readings (a group limit), and as every
+    part has at least one, the last ``k`` parts before it hold all that is wanted.
     """
     from frostline.operators.common import top_k_per_group
 
-    tail = top_k_per_group(timed.select(*keys, "_day", "_t", "reading_id", "temperature"), [*keys, "_day"],
+    part = [*keys, "_bucket", "_part"]
+    tail = top_k_per_group(timed.select(*part, "_t", "reading_id", "temperature"), part,
                            [F.col("_t").desc(), F.col("reading_id").desc()], k, rank_col="_r")
-    days = tail.groupBy(*keys, "_day").agg(
+    tails = tail.groupBy(*part).agg(
         F.sort_array(F.collect_list(F.struct("_t", "reading_id", "temperature"))).alias("_tail"))
     if earlier_tails is not None:
-        days = days.unionByName(earlier_tails.select(*keys, "_day", "_tail"))
-    recent = Window.partitionBy(*keys).orderBy("_day").rowsBetween(-(k - 1), 0)
-    rolled = days.select(*keys, "_day", F.flatten(F.collect_list("_tail").over(recent)).alias("_all"))
-    rolled = rolled.select(*keys, "_day", F.slice("_all", F.greatest(F.size("_all") - F.lit(k - 1), F.lit(1)),
-                                                  k).alias("_upto"))
-    earlier = Window.partitionBy(*keys).orderBy("_day").rangeBetween(Window.unboundedPreceding, -2)
-    return rolled.select(*keys, F.col("_day").alias("_bucket"),
-                         F.last("_upto", ignorenulls=True).over(earlier).alias("_carry"))
+        tails = tails.unionByName(earlier_tails.select(*keys, F.col("_day").alias("_bucket"),
+                                                       F.lit(0).cast("long").alias("_part"), "_tail"))
+    latest = Window.partitionBy(*keys).orderBy("_bucket", "_part").rowsBetween(-k, -1)
+    before = tails.select(*part, F.flatten(F.collect_list("_tail").over(latest)).alias("_all"))
+    return before.select(*part, F.inline(F.slice("_all", F.greatest(F.size("_all") - F.lit(k - 1), F.lit(1)), k)))
 
 
 def with_break_flags(readings: DataFrame, keys: Sequence[str] = SHIPMENT,
                      run_length: int = BREAK_RUN_LENGTH, earlier_tails: DataFrame | None = None) -> DataFrame:
     """Add ``_brk_<product>``: 1 where this reading completes a run for that product's limit.
 
-    A flag needs the previous ``run_length`` readings.  Readings are grouped
-    by (shipment, day) together with a copy of the previous day's readings, so
-    a shipment with a huge share of the data spreads over one task per day;
-    when a day's partition starts without enough earlier rows, the missing
-    ones come from a small carried table of the latest readings of earlier
-    days.  Adds ``_t`` and ``_bucket`` (the reading's day).  ``earlier_tails``
-    (keys, ``_day``, ``_tail``) supplies the last readings of days before
-    those in ``readings``, for callers that keep them instead of re-reading.
+    A flag needs the previous ``run_length`` readings.  Readings are grouped by
+    shipment and part of a day (see ``with_day_parts``), and each group also gets
+    copies of the few readings before it.  Adds ``_t``, ``_bucket`` (the reading's
+    day) and ``_part``.  ``earlier_tails`` (keys, ``_day``, ``_tail``) supplies the
+    last readings of days before those in ``readings``, for callers that keep them
+    instead of re-reading.
     """
-    timed = _with_day(readings)
-    carry = _tail_carry(timed, keys, run_length, earlier_tails)
-    home = timed.withColumn("_bucket", F.col("_day")).withColumn("_home", F.lit(True))
-    copy = (timed.select(*keys, "_t", "reading_id", "temperature")
-            .withColumn("_bucket", F.floor(F.col("_t") / F.lit(DAY_US)).cast("long") + 1)
-            .withColumn("_home", F.lit(False)))
-    both = home.unionByName(copy, allowMissingColumns=True).join(carry, [*keys, "_bucket"], "left")
-    w = Window.partitionBy(*keys, "_bucket").orderBy("_t", "reading_id")
-    pos = F.row_number().over(w)
-    cols = [pos.alias("_p")] + [F.lag("temperature", j).over(w).alias(f"_l{j}") for j in range(1, run_length + 1)]
-    staged = both.select("*", *cols)
-    m = F.coalesce(F.size("_carry"), F.lit(0))
-
-    def previous(j: int) -> Column:
-        idx = m + F.col("_p") - F.lit(j)
-        from_carry = F.when(idx >= 1, F.get(F.col("_carry"), idx - 1)["temperature"])
-        return F.when(F.col("_p") > j, F.col(f"_l{j}")).otherwise(from_carry)
-
-    temps = [F.col("temperature")] + [previous(j) for j in range(1, run_length + 1)]
+    timed = with_day_parts(readings, keys)
+    before = _readings_before(timed, keys, run_length, earlier_tails).withColumn("_home", F.lit(False))
+    w = Window.partitionBy(*keys, "_bucket", "_part").orderBy("_t", "reading_id")
+    staged = timed.withColumn("_home", F.lit(True)).unionByName(before, allowMissingColumns=True).select(
+        "*", *[F.lag("temperature", j).over(w).alias(f"_l{j}") for j in range(1, run_length + 1)])
+    temps = [F.col("temperature")] + [F.col(f"_l{j}") for j in range(1, run_length + 1)]
     flags = []
     for product, (safe, _, _) in PRODUCT_LIMITS.items():
         flag = _hot(temps[0], safe)
@@ -111,8 +115,7 @@ def with_break_flags(readings: DataFrame, keys: Sequence[str] = SHIPMENT,
             flag = flag & _hot(temps[k], safe)
         flag = flag & ~_hot(temps[run_length], safe)
         flags.append(flag.cast("long").alias(f"_brk_{product}"))
-    out = staged.filter(F.col("_home")).select("*", *flags)
-    return out.drop("_p", "_carry", "_home", "_day", *[f"_l{j}" for j in range(1, run_length + 1)])
+    return staged.filter(F.col("_home")).select(*timed.columns, *flags)
 
 
 def pick_breaks(product: Column, prefix: str = "_brks_") -> Column:
@@ -256,27 +259,28 @@ def running_aggregates(flagged: DataFrame, keys: Sequence[str], keep: Sequence[s
     """Per reading, the aggregates of its shipment's history up to and including it.
 
     ``flagged`` comes from ``with_break_flags`` (one row per reading, with its
-    day in ``_bucket``).  Each day's rows get a running aggregate within the
-    day, and the totals of all earlier days come from a per-day table rolled
-    forward with a growing window, so no task holds more than one day of a
-    shipment.  The mean and population deviation are formed from the merged
+    day in ``_bucket`` and the part of it in ``_part``).  Each part's rows get a
+    running aggregate within the part, and the totals of all earlier parts come
+    from a small table rolled forward with a growing window, so no task holds more
+    than one part of a shipment's day.  The mean and population deviation are formed from the merged
     sums; a deviation within rounding of zero is exactly zero.  ``earlier_totals``
     (keys, ``_bucket`` and the partial columns) supplies kept totals of whole
     days; they replace any day computed from ``flagged``.
     """
     parts = _partial_aggregates()
-    days = day_totals(flagged, keys)
+    part = [*keys, "_bucket", "_part"]
+    totals = flagged.groupBy(*part).agg(*[e.alias(n) for n, e, _ in parts])
     if earlier_totals is not None:
-        kept = earlier_totals.select(*keys, "_bucket", *[n for n, _, _ in parts])
-        days = days.join(kept.select(*keys, "_bucket"), [*keys, "_bucket"], "left_anti").unionByName(kept)
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rangeBetween(Window.unboundedPreceding, -1)
+        kept = earlier_totals.select(*keys, "_bucket", F.lit(0).cast("long").alias("_part"), *[n for n, _, _ in parts])
+        totals = totals.join(kept.select(*keys, "_bucket"), [*keys, "_bucket"], "left_anti").unionByName(kept)
+    earlier = Window.partitionBy(*keys).orderBy("_bucket", "_part").rowsBetween(Window.unboundedPreceding, -1)
     roll = {"sum": F.sum, "max": F.max, "min": F.min}
-    prior = days.select(*keys, "_bucket", *[roll[how](n).over(earlier).alias(f"_p{n}") for n, _, how in parts])
-    within = Window.partitionBy(*keys, "_bucket").orderBy("_t", "reading_id").rowsBetween(
+    prior = totals.select(*part, *[roll[how](n).over(earlier).alias(f"_p{n}") for n, _, how in parts])
+    within = Window.partitionBy(*part).orderBy("_t", "reading_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    joined = flagged.join(prior, [*keys, "_bucket"], "left")
-    current = joined.select(*keep, *[F.col(f"_p{n}") for n, _, _ in parts],
-                            *[e.over(within).alias(f"_c{n}") for n, e, _ in parts])
+    # The totals join after the window, which then has narrower rows to hold.
+    current = flagged.select(*dict.fromkeys([*keep, *part]), *[e.over(within).alias(f"_c{n}") for n, e, _ in parts]).join(
+        prior, part, "left")
     merged = current.select(*keep, *[_merge(how, F.col(f"_p{n}"), F.col(f"_c{n}")).alias(n) for n, _, how in parts])
     cols = []
     for x in SENSORS:
@@ -297,7 +301,7 @@ def running_features(readings: DataFrame) -> DataFrame:
     """The 24 features of each reading over its shipment's history so far.
 
     Product, safe temperature, code and shelf life come from the reading's own
-    product.  Work is split by (shipment, day); see ``running_aggregates``.
+    product.  Work is split by shipment and part of a day; see ``running_aggregates``.
     """
     flagged = with_break_flags(readings, SHIPMENT)
     running = running_aggregates(flagged, SHIPMENT, ["reading_id", *SHIPMENT, "product_type"])
