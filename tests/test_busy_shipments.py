@@ -46,3 +46,9 @@ def test_busy_day_is_cut_into_parts(spark, monkeypatch):
     parts = features.with_break_flags(readings).groupBy("_bucket", "_part").count().collect()
     assert len(parts) == 10 and max(p["count"] for p in parts) <= 21
     assert [(r[0], round(r[1], 9), r[2]) for r in results()] == [(r[0], round(r[1], 9), r[2]) for r in whole]
+
+
+@pytest.mark.parametrize("job", ["temperature_snapshot"])
+def test_trailing_windows_are_not_read_through_for_every_reading(spark, empty_tables, job):
+    # A frame with a moving start is read again for each row, which takes the square of a busy shipment's readings.
+    assert "RangeFrame, -" not in optimized(getattr(jobs, job)(spark, empty_tables))
