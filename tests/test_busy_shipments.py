@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from frostline.operators import features
-from frostline.plans import jobs
-from frostline.sources.tables import SCHEMAS, table_path
+from frostline.plans import jobs, modeling
+from frostline.sources.tables import SCHEMAS, read_table, table_path
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +52,8 @@ def test_busy_day_is_cut_into_parts(spark, monkeypatch):
 def test_trailing_windows_are_not_read_through_for_every_reading(spark, empty_tables, job):
     # A frame with a moving start is read again for each row, which takes the square of a busy shipment's readings.
     assert "RangeFrame, -" not in optimized(getattr(jobs, job)(spark, empty_tables))
+
+
+def test_replay_does_not_read_windows_through(spark, empty_tables):
+    readings = read_table(spark, empty_tables, "sensor_readings")
+    assert "RangeFrame, -" not in optimized(modeling.replay_features(readings))
