@@ -48,7 +48,8 @@ def test_busy_day_is_cut_into_parts(spark, monkeypatch):
     assert [(r[0], round(r[1], 9), r[2]) for r in results()] == [(r[0], round(r[1], 9), r[2]) for r in whole]
 
 
-@pytest.mark.parametrize("job", ["temperature_snapshot", "rate_anomalies", "detect_anomalies"])
+@pytest.mark.parametrize("job", ["temperature_snapshot", "rate_anomalies", "detect_anomalies",
+    "reading_anomaly_counts"])
 def test_trailing_windows_are_not_read_through_for_every_reading(spark, empty_tables, job):
     # A frame with a moving start is read again for each row, which takes the square of a busy shipment's readings.
     assert "RangeFrame, -" not in optimized(getattr(jobs, job)(spark, empty_tables))
