@@ -49,7 +49,7 @@ def test_busy_day_is_cut_into_parts(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("job", ["temperature_snapshot", "rate_anomalies", "detect_anomalies",
-    "reading_anomaly_counts", "alert_context", "alert_text"])
+    "reading_anomaly_counts", "alert_context", "alert_text", "alert_messages"])
 def test_trailing_windows_are_not_read_through_for_every_reading(spark, empty_tables, job):
     # A frame with a moving start is read again for each row, which takes the square of a busy shipment's readings.
     assert "RangeFrame, -" not in optimized(getattr(jobs, job)(spark, empty_tables))
