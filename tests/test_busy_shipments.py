@@ -2,10 +2,11 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from frostline.operators import features
+from frostline.operators import features, lookback
 from frostline.plans import jobs, modeling
 from frostline.sources.tables import SCHEMAS, read_table, table_path
 
@@ -58,3 +59,39 @@ def test_trailing_windows_are_not_read_through_for_every_reading(spark, empty_ta
 def test_replay_does_not_read_windows_through(spark, empty_tables):
     readings = read_table(spark, empty_tables, "sensor_readings")
     assert "RangeFrame, -" not in optimized(modeling.replay_features(readings))
+
+
+def test_busy_shipment_is_looked_back_on_day_by_day(spark, monkeypatch):
+    start = dt.datetime(2026, 3, 1, 20, tzinfo=dt.timezone.utc)
+    # A quarter of an hour apart over three days, then a pause of three days; one reading has no temperature.
+    at = [15 * i for i in range(300)] + [15 * 300 + 3 * 1440]
+    rows = [(i, "C1", "B1", "D1", start + dt.timedelta(minutes=m), None if i == 299 else 5.0 + i % 7 + i // 50)
+            for i, m in enumerate(at)]
+    readings = spark.createDataFrame(rows, "reading_id long, customer_id string, batch_id string, device_id string, "
+                                           "reading_at timestamp, temperature double").withColumn("_t", F.unix_micros("reading_at"))
+    windows = [lookback.Trailing("temperature", lookback.DAY, False, "_day", "nmvx"),
+               lookback.Trailing("temperature", lookback.HOUR, True, "_hour", "nmvx")]
+
+    def results():
+        found = lookback.with_look_back(readings, readings, windows, rate=True).drop("reading_at").collect()
+        return [[round(v, 9) if isinstance(v, float) else v for v in row] for row in sorted(found)]
+
+    whole = results()
+    assert whole[-1][6] == rows[298][-1]
+    monkeypatch.setattr(lookback, "BUSY_ROWS", 50)
+    assert results() == whole
+
+
+def test_readings_are_sorted_once_for_all_rules(spark, empty_tables):
+    plan = optimized(jobs.detect_anomalies(spark, empty_tables))
+    assert plan.count("MapInArrow") == 1 and plan.count("Sort [") == 1
+    # The only window runs over a busy shipment's days.
+    assert plan.count("Window [") == 1
+
+
+def test_look_back_takes_whole_shipments_from_batches():
+    keys = ["a"] * 5 + [None] * 3 + ["b"] * 4
+    rows = pa.RecordBatch.from_pydict({"customer_id": ["c"] * 12, "batch_id": keys, "_run": [0] * 12})
+    assert lookback._starts(pa.Table.from_batches([rows])).tolist() == [0, 5, 8]
+    found = list(lookback._whole_runs(iter([rows.slice(0, 7), rows.slice(7)])))
+    assert sum(len(table) for table, _ in found) == 12
