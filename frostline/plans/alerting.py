@@ -61,8 +61,10 @@ def dispatch_alerts(spark: SparkSession, tables: str | GrowingTables, receipts:
     dispatched = tables.added("alert_dispatch_log")
     if dispatched is not None:
         decided = decided.join(dispatched.select("prediction_id"), "prediction_id", "left_anti")
+    # The log, the texts and the messages all look at both.
+    decided = decided.persist()
     events = anomalies.detect_anomalies(readings, settings).join(
-        alerts.scored_readings(candidates, readings), "reading_id")
+        alerts.scored_readings(candidates, readings), "reading_id").persist()
     texts = alerts.alert_text(alerts.alert_context(decided, events)).select("prediction_id", "alert_text")
     messages = alerts.alert_messages(alerts.alert_text(alerts.alert_context(decided.filter(
         F.col("decision") == "pass"), events)))
@@ -94,6 +96,8 @@ def dispatch_alerts(spark: SparkSession, tables: str | GrowingTables, receipts:
     change.change("spoilage_predictions", alerts.delivery_outcomes(written).where("alert_sent = 1").select(
         "prediction_id", "alert_sent", F.col("first_sent_at").alias("alert_sent_at"), "alert_channel"))
     change.commit()
+    events.unpersist()
+    decided.unpersist()
     return written
 
 
