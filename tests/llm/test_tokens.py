@@ -11,7 +11,7 @@ from frostline.llm.packing import BLOCK_ITEMS, best_fit, cost, crossover, evolve
 from frostline.llm.tables import shared_folder
 from frostline.llm.token_counts import UNSETTLED, TokenCounter, count_tokens
 from frostline.llm.token_files import read_token_files, write_token_files
-from frostline.llm.tokenizing import load_definition
+from frostline.llm.tokenizing import PieceEncoder, load_definition
 
 SPACES = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2003\u2028\u202f\u3000\x1c\x1f"
 #: Made-up texts with the cases that tokenizers treat specially.
@@ -63,6 +63,19 @@ def test_token_files_round_trip(spark, docs, name):
         start += len(ids)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_a_word_is_encoded_once_whatever_punctuation_follows(name):
+    encoder, library = PieceEncoder(load_definition(tokenizer_file(name)), 4), Tokenizer.from_file(tokenizer_file(name))
+    # Made-up word, so that the encoder can't know it yet.
+    marks = ["", ".", ",", "!?", ";", "'s", "***", "\u0301", "<|endoftext|>", "\n", "\n\n", "2"]
+    text = "".join(f" zorvex{mark} \nzorvex{mark}Zorvex" for mark in marks)
+    ids = library.encode(text, add_special_tokens=False).ids
+    assert encoder.encode(text) == struct.pack(f"<{len(ids)}I", *ids)
+    encoder.known.clear()
+    encoder.encode(" zorvex. zorvex, zorvex; zorvex!? zorvex")
+    assert [piece for piece in encoder.known if "zorvex" in piece] == [" zorvex"]
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     path = tokenizer_file("byte_bpe_50k.json")
