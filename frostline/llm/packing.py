@@ -15,6 +15,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterable, Sequence
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -82,21 +83,22 @@ def evolve(lengths: Sequence[int], capacity: int, elites: Iterable[Packing], see
     """The best packing found from the elites (or from scratch) within ``GENERATIONS``."""
     rng = np.random.default_rng(seed)
     least = -(-sum(lengths) // capacity)
-    population = [*elites] or [best_fit(lengths, capacity, range(len(lengths)), [])]
-    score = lambda bins: cost(lengths, capacity, bins)
+    # Each packing with its cost, which takes long to work out.
+    scored = lambda bins: (cost(lengths, capacity, bins), bins)
+    population = [scored(p) for p in [*elites] or [best_fit(lengths, capacity, range(len(lengths)), [])]]
     for _ in range(GENERATIONS):
-        if min(map(len, population)) <= least:
+        if min(len(bins) for _, bins in population) <= least:
             break
         if len(population) < POPULATION:
             # Newcomers: a random half of the items is placed first, so that other bins form.
             half = np.flatnonzero(rng.random(len(lengths)) < 0.5).tolist()
             rest = sorted(set(range(len(lengths))).difference(half))
-            population.append(best_fit(lengths, capacity, rest, best_fit(lengths, capacity, half, [])))
+            population.append(scored(best_fit(lengths, capacity, rest, best_fit(lengths, capacity, half, []))))
             continue
         a, b = rng.choice(len(population), 2, replace=False)
-        population.append(crossover(lengths, capacity, population[a], population[b], rng))
-        population.remove(max(population, key=score))
-    return min(population, key=score)
+        population.append(scored(crossover(lengths, capacity, population[a][1], population[b][1], rng)))
+        population.remove(max(population, key=itemgetter(0)))
+    return min(population, key=itemgetter(0))[1]
 
 
 def _bins(labels: np.ndarray) -> Packing:

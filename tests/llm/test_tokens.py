@@ -123,3 +123,14 @@ def test_evolution_beats_its_start():
     best = evolve(lengths, 10, [start], seed=1)
     assert sorted(i for b in best for i in b) == list(range(len(lengths)))
     assert cost(lengths, 10, best) <= cost(lengths, 10, start)
+
+
+def test_evolution_works_out_the_cost_of_each_packing_once(monkeypatch):
+    from frostline.llm import packing
+
+    seen = []
+    monkeypatch.setattr(packing, "cost", lambda lengths, capacity, bins: seen.append(bins) or cost(lengths, capacity, bins))
+    # No two fit together, so the bound on the number of bins is never reached.
+    lengths = [6 + k % 3 for k in range(40)]
+    assert len(evolve(lengths, 10, [], seed=1)) == 40
+    assert len(seen) == len({id(bins) for bins in seen}) == 1 + packing.GENERATIONS
